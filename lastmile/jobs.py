@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastmile import session
 from lastmile.operators import orders as order_ops
+from lastmile.operators import sequences
 from lastmile.plans import partners, quality, reports, requestors, trends
-from lastmile.sources.events import scan_events, scan_raw_events
+from lastmile.sources import exports
+from lastmile.sources.events import conform_events, scan_events, scan_raw_events
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -222,3 +224,55 @@ def length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requestor_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.requestor_id_variants(raw(spark, data_dir))
+
+
+# Hub export files.
+
+
+def event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    from lastmile.schema import EVENT_LINE_SCHEMA
+
+    df = spark.read.parquet(table_path(data_dir, "event_lines"))
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in EVENT_LINE_SCHEMA.fields])
+
+
+def load_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.load_event_files(event_lines(spark, data_dir))
+
+
+def event_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.event_file_rejects(event_lines(spark, data_dir))
+
+
+def events_with_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log together with the valid events of the hub export files."""
+    exported = conform_events(exports.exported_events(event_lines(spark, data_dir)))
+    return events(spark, data_dir).unionByName(exported)
+
+
+def delivery_statistics_with_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return partners.delivery_statistics(events_with_exports(spark, data_dir))
+
+
+def requestor_statistics_with_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requestors.requestor_statistics(events_with_exports(spark, data_dir))
+
+
+# Event sequences.
+
+
+def step_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.step_durations(events(spark, data_dir))
+
+
+def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.status_transition_counts(sequences.step_durations(events(spark, data_dir)))
+
+
+def partner_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.partner_shifts(events(spark, data_dir), idle_minutes=30)
+
+
+def lifecycle_state_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.lifecycle_state_validation(sequences.step_durations(events(spark, data_dir)))

@@ -88,7 +88,12 @@ def _finish_metrics() -> list:
 
 def partner_kpis(ev: DataFrame) -> DataFrame:
     """All partner KPI groups, NULL keys and over-long keys included (bigint counts)."""
-    slices = _metric_sums(with_order_milestones(order_slices(ev)))
+    return partner_kpis_from_slices(order_slices(ev))
+
+
+def partner_kpis_from_slices(order_slices_df: DataFrame) -> DataFrame:
+    """``partner_kpis`` from precomputed ``order_slices``."""
+    slices = _metric_sums(with_order_milestones(order_slices_df))
     return slices.groupBy(*PARTNER_KEY).agg(
         F.count("OrderID").alias("TotalOrders"),
         F.sum("Events").alias("TotalEvents"),

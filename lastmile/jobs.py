@@ -9,16 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastmile import session
 from lastmile.operators import orders as order_ops
-from lastmile.operators import sequences
-from lastmile.plans import partners, quality, reports, requestors, trends
-from lastmile.sources import exports
-from lastmile.sources.events import conform_events, scan_events, scan_raw_events
+from lastmile.operators import graph, sampling, sequences
+from lastmile.plans import late, partners, quality, refresh, reports, requestors, trends
+from lastmile.sources import exports, tables
+from lastmile.sources.events import conform_events, scan_events, scan_late_events, scan_raw_events
+from lastmile.streaming import pipelines
+from lastmile.streaming.state import KpiStore, apply_late_batches
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A glob naming the table's Parquet file, which a file stream source accepts."""
+    return f"{data_dir.rstrip('/')}/{name}.{{parquet}}"
+
+
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log of ``data_dir``, conformed (canonical statuses)."""
     session.prepare(spark)
@@ -276,3 +283,143 @@ def partner_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lifecycle_state_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.lifecycle_state_validation(sequences.step_durations(events(spark, data_dir)))
+
+
+# Graphs, samples and approximate statistics.
+
+
+def partner_handoff_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.partner_handoff_components(events(spark, data_dir))
+
+
+def order_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = events(spark, data_dir)
+    return sampling.order_audit_sample(ev, order_ops.order_month_earliest(ev), k=200)
+
+
+def approx_orders_per_pin_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lastmile.functions.columns import month_of, year_of
+
+    ev = events(spark, data_dir).select(
+        "PINCode", month_of().alias("MonthofOrder"), year_of().alias("YearofOrder"), "OrderID"
+    )
+    return sampling.approx_distinct_orders(ev, ["PINCode", "MonthofOrder", "YearofOrder"])
+
+
+def delivery_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = events(spark, data_dir)
+    return reports.delivery_time_values_quantiles(ev)
+
+
+# The late feed.
+
+
+def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    return scan_late_events(spark, table_path(data_dir, "late_events"))
+
+
+def arrival_delay_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late.arrival_delay_by_batch(late_events(spark, data_dir))
+
+
+def late_completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late.late_completed_orders(events(spark, data_dir), late_events(spark, data_dir))
+
+
+def late_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late.late_event_impact(events(spark, data_dir), late_events(spark, data_dir))
+
+
+# Stored tables: refresh, merge, incremental and streaming maintenance.
+
+
+def _slug(data_dir: str) -> str:
+    return "".join(ch if ch.isalnum() else "_" for ch in data_dir.strip("/"))[-80:]
+
+
+def warehouse(spark: SparkSession, data_dir: str) -> str:
+    """Where the stored tables built from ``data_dir`` live, below the shared folder."""
+    return f"{session.shared_dir(spark)}/lastmile/warehouse/{_slug(data_dir)}"
+
+
+def refresh_statistics_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.refresh_statistics_tables(events(spark, data_dir), warehouse(spark, data_dir))
+
+
+def partner_stats_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    from lastmile.schema import DELIVERY_STATISTICS_SCHEMA
+
+    prior = spark.read.parquet(table_path(data_dir, "partner_stats_prior"))
+    return tables.conform_schema(prior, DELIVERY_STATISTICS_SCHEMA)
+
+
+def upsert_partner_stats_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges this run's partner table into the kept table, committing a new version.
+
+    The kept table starts as ``partner_stats_prior``; merging again with the same log gives
+    the same rows.
+    """
+    from lastmile.schema import DELIVERY_LENGTHS, PARTNER_KEY
+
+    root = f"{warehouse(spark, data_dir)}/partnerstats"
+    current = tables.read_current(spark, root)
+    if current is None:
+        current = partner_stats_prior(spark, data_dir)
+    merged = tables.merge_by_key(current, partners.delivery_statistics(events(spark, data_dir)), PARTNER_KEY)
+    tables.commit_version(merged, root, PARTNER_KEY, DELIVERY_LENGTHS)
+    return tables.read_current(spark, root)
+
+
+def _seeded_store(spark: SparkSession, data_dir: str, name: str) -> KpiStore:
+    store = KpiStore(spark, session.run_dir(spark, name))
+    store.apply(events(spark, data_dir), last_batch=None)
+    return store
+
+
+def incremental_delivery_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _seeded_store(spark, data_dir, "incremental_kpis")
+    apply_late_batches(store, late_events(spark, data_dir))
+    return store.delivery_statistics()
+
+
+def incremental_requestor_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _seeded_store(spark, data_dir, "incremental_kpis")
+    apply_late_batches(store, late_events(spark, data_dir))
+    return store.requestor_statistics()
+
+
+def _streamed_store(spark: SparkSession, data_dir: str) -> KpiStore:
+    session.prepare(spark)
+    root = session.run_dir(spark, "streaming_kpis")
+    store = KpiStore(spark, f"{root}/store")
+    log = pipelines.read_log_stream(spark, stream_path(data_dir, "delivery_events"))
+    pipelines.stream_into_store(log, store, "event_log", f"{root}/checkpoints/event_log")
+    late = pipelines.read_late_stream(spark, stream_path(data_dir, "late_events"))
+    pipelines.stream_into_store(late, store, "late_feed", f"{root}/checkpoints/late_feed")
+    return store
+
+
+def streaming_delivery_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _streamed_store(spark, data_dir).delivery_statistics()
+
+
+def streaming_requestor_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _streamed_store(spark, data_dir).requestor_statistics()
+
+
+def append_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    root = session.run_dir(spark, "append_late_events")
+    late = pipelines.read_late_stream(spark, stream_path(data_dir, "late_events"))
+    pipelines.append_new_events(late, raw(spark, data_dir), f"{root}/appended", f"{root}/checkpoint")
+    return tables.read_current(spark, f"{root}/appended")
+
+
+def streaming_hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    root = session.run_dir(spark, "hourly_status_counts")
+    late = pipelines.read_late_stream(spark, stream_path(data_dir, "late_events"))
+    pipelines.hourly_counts_with_watermark(late, f"{root}/counts", f"{root}/checkpoint", delay_hours=6)
+    return tables.read_current(spark, f"{root}/counts")

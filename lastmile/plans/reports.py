@@ -259,3 +259,15 @@ def sliding_order_intake(ev: DataFrame) -> DataFrame:
         F.col("w.end").cast("timestamp_ntz").alias("WindowEnd"),
         "Orders",
     )
+
+
+def delivery_time_values_quantiles(ev: DataFrame) -> DataFrame:
+    """Approximate median and 90th percentile of delivery minutes per creation PIN and month."""
+    from lastmile.operators.sampling import order_value_quantiles
+
+    ms = order_milestones(ev).where(F.col("PendingAt").isNotNull() & F.col("DeliveredAt").isNotNull())
+    values = ms.select("OrderID", minutes_between("PendingAt", "DeliveredAt").alias("_v"))
+    pins = order_creation(ev).select("OrderID", "PINCode")
+    months = order_month_of(ev).select("OrderID", "MonthofOrder", "YearofOrder")
+    j = values.join(pins, "OrderID").join(months, "OrderID")
+    return order_value_quantiles(j, ["PINCode", "MonthofOrder", "YearofOrder"], "_v")

@@ -39,6 +39,11 @@ def conform_late_events(df: DataFrame) -> DataFrame:
     return df.withColumn("Status", canonical_status("Status"))
 
 
+def raw_late_events(df: DataFrame) -> DataFrame:
+    """The late feed's eight columns exactly as stored."""
+    return _require(df, LATE_EVENT_SCHEMA)
+
+
 def raw_events(df: DataFrame) -> DataFrame:
     """The six log columns exactly as stored, statuses included (for data-quality reports)."""
     return _require(df, EVENT_SCHEMA)

@@ -66,7 +66,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     text = _strip_cr(F.col("Line"))
     is_header = F.col("LineNo") == F.col("_header_no")
     fields = split_csv_line(text)
-    ts_field = F.element_at(fields, F.col("_pos_Timestamp"))
+    ts_field = F.try_element_at(fields, F.col("_pos_Timestamp"))
     ts_text = F.when(F.col("_header_ok"), ts_field)
     ts_form_ok = (ts_text == "") | ts_text.rlike(TIMESTAMP_FORMS)
     parsed_ts = F.when(ts_text != "", F.regexp_replace(ts_text, "T", " ").try_cast("timestamp_ntz"))
@@ -78,7 +78,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(~ts_ok, F.lit("bad_timestamp"))
     )
     placed = [
-        F.when(F.col("_header_ok"), F.element_at(fields, F.col(f"_pos_{c}"))).alias(f"_f_{c}")
+        F.when(F.col("_header_ok"), F.try_element_at(fields, F.col(f"_pos_{c}"))).alias(f"_f_{c}")
         for c in EVENT_COLUMNS
         if c != "Timestamp"
     ]

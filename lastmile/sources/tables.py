@@ -1,7 +1,8 @@
 """Stored KPI tables: checked, versioned full refreshes and keyed merges.
 
-A table lives in a folder ``root``: each refresh writes its rows to ``root/data/v=<n>`` and
-only then a one-row commit record to ``root/commits/v=<n>``. Readers use the newest
+A table lives in a folder ``root``: each refresh writes its rows to a fresh folder
+``root/data/v=<n>-<id>`` and only then a one-row commit record, naming that folder, to
+``root/commits/commit-<n>``. Readers use the newest
 committed version, so a run that fails part way leaves the previous table in place, and a
 rerun simply commits another version with the same rows. Everything goes through Spark's
 own Parquet reader and writer, so ``root`` can be on any file system the cluster mounts.
@@ -10,6 +11,7 @@ own Parquet reader and writer, so ``root`` can be on any file system the cluster
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,8 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType(), False),
         T.StructField("committed_at", T.TimestampNTZType(), False),
         T.StructField("last_batch", T.LongType(), True),
+        T.StructField("path", T.StringType(), False),
+        T.StructField("meta", T.MapType(T.StringType(), T.StringType()), True),
     ]
 )
 
@@ -68,7 +72,11 @@ def fill_defaults(df: DataFrame, schema: T.StructType, defaults: dict) -> DataFr
 def commits(spark: SparkSession, root: str) -> DataFrame | None:
     """All commit records of the table at ``root``, or None if it has none."""
     try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/commits")
+        return (
+            spark.read.schema(COMMIT_SCHEMA)
+            .option("recursiveFileLookup", "true")
+            .parquet(f"{root}/commits")
+        )
     except AnalysisException:
         return None
 
@@ -88,7 +96,7 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType | None = N
     if c is None:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{root}/data/v={c['version']}")
+    return reader.parquet(c["path"])
 
 
 def commit_version(
@@ -97,6 +105,7 @@ def commit_version(
     keys=None,
     lengths: dict | None = None,
     last_batch: int | None = None,
+    meta: dict | None = None,
 ) -> int:
     """Writes ``df`` as the table's next version and returns the number of rows committed.
 
@@ -112,17 +121,26 @@ def commit_version(
             raise KeyViolation(f"{len(bad)}+ offending key(s), e.g. {bad[0].asDict()}")
     previous = current_commit(spark, root)
     version = 1 if previous is None else int(previous["version"]) + 1
-    path = f"{root}/data/v={version}"
+    path = f"{root}/data/v={version}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     rows = spark.read.parquet(path).count()
     record = spark.createDataFrame(
-        [(version, rows, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), last_batch)],
+        [(version, rows, _now(), last_batch, path, meta)],
         COMMIT_SCHEMA,
     )
-    record.coalesce(1).write.mode("errorifexists").parquet(f"{root}/commits/v={version}")
+    record.coalesce(1).write.mode("errorifexists").parquet(commit_path(root, version))
     return rows
 
 
+def commit_path(root: str, version: int) -> str:
+    """Folder of one commit record; a second writer of the same version fails on it."""
+    return f"{root}/commits/commit-{version:010d}"
+
+
+def _now() -> _dt.datetime:
+    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+
+
 def full_refresh(df: DataFrame, root: str, keys, lengths: dict | None = None) -> int:
     """Replaces the table's contents by ``df`` in one committed write; returns rows written."""
     return commit_version(df, root, keys, lengths)

@@ -6,11 +6,12 @@ the job's result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lastmile import session
 from lastmile.operators import orders as order_ops
 from lastmile.operators import graph, sampling, sequences
-from lastmile.plans import late, partners, quality, refresh, reports, requestors, trends
+from lastmile.plans import late, models, partners, quality, refresh, reports, requestors, trends
 from lastmile.sources import exports, tables
 from lastmile.sources.events import conform_events, scan_events, scan_late_events, scan_raw_events
 from lastmile.streaming import pipelines
@@ -423,3 +424,41 @@ def streaming_hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFr
     late = pipelines.read_late_stream(spark, stream_path(data_dir, "late_events"))
     pipelines.hourly_counts_with_watermark(late, f"{root}/counts", f"{root}/checkpoint", delay_hours=6)
     return tables.read_current(spark, f"{root}/counts")
+
+
+# Prediction models.
+
+
+def _model_dir(spark: SparkSession, name: str) -> str:
+    return session.run_dir(spark, f"models/{name}")
+
+
+def _save_metrics(spark: SparkSession, path: str, metrics: dict) -> None:
+    rows = [(k, float(v)) for k, v in metrics.items()]
+    spark.createDataFrame(rows, "metric string, value double").coalesce(1).write.parquet(f"{path}/metrics")
+
+
+def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = _model_dir(spark, "failure_risk")
+    scores, auc = models.risk_model(events(spark, data_dir), "DeliveryFailed", f"{path}/model")
+    _save_metrics(spark, path, {"auc": auc})
+    return scores.select("OrderID", F.col("p").alias("FailureProbability"))
+
+
+def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = _model_dir(spark, "cancellation_risk")
+    scores, auc = models.risk_model(events(spark, data_dir), "Cancelled", f"{path}/model")
+    _save_metrics(spark, path, {"auc": auc})
+    return scores.select("OrderID", F.col("p").alias("CancelProbability"))
+
+
+def delivery_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = _model_dir(spark, "delivery_time")
+    pred, mae, baseline = models.delivery_time_model(events(spark, data_dir), f"{path}/model")
+    _save_metrics(spark, path, {"mae": mae, "median_baseline_mae": baseline})
+    return pred
+
+
+def pin_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = _model_dir(spark, "pin_demand_clusters")
+    return models.pin_demand_clusters(events(spark, data_dir), model_path=f"{path}/model")

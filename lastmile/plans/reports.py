@@ -27,7 +27,9 @@ from lastmile.operators.orders import (
     order_month_of,
 )
 
-_YM = F.year("Timestamp") * 100 + F.month("Timestamp")
+def _year_month() -> F.Column:
+    """A (year, month) pair as one integer, yyyymm."""
+    return F.year("Timestamp") * 100 + F.month("Timestamp")
 
 
 def _known_orders(ev: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def _known_orders(ev: DataFrame) -> DataFrame:
 
 def orders_without_pending(ev: DataFrame) -> DataFrame:
     """Orders with no PendingAssignment row: their rows, first time and months touched."""
-    per_month = _known_orders(ev).groupBy("OrderID", _YM.alias("_ym")).agg(
+    per_month = _known_orders(ev).groupBy("OrderID", _year_month().alias("_ym")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("Timestamp").alias("_first"),
         F.max(is_status("PendingAssignment")).alias("_p"),
@@ -55,7 +57,7 @@ def cross_month_orders(ev: DataFrame) -> DataFrame:
     per_month = (
         _known_orders(ev)
         .where(F.col("Timestamp").isNotNull())
-        .groupBy("OrderID", _YM.alias("_ym"))
+        .groupBy("OrderID", _year_month().alias("_ym"))
         .agg(F.min("Timestamp").alias("_first"), F.max("Timestamp").alias("_last"))
     )
     res = per_month.groupBy("OrderID").agg(

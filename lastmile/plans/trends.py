@@ -59,13 +59,16 @@ def requestor_churn_flags(ev: DataFrame) -> DataFrame:
     a = _active(ev)
     w = Window.partitionBy("OrderRequestorID").orderBy("_mi")
     nxt = F.lead("_mi").over(w)
-    latest = a.agg(F.max("_mi").alias("_last"))
+    # The latest active month: one number, fetched as a scalar.
+    latest = a.agg(F.max("_mi")).first()[0]
     flagged = a.select("*", nxt.alias("_next")).where(
         F.col("_next").isNull() | (F.col("_next") != F.col("_mi") + 1)
     )
-    # ``latest`` is one row; joining on a constant key keeps it an equi-join.
-    j = flagged.withColumn("_k", F.lit(1)).join(F.broadcast(latest.withColumn("_k", F.lit(1))), "_k")
-    return j.where(F.col("_mi") < F.col("_last")).select(
+    if latest is None:
+        flagged = flagged.where(F.lit(False))
+    else:
+        flagged = flagged.where(F.col("_mi") < F.lit(latest))
+    return flagged.select(
         "OrderRequestorID", "MonthofOrder", "YearofOrder", F.col("TotalOrdersPlaced").alias("Orders")
     )
 

@@ -19,6 +19,7 @@ from lastmile.functions.columns import (
     month_of,
     year_of,
 )
+from lastmile.functions.sql import EVENTS_CTE, MILESTONES_CTE
 from lastmile.schema import MILESTONES, TIME_METRIC_SPANS
 
 
@@ -175,3 +176,40 @@ def order_creation(ev: DataFrame) -> DataFrame:
 def order_month_of(ev: DataFrame) -> DataFrame:
     """Orders with their month from ``order_month_earliest``, dropping orders with no month."""
     return order_month_earliest(ev).where(F.col("MonthofOrder").isNotNull())
+
+
+# DuckDB reference SQL over a ``delivery_events`` view, used by the tests.
+
+ORDER_MILESTONES_SQL = f"""WITH {EVENTS_CTE},
+  {MILESTONES_CTE}
+SELECT * FROM ms"""
+
+ORDER_MONTH_EARLIEST_SQL = f"""WITH {EVENTS_CTE},
+  o AS (
+    SELECT OrderID, min("Timestamp") FILTER (WHERE Status = 'PendingAssignment') AS p,
+      min("Timestamp") AS t
+    FROM ev WHERE OrderID IS NOT NULL GROUP BY OrderID)
+SELECT OrderID, CAST(month(coalesce(p, t)) AS INT) AS MonthofOrder,
+  CAST(year(coalesce(p, t)) AS INT) AS YearofOrder, p IS NOT NULL AS HasPending
+FROM o"""
+
+ORDER_MONTH_TAGS_SQL = f"""WITH {EVENTS_CTE},
+  s AS (
+    SELECT *, coalesce(min(CASE WHEN Status = 'PendingAssignment' THEN "Timestamp" END)
+        OVER (PARTITION BY OrderRequestorID, OrderID), "Timestamp") AS om
+    FROM ev)
+SELECT OrderID, OrderRequestorID, PartnerID, PINCode, Status, "Timestamp",
+  CAST(month(om) AS INT) AS MonthofOrder, CAST(year(om) AS INT) AS YearofOrder
+FROM s"""
+
+ORDER_LIFECYCLE_SUMMARY_SQL = f"""WITH {EVENTS_CTE}
+SELECT OrderID, CAST(count(*) AS BIGINT) AS Events, min("Timestamp") AS FirstAt,
+  max("Timestamp") AS LastAt,
+  CAST(count(DISTINCT CASE WHEN PartnerID <> '' THEN PartnerID END) AS BIGINT) AS Partners,
+  CAST(count(DISTINCT OrderRequestorID) AS BIGINT) AS Requestors,
+  CAST(count(DISTINCT year("Timestamp") * 100 + month("Timestamp")) AS BIGINT) AS Months,
+  coalesce(bool_or(Status = 'Delivered'), false) AS Delivered,
+  coalesce(bool_or(Status = 'Cancelled'), false) AS Cancelled,
+  coalesce(bool_or(Status = 'DeliveryFailed'), false) AS Failed,
+  coalesce(bool_or(Status = 'Returned'), false) AS Returned
+FROM ev WHERE OrderID IS NOT NULL GROUP BY OrderID"""

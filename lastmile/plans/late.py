@@ -23,7 +23,11 @@ def arrival_delay_by_batch(late: DataFrame) -> DataFrame:
 
 
 def late_completed_orders(ev: DataFrame, late: DataFrame) -> DataFrame:
-    """Orders open in the log (no terminal row) that the late feed brings to an end."""
+    """Orders open in the log (no terminal row) that the late feed brings to an end.
+
+    TerminalStatus is that of the earliest timed terminal late row; when all of them lack a
+    Timestamp, the smallest of their statuses.
+    """
     open_in_log = (
         ev.where(F.col("OrderID").isNotNull())
         .groupBy("OrderID")
@@ -86,3 +90,17 @@ SELECT BatchID, CAST(count(*) AS BIGINT) AS Rows, CAST(count(m) AS BIGINT) AS Ti
   CAST(count(*) FILTER (WHERE m > 1440) AS BIGINT) AS OverDay, CAST(max(m) AS BIGINT) AS MaxDelayMinutes,
   CAST(count(*) FILTER (WHERE m < 0) AS BIGINT) AS NegativeDelays
 FROM d GROUP BY ALL"""
+
+LATE_COMPLETED_ORDERS_SQL = """WITH term AS (
+    SELECT OrderID, "Timestamp", BatchID,
+      CASE lower(Status) WHEN 'delivered' THEN 'Delivered' WHEN 'returned' THEN 'Returned'
+        WHEN 'cancelled' THEN 'Cancelled' END AS s
+    FROM late_events WHERE OrderID IS NOT NULL AND lower(Status) IN ('delivered', 'returned', 'cancelled')),
+  open_orders AS (
+    SELECT OrderID FROM delivery_events WHERE OrderID IS NOT NULL GROUP BY OrderID
+    HAVING count(*) FILTER (WHERE lower(Status) IN ('delivered', 'returned', 'cancelled')) = 0)
+SELECT OrderID,
+  CASE WHEN min("Timestamp") IS NULL THEN min(s) ELSE arg_min(s, "Timestamp") END AS TerminalStatus,
+  min("Timestamp") AS TerminalAt,
+  min(BatchID) AS FirstBatchID
+FROM term WHERE OrderID IN (SELECT OrderID FROM open_orders) GROUP BY OrderID"""

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastmile.functions.columns import at_status, is_status, known_status
-from lastmile.schema import EVENT_COLUMNS, MAX_ID_LENGTH, MAX_PIN_LENGTH
+from lastmile.functions.sql import EVENTS_CTE
+from lastmile.schema import EVENT_COLUMNS, MAX_ID_LENGTH, MAX_PIN_LENGTH, STATUSES
 
 # Every check of the quality report, in report order.
 QUALITY_CHECKS = (
@@ -144,3 +145,61 @@ def _stack(one_row: DataFrame) -> DataFrame:
         *[F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("count")) for c in one_row.columns]
     )
     return one_row.select(F.explode(pairs).alias("r")).select("r.check", "r.count")
+
+
+# DuckDB reference SQL over a ``delivery_events`` view (raw values), used by the tests.
+
+_NAMES = ", ".join(f"'{s.lower()}'" for s in STATUSES)
+
+DUPLICATE_EVENTS_SQL = """SELECT OrderID, OrderRequestorID, PartnerID, PINCode, Status, "Timestamp",
+  CAST(count(*) AS BIGINT) AS Copies
+FROM delivery_events GROUP BY ALL HAVING count(*) >= 2"""
+
+STATUS_VALUE_MAP_SQL = f"""WITH {EVENTS_CTE},
+  raw AS (SELECT Status AS RawStatus, count(*) AS n FROM delivery_events GROUP BY ALL)
+SELECT RawStatus,
+  CASE WHEN lower(RawStatus) IN ({_NAMES}) THEN
+    (SELECT DISTINCT e.Status FROM ev e WHERE lower(e.Status) = lower(raw.RawStatus) AND lower(e.Status) IN ({_NAMES}))
+  END AS CanonicalStatus,
+  CAST(n AS BIGINT) AS Rows
+FROM raw"""
+
+LENGTH_VIOLATIONS_SQL = """SELECT column_name, value, CAST(length(value) AS INT) AS length, CAST(count(*) AS BIGINT) AS Rows
+FROM (
+  SELECT 'PINCode' AS column_name, PINCode AS value FROM delivery_events WHERE length(PINCode) > 10
+  UNION ALL SELECT 'PartnerID', PartnerID FROM delivery_events WHERE length(PartnerID) > 50
+  UNION ALL SELECT 'OrderRequestorID', OrderRequestorID FROM delivery_events WHERE length(OrderRequestorID) > 50)
+GROUP BY ALL"""
+
+EVENT_LOG_QUALITY_REPORT_SQL = f"""WITH r AS (SELECT *, lower(Status) AS ls FROM delivery_events),
+  orders AS (
+    SELECT OrderID, min("Timestamp") FILTER (WHERE ls = 'pendingassignment') AS p,
+      min("Timestamp") FILTER (WHERE ls = 'accepted') AS a,
+      count(*) FILTER (WHERE ls = 'pendingassignment') AS np
+    FROM r WHERE OrderID IS NOT NULL GROUP BY OrderID),
+  c AS (
+    SELECT count(*) AS "rows",
+      count(*) - (SELECT count(*) FROM (SELECT DISTINCT OrderID, OrderRequestorID, PartnerID, PINCode, Status, "Timestamp" FROM delivery_events)) AS repeated_rows,
+      count(*) FILTER (WHERE OrderID IS NULL) AS null_OrderID,
+      count(*) FILTER (WHERE OrderRequestorID IS NULL) AS null_OrderRequestorID,
+      count(*) FILTER (WHERE PartnerID IS NULL) AS null_PartnerID,
+      count(*) FILTER (WHERE PINCode IS NULL) AS null_PINCode,
+      count(*) FILTER (WHERE Status IS NULL) AS null_Status,
+      count(*) FILTER (WHERE "Timestamp" IS NULL) AS null_Timestamp,
+      count(*) FILTER (WHERE ls IN ({_NAMES}) AND Status NOT IN ({", ".join(f"'{s}'" for s in STATUSES)})) AS status_case_variant,
+      count(*) FILTER (WHERE Status IS NOT NULL AND ls NOT IN ({_NAMES})) AS unknown_status,
+      count(*) FILTER (WHERE PINCode IS NOT NULL AND NOT regexp_full_match(PINCode, '[0-9]{{6}}')) AS pin_not_six_digits,
+      count(*) FILTER (WHERE length(PartnerID) > 50 OR length(OrderRequestorID) > 50) AS id_too_long,
+      count(*) FILTER (WHERE PartnerID = '' AND NOT coalesce(ls IN ('pendingassignment', 'cancelled'), false)) AS empty_partner_not_pending,
+      (SELECT count(*) FROM orders WHERE a < p) AS accepted_before_pending,
+      (SELECT count(*) FROM orders WHERE np = 0) AS orders_without_pending
+    FROM r)
+SELECT "check", CAST("count" AS BIGINT) AS "count" FROM (UNPIVOT c ON COLUMNS(*) INTO NAME "check" VALUE "count")"""
+
+REQUESTOR_ID_VARIANTS_SQL = r"""WITH v AS (
+    SELECT OrderRequestorID AS RawID,
+      lower(regexp_replace(OrderRequestorID, '^[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]+|[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]+$', '', 'g')) AS CanonicalID,
+      count(*) AS n
+    FROM delivery_events WHERE OrderRequestorID IS NOT NULL GROUP BY ALL)
+SELECT CanonicalID, RawID, CAST(n AS BIGINT) AS Rows FROM v
+WHERE CanonicalID IN (SELECT CanonicalID FROM v GROUP BY CanonicalID HAVING count(*) > 1)"""

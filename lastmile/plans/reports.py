@@ -20,6 +20,7 @@ from lastmile.functions.columns import (
     percent,
     year_of,
 )
+from lastmile.functions.sql import EVENTS_CTE, MILESTONES_CTE, minutes, pct
 from lastmile.operators.orders import (
     milestone_minutes,
     order_creation,
@@ -273,3 +274,154 @@ def delivery_time_values_quantiles(ev: DataFrame) -> DataFrame:
     months = order_month_of(ev).select("OrderID", "MonthofOrder", "YearofOrder")
     j = values.join(pins, "OrderID").join(months, "OrderID")
     return order_value_quantiles(j, ["PINCode", "MonthofOrder", "YearofOrder"], "_v")
+
+
+# DuckDB reference SQL over a ``delivery_events`` view, used by the tests.
+
+_CREATED_CTE = """pend AS (
+    SELECT OrderID, PINCode, "Timestamp" FROM ev
+    WHERE OrderID IS NOT NULL AND Status = 'PendingAssignment' AND "Timestamp" IS NOT NULL),
+  first_pend AS (SELECT OrderID, min("Timestamp") AS PendingAt FROM pend GROUP BY OrderID),
+  created AS (
+    SELECT DISTINCT pend.OrderID, first_pend.PendingAt, pend.PINCode
+    FROM pend JOIN first_pend ON pend.OrderID = first_pend.OrderID AND pend."Timestamp" = first_pend.PendingAt)"""
+
+_ORDER_MONTH_CTE = """om AS (
+    SELECT OrderID, CAST(month(coalesce(p, t)) AS INT) AS MonthofOrder, CAST(year(coalesce(p, t)) AS INT) AS YearofOrder
+    FROM (SELECT OrderID, min("Timestamp") FILTER (WHERE Status = 'PendingAssignment') AS p, min("Timestamp") AS t
+          FROM ev WHERE OrderID IS NOT NULL GROUP BY OrderID)
+    WHERE coalesce(p, t) IS NOT NULL)"""
+
+ORDERS_WITHOUT_PENDING_SQL = f"""WITH {EVENTS_CTE}
+SELECT OrderID, CAST(count(*) AS BIGINT) AS Events, min("Timestamp") AS FirstAt,
+  CAST(count(DISTINCT year("Timestamp") * 100 + month("Timestamp")) AS BIGINT) AS Months
+FROM ev WHERE OrderID IS NOT NULL GROUP BY OrderID
+HAVING count(*) FILTER (WHERE Status = 'PendingAssignment') = 0"""
+
+CROSS_MONTH_ORDERS_SQL = f"""WITH {EVENTS_CTE}
+SELECT OrderID, min("Timestamp") AS FirstAt, max("Timestamp") AS LastAt,
+  CAST(count(DISTINCT year("Timestamp") * 100 + month("Timestamp")) AS BIGINT) AS Months
+FROM ev WHERE OrderID IS NOT NULL AND "Timestamp" IS NOT NULL GROUP BY OrderID
+HAVING count(DISTINCT year("Timestamp") * 100 + month("Timestamp")) >= 2"""
+
+NEGATIVE_DURATION_ORDERS_SQL = f"""WITH {EVENTS_CTE},
+  {MILESTONES_CTE},
+  m AS (
+    SELECT OrderID, {minutes("PendingAt", "AcceptedAt")} AS AcceptMinutes,
+      {minutes("AcceptedAt", "PickedUpAt")} AS PickupMinutes,
+      {minutes("PickedUpAt", "DoorStepAt")} AS DoorStepMinutes,
+      {minutes("PendingAt", "DeliveredAt")} AS DeliverMinutes
+    FROM ms)
+SELECT * FROM m WHERE AcceptMinutes < 0 OR PickupMinutes < 0 OR DoorStepMinutes < 0 OR DeliverMinutes < 0"""
+
+SLOW_DELIVERIES_SQL = f"""WITH {EVENTS_CTE},
+  {MILESTONES_CTE}
+SELECT OrderID, PendingAt, DeliveredAt, {minutes("PendingAt", "DeliveredAt")} AS Minutes
+FROM ms WHERE {minutes("PendingAt", "DeliveredAt")} > 60"""
+
+OPEN_ORDERS_SQL = f"""WITH {EVENTS_CTE}
+SELECT OrderID, CAST(count(*) AS BIGINT) AS Events, max("Timestamp") AS LastAt,
+  coalesce(bool_or(PartnerID IS NOT NULL AND PartnerID <> ''), false) AS Assigned
+FROM ev WHERE OrderID IS NOT NULL GROUP BY OrderID
+HAVING count(*) FILTER (WHERE Status IN ('Delivered', 'Returned', 'Cancelled')) = 0"""
+
+REASSIGNED_ORDERS_SQL = f"""WITH {EVENTS_CTE}
+SELECT OrderID, CAST(count(DISTINCT CASE WHEN PartnerID <> '' THEN PartnerID END) AS BIGINT) AS Partners,
+  CAST(count(*) FILTER (WHERE Status = 'Dropped') AS BIGINT) AS Dropped,
+  coalesce(bool_or(Status = 'Delivered'), false) AS Delivered
+FROM ev WHERE OrderID IS NOT NULL GROUP BY OrderID
+HAVING count(DISTINCT CASE WHEN PartnerID <> '' THEN PartnerID END) >= 2"""
+
+PIN_MONTH_SUMMARY_SQL = f"""WITH {EVENTS_CTE},
+  g AS (SELECT *, CAST(month("Timestamp") AS INT) AS m, CAST(year("Timestamp") AS INT) AS y FROM ev),
+  o AS (
+    SELECT PINCode, m, y, OrderID, bool_or(Status = 'Delivered') AS d, bool_or(Status = 'DeliveryFailed') AS f,
+      bool_or(Status = 'Cancelled') AS c
+    FROM g WHERE OrderID IS NOT NULL GROUP BY ALL),
+  keys AS (SELECT DISTINCT PINCode, m, y FROM g),
+  oc AS (
+    SELECT PINCode, m, y, count(*) AS n, count(*) FILTER (WHERE d) AS nd, count(*) FILTER (WHERE f) AS nf,
+      count(*) FILTER (WHERE c) AS nc
+    FROM o GROUP BY ALL),
+  pc AS (
+    SELECT PINCode, m, y, count(DISTINCT PartnerID) AS np FROM g
+    WHERE PartnerID IS NOT NULL AND PartnerID <> '' GROUP BY ALL)
+SELECT k.PINCode, k.m AS MonthofOrder, k.y AS YearofOrder, CAST(coalesce(n, 0) AS BIGINT) AS Orders,
+  CAST(coalesce(nd, 0) AS BIGINT) AS DeliveredOrders, CAST(coalesce(nf, 0) AS BIGINT) AS FailedOrders,
+  CAST(coalesce(nc, 0) AS BIGINT) AS CancelledOrders, CAST(coalesce(np, 0) AS BIGINT) AS Partners
+FROM keys k
+LEFT JOIN oc ON k.PINCode IS NOT DISTINCT FROM oc.PINCode AND k.m IS NOT DISTINCT FROM oc.m AND k.y IS NOT DISTINCT FROM oc.y
+LEFT JOIN pc ON k.PINCode IS NOT DISTINCT FROM pc.PINCode AND k.m IS NOT DISTINCT FROM pc.m AND k.y IS NOT DISTINCT FROM pc.y"""
+
+PARTNER_MONTH_SUMMARY_SQL = f"""WITH {EVENTS_CTE},
+  g AS (
+    SELECT PartnerID, CAST(month("Timestamp") AS INT) AS MonthofOrder, CAST(year("Timestamp") AS INT) AS YearofOrder,
+      count(DISTINCT OrderID) AS o, count(*) FILTER (WHERE Status = 'Accepted') AS a,
+      count(*) FILTER (WHERE Status = 'Delivered') AS d, count(*) FILTER (WHERE Status = 'Dropped') AS dr
+    FROM ev WHERE PartnerID IS NOT NULL AND PartnerID <> '' GROUP BY ALL)
+SELECT PartnerID, MonthofOrder, YearofOrder, CAST(o AS BIGINT) AS Orders, CAST(a AS BIGINT) AS Accepted,
+  CAST(d AS BIGINT) AS Delivered, CAST(dr AS BIGINT) AS Dropped, {pct("dr", "a", 7)} AS DropRate
+FROM g"""
+
+DELIVERY_FUNNEL_SQL = f"""WITH {EVENTS_CTE},
+  {_ORDER_MONTH_CTE},
+  r AS (
+    SELECT OrderID, bool_or(Status = 'PendingAssignment') AS p, bool_or(Status = 'Accepted') AS a,
+      bool_or(Status = 'PickedUp') AS k, bool_or(Status = 'ArrivedatDoorStep') AS ds,
+      bool_or(Status = 'Delivered') AS d, bool_or(Status = 'DeliveryFailed') AS f, bool_or(Status = 'Cancelled') AS c
+    FROM ev WHERE OrderID IS NOT NULL GROUP BY OrderID)
+SELECT MonthofOrder, YearofOrder, CAST(count(*) AS BIGINT) AS Orders,
+  CAST(count(*) FILTER (WHERE p) AS BIGINT) AS Pending, CAST(count(*) FILTER (WHERE a) AS BIGINT) AS Accepted,
+  CAST(count(*) FILTER (WHERE k) AS BIGINT) AS PickedUp, CAST(count(*) FILTER (WHERE ds) AS BIGINT) AS DoorStep,
+  CAST(count(*) FILTER (WHERE d) AS BIGINT) AS Delivered, CAST(count(*) FILTER (WHERE f) AS BIGINT) AS Failed,
+  CAST(count(*) FILTER (WHERE c) AS BIGINT) AS Cancelled
+FROM om JOIN r USING (OrderID) GROUP BY ALL"""
+
+PIN_FAILURE_RATES_SQL = f"""WITH {EVENTS_CTE},
+  o AS (SELECT PINCode, OrderID, bool_or(Status = 'DeliveryFailed') AS f FROM ev GROUP BY ALL),
+  g AS (SELECT PINCode, count(OrderID) AS n, count(*) FILTER (WHERE OrderID IS NOT NULL AND f) AS nf FROM o GROUP BY ALL)
+SELECT PINCode, CAST(n AS BIGINT) AS Orders, CAST(nf AS BIGINT) AS FailedOrders, {pct("nf", "n")} AS FailureRate FROM g"""
+
+HOURLY_STATUS_COUNTS_SQL = f"""WITH {EVENTS_CTE}
+SELECT date_trunc('hour', "Timestamp") AS EventHour, Status, CAST(count(*) AS BIGINT) AS Events,
+  CAST(count(DISTINCT OrderID) AS BIGINT) AS Orders
+FROM ev WHERE "Timestamp" IS NOT NULL GROUP BY ALL"""
+
+DAILY_PARTNER_ACTIVITY_SQL = f"""WITH {EVENTS_CTE}
+SELECT PartnerID, CAST("Timestamp" AS DATE) AS ActivityDate, CAST(count(*) AS BIGINT) AS Events,
+  CAST(count(DISTINCT OrderID) AS BIGINT) AS Orders,
+  CAST(count(*) FILTER (WHERE Status = 'Delivered') AS BIGINT) AS Delivered,
+  min("Timestamp") AS FirstEvent, max("Timestamp") AS LastEvent
+FROM ev WHERE PartnerID IS NOT NULL AND PartnerID <> '' AND "Timestamp" IS NOT NULL GROUP BY ALL"""
+
+TIME_TO_ACCEPT_HISTOGRAM_SQL = f"""WITH {EVENTS_CTE},
+  {MILESTONES_CTE},
+  {_ORDER_MONTH_CTE},
+  w AS (SELECT OrderID, {minutes("PendingAt", "AcceptedAt")} AS m FROM ms WHERE PendingAt IS NOT NULL AND AcceptedAt IS NOT NULL)
+SELECT MonthofOrder, YearofOrder,
+  CASE WHEN m < 0 THEN 'negative' WHEN m = 0 THEN '0' WHEN m < 5 THEN '1-4' WHEN m < 10 THEN '5-9'
+    WHEN m < 30 THEN '10-29' ELSE '30+' END AS bucket,
+  CAST(count(*) AS BIGINT) AS Orders
+FROM w JOIN om USING (OrderID) GROUP BY ALL"""
+
+HOURLY_DEMAND_PROFILE_SQL = f"""WITH {EVENTS_CTE},
+  {_CREATED_CTE}
+SELECT PINCode, CAST(isodow(PendingAt) AS INT) AS Weekday, CAST(hour(PendingAt) AS INT) AS Hour,
+  CAST(count(DISTINCT OrderID) AS BIGINT) AS Orders
+FROM created GROUP BY ALL"""
+
+ROLLING_7DAY_ORDERS_PER_PIN_SQL = f"""WITH {EVENTS_CTE},
+  {_CREATED_CTE},
+  d AS (SELECT PINCode, CAST(PendingAt AS DATE) AS OrderDate, count(DISTINCT OrderID) AS n FROM created GROUP BY ALL)
+SELECT a.PINCode, a.OrderDate, CAST(a.n AS BIGINT) AS DayOrders, CAST(sum(b.n) AS BIGINT) AS Orders7d
+FROM d a JOIN d b ON a.PINCode IS NOT DISTINCT FROM b.PINCode
+  AND b.OrderDate BETWEEN a.OrderDate - INTERVAL 6 DAY AND a.OrderDate
+GROUP BY a.PINCode, a.OrderDate, a.n"""
+
+SLIDING_ORDER_INTAKE_SQL = f"""WITH {EVENTS_CTE},
+  {_CREATED_CTE},
+  w AS (
+    SELECT PINCode, OrderID, time_bucket(INTERVAL 15 MINUTE, PendingAt) - k * INTERVAL 15 MINUTE AS WindowStart
+    FROM created, range(4) t(k))
+SELECT PINCode, WindowStart, WindowStart + INTERVAL 1 HOUR AS WindowEnd, CAST(count(DISTINCT OrderID) AS BIGINT) AS Orders
+FROM w GROUP BY ALL"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastmile.plans.requestors import requestor_order_counts
+from lastmile.plans.requestors import REQUESTOR_ORDER_COUNTS_SQL, requestor_order_counts
 
 
 def _month_index(month="MonthofOrder", year="YearofOrder") -> F.Column:
@@ -87,3 +87,36 @@ def requestor_cohorts(ev: DataFrame) -> DataFrame:
     return res.select(
         start.alias("CohortStart"), F.col("MonthOffset").cast("int"), "CohortSize", "Active"
     )
+
+
+# DuckDB reference SQL over a ``delivery_events`` view, used by the tests.
+
+_ACTIVE_SQL = f"""{REQUESTOR_ORDER_COUNTS_SQL.replace(chr(10), chr(10) + "  ")}"""
+
+REQUESTOR_MONTH_OVER_MONTH_SQL = f"""WITH c AS ({_ACTIVE_SQL}),
+  k AS (SELECT *, YearofOrder * 12 + MonthofOrder - 1 AS mi FROM c
+        WHERE OrderRequestorID IS NOT NULL AND MonthofOrder IS NOT NULL AND YearofOrder IS NOT NULL)
+SELECT a.OrderRequestorID, a.MonthofOrder, a.YearofOrder, a.TotalOrdersPlaced AS Orders,
+  b.TotalOrdersPlaced AS PrevOrders,
+  CAST(a.CancellationRate - b.CancellationRate AS DECIMAL(6,2)) AS CancellationRateChange,
+  CAST(a.FailureRate - b.FailureRate AS DECIMAL(6,2)) AS FailureRateChange
+FROM k a LEFT JOIN k b ON a.OrderRequestorID = b.OrderRequestorID AND b.mi = a.mi - 1"""
+
+REQUESTOR_CHURN_FLAGS_SQL = f"""WITH c AS ({_ACTIVE_SQL}),
+  k AS (SELECT *, YearofOrder * 12 + MonthofOrder - 1 AS mi FROM c
+        WHERE OrderRequestorID IS NOT NULL AND MonthofOrder IS NOT NULL AND YearofOrder IS NOT NULL
+          AND TotalOrdersPlaced > 0)
+SELECT a.OrderRequestorID, a.MonthofOrder, a.YearofOrder, a.TotalOrdersPlaced AS Orders
+FROM k a
+WHERE a.mi < (SELECT max(mi) FROM k)
+  AND NOT EXISTS (SELECT 1 FROM k b WHERE b.OrderRequestorID = a.OrderRequestorID AND b.mi = a.mi + 1)"""
+
+REQUESTOR_COHORTS_SQL = f"""WITH c AS ({_ACTIVE_SQL}),
+  k AS (SELECT DISTINCT OrderRequestorID, YearofOrder * 12 + MonthofOrder - 1 AS mi FROM c
+        WHERE OrderRequestorID IS NOT NULL AND MonthofOrder IS NOT NULL AND YearofOrder IS NOT NULL
+          AND TotalOrdersPlaced > 0),
+  f AS (SELECT OrderRequestorID, min(mi) AS c0 FROM k GROUP BY ALL),
+  s AS (SELECT c0, count(*) AS n FROM f GROUP BY ALL)
+SELECT make_date(CAST(f.c0 // 12 AS INT), CAST(f.c0 % 12 + 1 AS INT), 1) AS CohortStart,
+  CAST(k.mi - f.c0 AS INT) AS MonthOffset, CAST(s.n AS BIGINT) AS CohortSize, CAST(count(*) AS BIGINT) AS Active
+FROM k JOIN f USING (OrderRequestorID) JOIN s USING (c0) GROUP BY f.c0, k.mi - f.c0, s.n"""

@@ -213,3 +213,18 @@ SELECT OrderID, CAST(count(*) AS BIGINT) AS Events, min("Timestamp") AS FirstAt,
   coalesce(bool_or(Status = 'DeliveryFailed'), false) AS Failed,
   coalesce(bool_or(Status = 'Returned'), false) AS Returned
 FROM ev WHERE OrderID IS NOT NULL GROUP BY OrderID"""
+
+SCAN_EVENTS_SQL = f"""WITH {EVENTS_CTE}
+SELECT * FROM ev"""
+
+FINAL_PARTNER_SQL = f"""WITH {EVENTS_CTE},
+  a AS (SELECT * FROM ev WHERE OrderID IS NOT NULL AND PartnerID IS NOT NULL AND PartnerID <> ''
+        AND "Timestamp" IS NOT NULL),
+  d AS (SELECT OrderID, max(struct_pack(ts := "Timestamp", p := PartnerID)) AS s FROM a
+        WHERE Status = 'Delivered' GROUP BY OrderID),
+  l AS (SELECT OrderID, max(struct_pack(ts := "Timestamp", p := PartnerID)) AS s FROM a GROUP BY OrderID),
+  o AS (SELECT DISTINCT OrderID FROM ev WHERE OrderID IS NOT NULL)
+SELECT o.OrderID, coalesce(d.s.p, l.s.p, '') AS FinalPartnerID,
+  CASE WHEN d.s IS NOT NULL THEN 'delivered' WHEN l.s IS NOT NULL THEN 'last_assigned' ELSE 'unassigned' END AS basis,
+  coalesce(d.s.ts, l.s.ts) AS FinalAt
+FROM o LEFT JOIN d USING (OrderID) LEFT JOIN l USING (OrderID)"""

@@ -60,10 +60,13 @@ def order_slices(ev: DataFrame) -> DataFrame:
 def with_order_milestones(slices: DataFrame) -> DataFrame:
     """Replaces slice milestones by the order's own (minimum over all its slices).
 
-    Rows with a NULL OrderID match no order and get no milestones.
+    Rows with a NULL OrderID match no order and get no milestones. Since they share no
+    order, the window spreads them by their other keys instead of sending all of them to
+    the one task of the NULL order.
     """
-    w = Window.partitionBy("OrderID")
     known = F.col("OrderID").isNotNull()
+    spread = F.when(~known, F.xxhash64("PINCode", "PartnerID", "MonthofOrder", "YearofOrder"))
+    w = Window.partitionBy(F.col("OrderID"), spread)
     return slices.select(
         *[c for c in slices.columns if c not in MILESTONES.values()],
         *[F.when(known, F.min(m).over(w)).alias(m) for m in MILESTONES.values()],

@@ -74,3 +74,30 @@ def test_columns_pruned_and_filters_pushed(spark, sf001):
     text = plan(late.where(F.col("BatchID") > 2025010100).select("BatchID"))
     assert "PushedFilters: [IsNotNull(BatchID), GreaterThan(BatchID,2025010100)]" in text
     assert "ReadSchema: struct<BatchID:bigint>" in text
+
+
+def test_null_order_slices_spread_over_tasks(spark):
+    from lastmile.plans.partners import order_slices, with_order_milestones
+    from lastmile.sources.events import conform_events
+
+    rows = [(None, "r", f"p{i}", f"{100000 + i}", "Accepted", f"2025-01-01 00:{i % 60:02d}:00") for i in range(400)]
+    rows += [
+        ("o1", "r", "a", "110001", "PendingAssignment", "2025-01-01 00:00:00"),
+        ("o1", "r", "b", "110002", "Accepted", "2025-01-01 00:03:00"),
+        ("o1", "r", "c", "110003", "Accepted", "2025-01-01 00:09:00"),
+    ]
+    raw = spark.createDataFrame(
+        rows, "OrderID string, OrderRequestorID string, PartnerID string, PINCode string, Status string, Timestamp string"
+    ).withColumn("Timestamp", F.to_timestamp("Timestamp"))
+    out = with_order_milestones(order_slices(conform_events(raw))).withColumn("_task", F.spark_partition_id())
+    unknown = out.where(F.col("OrderID").isNull())
+    assert unknown.count() == 400
+    # Without coalescing, the tiny input keeps one task per shuffle partition.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert unknown.select("_task").distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert unknown.where(F.col("AcceptedAt").isNotNull()).count() == 0
+    known = out.where(F.col("OrderID") == "o1").select("AcceptedAt").distinct().collect()
+    assert [r[0].strftime("%H:%M") for r in known] == ["00:03"]

@@ -59,14 +59,14 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def fill_defaults(df: DataFrame, schema: T.StructType, defaults: dict) -> DataFrame:
-    """Adds columns missing from ``df``: their default, else NULL. Existing NULLs stay."""
-    cols = []
-    for f in schema.fields:
-        if f.name in df.columns:
-            cols.append(F.col(f.name))
-        else:
-            cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    """Appends the schema's columns missing from ``df``: their default, else NULL.
+
+    Columns ``df`` already has are kept as they are, NULLs included.
+    """
+    missing = [f for f in schema.fields if f.name not in df.columns]
+    return df.select(
+        "*", *[F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name) for f in missing]
+    )
 
 
 def commits(spark: SparkSession, root: str) -> DataFrame | None:

@@ -54,3 +54,24 @@ def test_merge_replaces_whole_rows_and_is_idempotent(spark):
     expected = [("A", 9), ("a", None), ("b", 2), ("c", 3)]
     assert sorted(tuple(r) for r in once.collect()) == sorted(expected, key=str)
     assert sorted(tuple(r) for r in twice.collect()) == sorted(expected, key=str)
+
+
+def test_fill_defaults_adds_only_missing_columns(spark):
+    from pyspark.sql import types as T
+
+    from lastmile.sources.tables import fill_defaults
+
+    schema = T.StructType(
+        [
+            T.StructField("k", T.StringType()),
+            T.StructField("n", T.LongType()),
+            T.StructField("rate", T.DecimalType(5, 2)),
+            T.StructField("note", T.StringType()),
+        ]
+    )
+    df = spark.createDataFrame([("a", None), ("b", 3)], "k string, n bigint")
+    out = fill_defaults(df, schema, {"n": 7, "rate": 0})
+    assert out.columns == ["k", "n", "rate", "note"]
+    rows = sorted(out.collect())
+    assert [tuple(r) for r in rows] == [("a", None, 0, None), ("b", 3, 0, None)]
+    assert dict(out.dtypes)["rate"] == "decimal(5,2)"

@@ -3,7 +3,8 @@
 Both tables derive from one pre-aggregate per (OrderID, OrderRequestorID, PINCode, PartnerID,
 event month): its events, 14 status counts and earliest milestone times. That frame, a few
 rows per order, is checkpointed to the cluster's shared folder, so the log is scanned once
-and a lost executor never forces a rescan; each table then reads the checkpoint.
+and a lost executor never forces a rescan. Each table's KPI groups are checkpointed in turn,
+and the key check, the table and its rejects all read them.
 """
 
 from __future__ import annotations
@@ -81,8 +82,10 @@ def refresh_statistics_tables(ev: DataFrame, warehouse: str) -> DataFrame:
     session.ensure_checkpoint_dir(spark)
     shared = shared_slices(ev).checkpoint(eager=True)
 
-    pk = partners.partner_kpis_from_slices(order_slices_from(shared))
-    rk = requestors.requestor_kpis_from_slices(requestor_slices_from(shared))
+    # Each KPI frame feeds a key check, its table and its rejects: checkpointed once (far
+    # smaller than the slices), so none of the three recomputes the window and aggregates.
+    pk = partners.partner_kpis_from_slices(order_slices_from(shared)).checkpoint(eager=True)
+    rk = requestors.requestor_kpis_from_slices(requestor_slices_from(shared)).checkpoint(eager=True)
     delivery = partners.to_delivery_table(pk)
     requestor = requestors.to_requestor_table(rk)
 

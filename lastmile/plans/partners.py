@@ -161,9 +161,10 @@ def delivery_statistics_rollup(ev: DataFrame) -> DataFrame:
     """Orders, events, deliveries, cancellations and mean time to deliver per event month at
     four levels: PIN and partner ('pin_partner'), PIN ('pin'), partner ('partner'), 'all'.
 
-    All four levels read the same order slices (one scan and one shuffle of the log, reused
-    by every branch). Each level first collapses to one row per (group, order), so distinct
-    orders become a plain count.
+    The log is read and shuffled into order slices once. Grouping sets then expand each
+    slice into its four levels right before a partial aggregate, which collapses every level
+    to one row per (group, order), so distinct orders become a plain count in the last,
+    small aggregation.
     """
     slices = _metric_sums(with_order_milestones(order_slices(ev))).select(
         "OrderID",
@@ -177,40 +178,42 @@ def delivery_statistics_rollup(ev: DataFrame) -> DataFrame:
         F.col("_TimetoDeliver_sum").alias("_s"),
         F.col("_TimetoDeliver_n").alias("_n"),
     )
-    levels = [
-        ("pin_partner", ["PINCode", "PartnerID"]),
-        ("pin", ["PINCode"]),
-        ("partner", ["PartnerID"]),
-        ("all", []),
+    month = ["MonthofOrder", "YearofOrder"]
+    sets = [
+        ["PINCode", "PartnerID", *month, "OrderID"],
+        ["PINCode", *month, "OrderID"],
+        ["PartnerID", *month, "OrderID"],
+        [*month, "OrderID"],
     ]
-    out = None
-    for name, keys in levels:
-        per_order = slices.groupBy(*keys, "MonthofOrder", "YearofOrder", "OrderID").agg(
-            *[F.sum(c).alias(c) for c in ("Events", "_del", "_can", "_s", "_n")]
-        )
-        res = per_order.groupBy(*keys, "MonthofOrder", "YearofOrder").agg(
-            F.count("OrderID").alias("Orders"),
-            F.sum("Events").alias("Events"),
-            F.sum("_del").alias("Delivered"),
-            F.sum("_can").alias("Cancelled"),
-            rounded_mean(F.sum("_s"), F.sum("_n")).alias("TimetoDeliver"),
-        )
-        res = res.select(
-            F.lit(name).alias("Level"),
-            *[
-                F.col(c) if c in keys else F.lit(None).cast("string").alias(c)
-                for c in ("PINCode", "PartnerID")
-            ],
-            "MonthofOrder",
-            "YearofOrder",
-            "Orders",
-            "Events",
-            "Delivered",
-            "Cancelled",
-            "TimetoDeliver",
-        )
-        out = res if out is None else out.unionByName(res)
-    return out
+    by_pin, by_partner = F.grouping("PINCode") == 0, F.grouping("PartnerID") == 0
+    level = (
+        F.when(by_pin & by_partner, F.lit("pin_partner"))
+        .when(by_pin, F.lit("pin"))
+        .when(by_partner, F.lit("partner"))
+        .otherwise(F.lit("all"))
+    )
+    per_order = slices.groupingSets(sets, "PINCode", "PartnerID", *month, "OrderID").agg(
+        level.alias("Level"), *[F.sum(c).alias(c) for c in ("Events", "_del", "_can", "_s", "_n")]
+    )
+    res = per_order.groupBy("Level", "PINCode", "PartnerID", *month).agg(
+        F.count("OrderID").alias("Orders"),
+        F.sum("Events").alias("Events"),
+        F.sum("_del").alias("Delivered"),
+        F.sum("_can").alias("Cancelled"),
+        rounded_mean(F.sum("_s"), F.sum("_n")).alias("TimetoDeliver"),
+    )
+    return res.select(
+        "Level",
+        "PINCode",
+        "PartnerID",
+        "MonthofOrder",
+        "YearofOrder",
+        "Orders",
+        "Events",
+        "Delivered",
+        "Cancelled",
+        "TimetoDeliver",
+    )
 
 
 def final_partner_statistics(ev: DataFrame) -> DataFrame:

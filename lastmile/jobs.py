@@ -253,9 +253,17 @@ def event_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.event_file_rejects(event_lines(spark, data_dir))
 
 
-def events_with_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event log together with the valid events of the hub export files."""
+def events_with_exports(spark: SparkSession, data_dir: str, parse_once: bool = False) -> DataFrame:
+    """The event log together with the valid events of the hub export files.
+
+    With ``parse_once`` the parsed export events are checkpointed to the shared folder, for
+    plans that read their input in several branches and would otherwise parse the CSV
+    lines in each.
+    """
     exported = conform_events(exports.exported_events(event_lines(spark, data_dir)))
+    if parse_once:
+        session.ensure_checkpoint_dir(spark)
+        exported = exported.checkpoint(eager=True)
     return events(spark, data_dir).unionByName(exported)
 
 
@@ -264,7 +272,7 @@ def delivery_statistics_with_exports(spark: SparkSession, data_dir: str) -> Data
 
 
 def requestor_statistics_with_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requestors.requestor_statistics(events_with_exports(spark, data_dir))
+    return requestors.requestor_statistics(events_with_exports(spark, data_dir, parse_once=True))
 
 
 # Event sequences.

@@ -139,3 +139,15 @@ def test_with_exports_equals_union(spark, data_root, sample):
     assert sorted(map(tuple, jobs.delivery_statistics_with_exports(spark, d).collect()), key=str) == sorted(
         map(tuple, delivery_statistics(union).collect()), key=str
     )
+
+
+def test_merchant_table_with_exports_equals_union(spark, data_root):
+    from lastmile.plans.requestors import requestor_statistics
+    from lastmile.sources.events import conform_events
+    from lastmile.sources.exports import exported_events
+
+    d = f"{data_root}/sf0.01"
+    union = jobs.events(spark, d).unionByName(conform_events(exported_events(jobs.event_lines(spark, d))))
+    assert sorted(map(tuple, jobs.requestor_statistics_with_exports(spark, d).collect()), key=str) == sorted(
+        map(tuple, requestor_statistics(union).collect()), key=str
+    )

@@ -74,18 +74,21 @@ def requestor_churn_flags(ev: DataFrame) -> DataFrame:
 
 
 def requestor_cohorts(ev: DataFrame) -> DataFrame:
-    """Merchants per first-order month and how many are active k months later."""
+    """Merchants per first-order month and how many are active k months later.
+
+    Active merchant-months are one row per merchant and month, so the first month is a
+    window over a merchant's few rows. A merchant is active at offset 0 exactly once, so a
+    cohort's size is its offset-0 count, taken by a window over the small result.
+    """
     a = _active(ev).select("OrderRequestorID", "_mi")
-    first = a.groupBy("OrderRequestorID").agg(F.min("_mi").alias("_c"))
-    j = a.join(first, "OrderRequestorID")
-    sizes = first.groupBy("_c").agg(F.count(F.lit(1)).alias("CohortSize"))
-    active = j.groupBy("_c", (F.col("_mi") - F.col("_c")).alias("MonthOffset")).agg(
+    tagged = a.select(F.min("_mi").over(Window.partitionBy("OrderRequestorID")).alias("_c"), "_mi")
+    active = tagged.groupBy("_c", (F.col("_mi") - F.col("_c")).alias("MonthOffset")).agg(
         F.count(F.lit(1)).alias("Active")
     )
-    res = active.join(sizes, "_c")
+    size = F.max(F.when(F.col("MonthOffset") == 0, F.col("Active"))).over(Window.partitionBy("_c"))
     start = F.make_date((F.col("_c") / 12).cast("int"), (F.col("_c") % 12 + 1).cast("int"), F.lit(1))
-    return res.select(
-        start.alias("CohortStart"), F.col("MonthOffset").cast("int"), "CohortSize", "Active"
+    return active.select(
+        start.alias("CohortStart"), F.col("MonthOffset").cast("int"), size.alias("CohortSize"), "Active"
     )
 
 

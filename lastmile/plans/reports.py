@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lastmile.functions.columns import (
     any_status,
+    at_status,
     count_status,
     is_assigned,
     is_status,
@@ -25,7 +26,6 @@ from lastmile.operators.orders import (
     milestone_minutes,
     order_creation,
     order_milestones,
-    order_month_of,
 )
 
 def _year_month() -> F.Column:
@@ -168,11 +168,17 @@ def delivery_funnel(ev: DataFrame) -> DataFrame:
         "Failed": "DeliveryFailed",
         "Cancelled": "Cancelled",
     }
-    reached = _known_orders(ev).groupBy("OrderID").agg(
-        *[any_status(s).alias(name) for name, s in stages.items()]
+    # One aggregate per order gives both its outcomes and its month (first pending event,
+    # else earliest event); orders without any timestamp have no month and are left out.
+    per_order = _known_orders(ev).groupBy("OrderID").agg(
+        *[any_status(s).alias(name) for name, s in stages.items()],
+        F.min(at_status("PendingAssignment")).alias("_p"),
+        F.min("Timestamp").alias("_t"),
+    )
+    t = F.coalesce("_p", "_t")
+    j = per_order.where(t.isNotNull()).select(
+        "*", month_of(t).alias("MonthofOrder"), year_of(t).alias("YearofOrder")
     )
-    months = order_month_of(ev).select("OrderID", "MonthofOrder", "YearofOrder")
-    j = months.join(reached, "OrderID")
     return j.groupBy("MonthofOrder", "YearofOrder").agg(
         F.count(F.lit(1)).alias("Orders"), *[F.count_if(F.col(n)).alias(n) for n in stages]
     )
@@ -224,8 +230,8 @@ def time_to_accept_histogram(ev: DataFrame) -> DataFrame:
         .when(wait < 30, F.lit("10-29"))
         .otherwise(F.lit("30+"))
     )
-    months = order_month_of(ev).select("OrderID", "MonthofOrder", "YearofOrder")
-    j = ms.select("OrderID", bucket.alias("bucket")).join(months, "OrderID")
+    # An order with a pending event takes that event's month as its order month.
+    j = ms.select(month_of("PendingAt").alias("MonthofOrder"), year_of("PendingAt").alias("YearofOrder"), bucket.alias("bucket"))
     return j.groupBy("MonthofOrder", "YearofOrder", "bucket").agg(F.count(F.lit(1)).alias("Orders"))
 
 
@@ -269,10 +275,15 @@ def delivery_time_values_quantiles(ev: DataFrame) -> DataFrame:
     from lastmile.operators.sampling import order_value_quantiles
 
     ms = order_milestones(ev).where(F.col("PendingAt").isNotNull() & F.col("DeliveredAt").isNotNull())
-    values = ms.select("OrderID", minutes_between("PendingAt", "DeliveredAt").alias("_v"))
+    # An order with a pending event takes that event's month as its order month.
+    values = ms.select(
+        "OrderID",
+        minutes_between("PendingAt", "DeliveredAt").alias("_v"),
+        month_of("PendingAt").alias("MonthofOrder"),
+        year_of("PendingAt").alias("YearofOrder"),
+    )
     pins = order_creation(ev).select("OrderID", "PINCode")
-    months = order_month_of(ev).select("OrderID", "MonthofOrder", "YearofOrder")
-    j = values.join(pins, "OrderID").join(months, "OrderID")
+    j = values.join(pins, "OrderID")
     return order_value_quantiles(j, ["PINCode", "MonthofOrder", "YearofOrder"], "_v")
 
 

@@ -7,7 +7,7 @@ Inputs are frames from ``conform_events`` (canonical statuses).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastmile.functions.columns import (
@@ -159,17 +159,19 @@ def order_creation(ev: DataFrame) -> DataFrame:
     """When and where each order was created: its first PendingAssignment time and the
     PINCode(s) of its PendingAssignment rows at that instant (one row per distinct PIN).
 
-    Orders without a PendingAssignment row are left out.
+    Pending rows are first reduced to the earliest time per (order, PIN); a PIN was used at
+    creation exactly when its earliest time is the order's, which a window over those few
+    rows per order tells. Orders without a PendingAssignment row are left out.
     """
     pend = ev.where(F.col("OrderID").isNotNull() & is_status("PendingAssignment")).where(
         F.col("Timestamp").isNotNull()
     )
-    first = pend.groupBy("OrderID").agg(F.min("Timestamp").alias("PendingAt"))
+    per_pin = pend.groupBy("OrderID", "PINCode").agg(F.min("Timestamp").alias("_at"))
+    first = F.min("_at").over(Window.partitionBy("OrderID"))
     return (
-        pend.join(first, "OrderID")
-        .where(F.col("Timestamp") == F.col("PendingAt"))
+        per_pin.select("OrderID", "PINCode", "_at", first.alias("PendingAt"))
+        .where(F.col("_at") == F.col("PendingAt"))
         .select("OrderID", "PendingAt", "PINCode")
-        .distinct()
     )
 
 

@@ -239,19 +239,21 @@ def hourly_demand_profile(ev: DataFrame) -> DataFrame:
     """Orders created per PIN code, weekday (1 = Monday) and hour of day."""
     created = order_creation(ev)
     weekday = ((F.dayofweek("PendingAt") + 5) % 7 + 1).cast("int")
+    # ``created`` holds an order once per PIN code, so counting rows per PIN counts orders.
     return created.groupBy("PINCode", weekday.alias("Weekday"), F.hour("PendingAt").cast("int").alias("Hour")).agg(
-        F.count_distinct("OrderID").alias("Orders")
+        F.count(F.lit(1)).alias("Orders")
     )
 
 
 def rolling_7day_orders_per_pin(ev: DataFrame) -> DataFrame:
     """Per PIN code and creation day: orders created that day and in the trailing 7 days.
 
-    An order is created once, so distinct orders over a window of days are the sum of the
-    daily distinct counts; the range window runs over one row per (PIN, day).
+    An order is created once, and ``order_creation`` holds it once per PIN code, so a day's
+    rows per PIN are its orders and the trailing sum adds distinct orders; the range window
+    runs over one row per (PIN, day).
     """
-    created = order_creation(ev).select("OrderID", "PINCode", F.to_date("PendingAt").alias("OrderDate"))
-    daily = created.groupBy("PINCode", "OrderDate").agg(F.count_distinct("OrderID").alias("DayOrders"))
+    created = order_creation(ev).select("PINCode", F.to_date("PendingAt").alias("OrderDate"))
+    daily = created.groupBy("PINCode", "OrderDate").agg(F.count(F.lit(1)).alias("DayOrders"))
     day_no = F.unix_date("OrderDate")
     w = Window.partitionBy("PINCode").orderBy(day_no).rangeBetween(-6, 0)
     return daily.select("PINCode", "OrderDate", "DayOrders", F.sum("DayOrders").over(w).alias("Orders7d"))
@@ -261,7 +263,8 @@ def sliding_order_intake(ev: DataFrame) -> DataFrame:
     """Orders created per PIN code in one-hour windows sliding every 15 minutes."""
     created = order_creation(ev)
     win = F.window("PendingAt", "1 hour", "15 minutes")
-    res = created.groupBy("PINCode", win.alias("w")).agg(F.count_distinct("OrderID").alias("Orders"))
+    # One row per (order, PIN code) in ``created``: rows per PIN and window are orders.
+    res = created.groupBy("PINCode", win.alias("w")).agg(F.count(F.lit(1)).alias("Orders"))
     return res.select(
         "PINCode",
         F.col("w.start").cast("timestamp_ntz").alias("WindowStart"),

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from lastmile.functions.columns import (
     at_status,
     count_status,
+    is_assigned,
+    is_status,
     minutes_between,
     month_of,
     rounded_mean,
@@ -223,30 +225,61 @@ def final_partner_statistics(ev: DataFrame) -> DataFrame:
     (first pending, else earliest event), so each order counts in one row. Milestones after
     the first pending event use only the final partner's events, which ignores dropped
     attempts, and each order weighs 1 in the averages.
+
+    Plan: one pre-aggregate per (OrderID, PINCode, PartnerID) carries status counts,
+    milestone times and each slice's latest assigned and delivered times. The final
+    partner (latest delivered, else latest assigned, ties to the greatest ID), the order
+    month and the final partner's milestones are windows over an order's few slices; the
+    later per-order grouping keeps the window's partitioning, so raw events are shuffled
+    never and slices once.
     """
-    from lastmile.operators.orders import final_partner, order_month_earliest
-
-    fp = final_partner(ev).select("OrderID", "FinalPartnerID")
-    om = order_month_earliest(ev).select("OrderID", "MonthofOrder", "YearofOrder")
-    orders = fp.join(om, "OrderID")
-    # Per order and PIN code: status counts and milestones. Pending time comes from any row;
-    # the later milestones only from the final partner's rows.
-    keyed = ev.where(F.col("OrderID").isNotNull()).join(orders, "OrderID")
-    own = F.col("PartnerID") == F.col("FinalPartnerID")
-    per_order = keyed.groupBy(
-        "OrderID", "PINCode", F.col("FinalPartnerID").alias("PartnerID"), "MonthofOrder", "YearofOrder"
-    ).agg(
-        *[count_status(s).alias(status_column(s)) for s in STATUSES],
-        F.min(at_status("PendingAssignment")).alias("PendingAt"),
-        F.min(F.when(own, at_status("Accepted"))).alias("AcceptedAt"),
-        F.min(F.when(own, at_status("PickedUp"))).alias("PickedUpAt"),
-        F.min(F.when(own, at_status("ArrivedatDoorStep"))).alias("DoorStepAt"),
-        F.min(F.when(own, at_status("Delivered"))).alias("DeliveredAt"),
+    assigned = is_assigned() & F.col("Timestamp").isNotNull()
+    slices = (
+        ev.where(F.col("OrderID").isNotNull())
+        .groupBy("OrderID", "PINCode", "PartnerID")
+        .agg(
+            *[count_status(s).alias(status_column(s)) for s in STATUSES],
+            *milestone_aggs(),
+            F.max(F.when(assigned & is_status("Delivered"), F.col("Timestamp"))).alias("_last_delivered"),
+            F.max(F.when(assigned, F.col("Timestamp"))).alias("_last_assigned"),
+            F.min("Timestamp").alias("_first"),
+        )
     )
     w = Window.partitionBy("OrderID")
-    per_order = per_order.select(
-        *[c for c in per_order.columns if c not in MILESTONES.values()],
-        *[F.min(m).over(w).alias(m) for m in MILESTONES.values()],
+
+    def latest(c: str) -> F.Column:
+        pick = F.struct(F.col(c).alias("ts"), F.col("PartnerID").alias("p"))
+        return F.max(F.when(F.col(c).isNotNull(), pick)).over(w)["p"]
+
+    pending = F.min("PendingAt").over(w)
+    order_time = F.coalesce(pending, F.min("_first").over(w))
+    keyed = slices.select(
+        *[status_column(s) for s in STATUSES],
+        "OrderID",
+        "PINCode",
+        "PartnerID",
+        *[m for s, m in MILESTONES.items() if s != "PendingAssignment"],
+        F.coalesce(latest("_last_delivered"), latest("_last_assigned"), F.lit("")).alias("_final"),
+        pending.alias("_pending"),
+        month_of(order_time).alias("MonthofOrder"),
+        year_of(order_time).alias("YearofOrder"),
+    )
+    own = F.col("PartnerID") == F.col("_final")
+    keyed = keyed.select(
+        "*",
+        *[
+            F.min(F.when(own, F.col(m))).over(w).alias(f"_own_{m}")
+            for s, m in MILESTONES.items()
+            if s != "PendingAssignment"
+        ],
+    )
+    # Order-level times are the same on every slice of the order; min() just carries them.
+    per_order = keyed.groupBy(
+        "OrderID", "PINCode", F.col("_final").alias("PartnerID"), "MonthofOrder", "YearofOrder"
+    ).agg(
+        *[F.sum(status_column(s)).alias(status_column(s)) for s in STATUSES],
+        F.min("_pending").alias("PendingAt"),
+        *[F.min(f"_own_{m}").alias(m) for s, m in MILESTONES.items() if s != "PendingAssignment"],
     )
     metrics = []
     for metric, (a, b) in TIME_METRIC_SPANS.items():

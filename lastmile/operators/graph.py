@@ -1,11 +1,8 @@
-"""Connected components of the partner hand-off graph, by iterative min-label propagation.
+"""Connected components, and the pools of the partner hand-off graph.
 
 Two partners are linked when they handled the same order. Instead of emitting every pair
 of an order's partners, each partner is linked to the order's smallest partner (a star per
-order), which connects exactly the same sets. Labels start as the partner's own ID and
-each round takes the smallest label among a partner and its neighbours; the loop stops when
-no label changes. Every round is a join and a partially aggregated group-by on the small
-edge list, and its result is checkpointed to the shared folder to cut the lineage.
+order), which connects exactly the same sets.
 """
 
 from __future__ import annotations
@@ -31,33 +28,36 @@ def handoff_edges(ev: DataFrame) -> DataFrame:
     return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(vertex, label) where label is the smallest vertex ID of the vertex's component.
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """(id, label) where label is the smallest vertex ID of the vertex's component.
 
-    ``vertices`` has one column ``id``; ``edges`` has ``src`` and ``dst`` in both directions.
-    Raises if the labels have not settled after ``max_rounds`` rounds.
+    ``vertices`` has one column ``id``; ``edges`` has ``src`` and ``dst``, in one or both
+    directions. Alternates two steps until no edge changes: every vertex hands its larger
+    neighbours to its smallest one, then its smaller neighbours. Chains are halved, so the
+    number of rounds grows with the logarithm of the longest path, and each step has at most
+    as many edges as the one before.
     """
-    spark = vertices.sparkSession
-    session.ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint(eager=True)
-    labels = vertices.select(F.col("id"), F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = edges.join(labels, edges["src"] == labels["id"]).select(
-            F.col("dst").alias("id"), F.col("label")
-        )
-        best = (
-            labels.unionByName(offered)
-            .groupBy("id")
-            .agg(F.min("label").alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = best.join(labels.withColumnRenamed("label", "_old"), "id").where(
-            F.col("label") != F.col("_old")
-        )
-        if changed.limit(1).count() == 0:
-            return best
-        labels = best
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    links = edges.where("src <> dst").select(F.greatest("src", "dst").alias("v"), F.least("src", "dst").alias("u"))
+    links, before = session.stage(links.distinct(), "components"), None
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        links = _hang_on_least(both, "v > u", with_self=False)
+        links = _hang_on_least(links.select(F.col("v").alias("u"), F.col("u").alias("v")), "true", with_self=True)
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+    labels = links.select(F.col("v").alias("id"), F.col("u").alias("label"))
+    return vertices.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
+
+
+def _hang_on_least(links: DataFrame, which: str, with_self: bool) -> DataFrame:
+    """Link the neighbours ``v`` of every ``u`` that pass ``which`` to the least of them and ``u``."""
+    least = session.stage(links.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "components")
+    moved = links.join(least, "u").where(which).select("v", F.col("m").alias("u"))
+    if with_self:
+        moved = moved.unionByName(least.select(F.col("u").alias("v"), F.col("m").alias("u")))
+    return session.stage(moved.where("v <> u").distinct(), "components")
 
 
 def partner_handoff_components(ev: DataFrame) -> DataFrame:

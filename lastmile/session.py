@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Whole-minute durations of wall-clock timestamps are only right in a zone without DST shifts.
 REQUIRED_CONF = {
@@ -45,3 +45,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Let ``DataFrame.checkpoint`` use the shared folder named in the session."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/lastmile/rdd-checkpoints")
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame below the shared folder and return it as read back.
+
+    Cuts the lineage: later steps neither repeat its work nor depend on the executors that
+    did it, and joins of staged frames can split their skewed partitions.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

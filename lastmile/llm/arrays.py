@@ -19,7 +19,7 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def row_groups(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+def row_groups(offsets: np.ndarray, size: int = 1 << 18) -> Iterator[tuple[int, int]]:
     """Runs of whole rows of about ``size`` bytes; a longer row is a run of its own."""
     first, n = 0, len(offsets) - 1
     while first < n:

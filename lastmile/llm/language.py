@@ -167,7 +167,7 @@ def identify_languages(
         model = shared.value
         for batch in batches:
             raw, offsets = text_buffer(batch.column("_text"))
-            for a, b in row_groups(offsets, 1 << 21):
+            for a, b in row_groups(offsets):
                 part = np.concatenate([raw[offsets[a] : offsets[b]], [32]]).astype(np.uint8)
                 bounds = offsets[a : b + 1] - offsets[a]
                 start, size, scores = word_scores(part, model)

@@ -133,7 +133,7 @@ def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int | None, np.nd
     """The id and the distinct shingles of every row, as sorted 64-bit names."""
     ids = batch.column("id").to_pylist()
     raw, offsets = text_buffer(batch.column("text"))
-    for a, b in row_groups(offsets, 1 << 22):
+    for a, b in row_groups(offsets):
         part = raw[offsets[a] : offsets[b]]
         part = part + ((part >= 65) & (part <= 90)).astype(np.uint8) * np.uint8(32)
         symbols, ends = word_symbols(part, offsets[a : b + 1] - offsets[a])

@@ -13,7 +13,7 @@ SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
 def remove_repeated_passages(
-    documents: DataFrame, words: int = 35, rounds: int = 4, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame, words: int = 35, rounds: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """What remains of each document without words covered by a repeated passage of ``words``.
 
@@ -28,7 +28,7 @@ def remove_repeated_passages(
     names inside without asking the others. A window is routed by one of the highest names that
     its own words settle, together with the words around it.
     """
-    around = words // 4
+    around = words // 8
     scheme = Scheme(
         name="passages",
         window=words,

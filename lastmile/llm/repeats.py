@@ -77,8 +77,8 @@ def remove_repeats(documents: DataFrame, scheme: Scheme, id_col: str, text_col:
         F.col(text_col).cast("string").alias("_text"),
         F.xxhash64(F.col(id_col), F.col(text_col).cast("string")).alias("row"),
     )
-    runs = stage(docs.select("row", "_text").mapInArrow(lambda it: _find_runs(it, scheme), RUN), f"llm/{scheme.name}-runs")
-    settled = _settle(runs)
+    # Found twice, to count and to judge them: that is cheaper than keeping all runs on disk.
+    settled = _settle(docs.select("row", "_text").mapInArrow(lambda it: _find_runs(it, scheme), RUN))
     marks = settled.groupBy("row").agg(
         F.collect_list(F.struct("start", "count", "offset", "key", "open", "crowded")).alias("marks")
     )
@@ -121,11 +121,11 @@ def remove_repeats(documents: DataFrame, scheme: Scheme, id_col: str, text_col:
 def _settle(runs: DataFrame) -> DataFrame:
     """Runs that repeat as a whole (not ``open``), and one of each kind with rivals (``open``)."""
     kinds = runs.groupBy("key", "span").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "start")).alias("least")
+        F.count(F.lit(1)).alias("copies"), F.min("row").alias("least")
     )
     rivals = kinds.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"))
     kinds = kinds.join(rivals, "key").where("copies > 1 or kinds > 1")
-    first = F.struct("row", "start") == F.col("least")
+    first = F.col("row") == F.col("least")
     both = runs.select("key", "span", "row", "start", "count", "offset").join(kinds, ["key", "span"])
     states = F.when((F.col("copies") > 1) & (F.col("kinds") > 1) & first, F.array(F.lit(False), F.lit(True)))
     states = states.when(F.col("copies") > 1, F.array(F.lit(False))).when(first, F.array(F.lit(True)))
@@ -160,7 +160,7 @@ def _find_runs(batches: Iterator[pa.RecordBatch], scheme: Scheme) -> Iterator[pa
     for batch in batches:
         ids = batch.column("row").to_numpy()
         raw, offsets = text_buffer(batch.column("_text"))
-        for a, b in row_groups(offsets, 1 << 22):
+        for a, b in row_groups(offsets):
             symbols, ends = scheme.encode(raw[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
             for c in range(0, len(symbols) - size + 1, scheme.chunk):
                 piece = symbols[c : c + scheme.chunk + size - 1]
@@ -190,11 +190,17 @@ def _find_runs(batches: Iterator[pa.RecordBatch], scheme: Scheme) -> Iterator[pa
                 )
 
 
+def _few(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def _apply_marks(batches: Iterator[pa.RecordBatch], scheme: Scheme) -> Iterator[pa.RecordBatch]:
     """Remove what surely repeats; keep the text and the open runs of documents that have some."""
-    for batch in batches:
-        out, size = [], 0
-        for doc in batch.select(["_id", "row", "_text", "marks"]).to_pylist():
+    for batch in _few(batches):
+        out = []
+        for doc in batch.to_pylist():
             raw = np.frombuffer((doc["_text"] or "").encode(), np.uint8)
             symbols, _ = scheme.encode(raw, np.array([0, len(raw)]))
             marks = doc["marks"] or []
@@ -203,25 +209,18 @@ def _apply_marks(batches: Iterator[pa.RecordBatch], scheme: Scheme) -> Iterator[
             for m in marks:
                 part = slice(m["start"], m["start"] + m["count"] + scheme.window - 1)
                 if m["open"]:
-                    spans.append(
-                        {k: m[k] for k in ("key", "start", "count", "offset", "crowded")}
-                        | {"symbols": symbols[part].tobytes()}
-                    )
+                    spans.append(m | {"symbols": symbols[part].tobytes()})
             base = {"_id": doc["_id"], "row": doc["row"]}
             if spans:
                 base |= {"_text": doc["_text"], "sure": np.packbits(gone).tobytes(), "spans": spans}
-                size += len(raw)
             else:
                 base |= scheme.finish(raw, symbols, gone)
             out.append(base)
-            if size > 1 << 24:
-                yield _rows(out, batch.schema.field("_id").type, scheme, True)
-                out, size = [], 0
         yield _rows(out, batch.schema.field("_id").type, scheme, True)
 
 
 def _finish(batches: Iterator[pa.RecordBatch], scheme: Scheme) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _few(batches):
         out = []
         for doc in batch.to_pylist():
             raw = np.frombuffer(doc["_text"].encode(), np.uint8)

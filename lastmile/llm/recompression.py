@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import compress
+
 import numpy as np
 from pyspark.sql import DataFrame
 
 from lastmile.llm.hashing import BASE, StretchHash, byte_symbols, mix, range_minimum
-from lastmile.llm.repeats import Scheme, digest, remove_repeats, same_windows
+from lastmile.llm.repeats import Runs, Scheme, digest, remove_repeats
 
 COLUMNS = "n_words long, n_removed long, kept_sha256 string"
 SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -33,11 +35,14 @@ def remove_repeated_passages(
         name="passages",
         window=words,
         core=2 * around + 1,
-        cell=max((words - 2 * around) // 4, 1),
+        widths=(1,),
         dtype=np.uint64,
+        extra=0,
         encode=word_symbols,
         hashed=lambda symbols: symbols,
         cores=lambda values, hashes: named_cores(values, words, around, rounds),
+        carried=lambda symbols: StretchHash(symbols).every(words),
+        divide=single_windows,
         compare=same_windows,
         finish=_finish,
         columns=COLUMNS,
@@ -126,6 +131,22 @@ def named_cores(words: np.ndarray, window: int, around: int, rounds: int) -> np.
     return core
 
 
-def _finish(raw: np.ndarray, symbols: np.ndarray, gone: np.ndarray) -> dict:
-    kept = digest(b" ".join(w for w, g in zip(raw.tobytes().split(), gone.tolist(), strict=True) if not g))
-    return {"n_words": len(symbols), "n_removed": int(gone.sum()), "kept_sha256": kept}
+def single_windows(runs: Runs, window: int, core: int, width: int) -> tuple[np.ndarray, ...]:
+    """Every window as a run of its own; the runs carry one name for each window."""
+    run = np.repeat(np.arange(len(runs.count)), runs.count)
+    first = np.arange(len(run)) - runs.base[run]
+    one = np.ones(len(run), np.int64)
+    return run, first, one, runs.symbols, runs.symbols, 0 * one
+
+
+def same_windows(runs: Runs, scheme: Scheme, core: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows that occur at two places, by their names."""
+    run, first, count, names, *_ = single_windows(runs, scheme.window, core, 1)
+    _, kind, copies = np.unique(names, return_inverse=True, return_counts=True)
+    again = copies[kind] > 1
+    return run[again], first[again], count[again]
+
+
+def _finish(raw: np.ndarray, gone: np.ndarray) -> dict:
+    kept = digest(b" ".join(compress(raw.tobytes().split(), (~gone).tolist())))
+    return {"n_words": len(gone), "n_removed": int(gone.sum()), "kept_sha256": kept}

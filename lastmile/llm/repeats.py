@@ -42,18 +42,23 @@ class Scheme:
 
     ``encode`` turns joined UTF-8 bytes and row offsets into symbols and their row offsets;
     ``hashed`` gives each symbol 64 bits; ``cores`` gives, for the window starting at each
-    position, where its core starts; ``compare`` finds repeated windows among runs with common
-    cores; ``finish`` turns a text and the mask of removed symbols into the output columns.
+    position, where its core starts. To compare windows, ``carried`` of ``extra`` symbols more than
+    a run has windows is fetched for each run; ``divide`` divides runs by longer cores, in each of
+    the ``widths`` in turn, and ``compare`` finds repeated windows among runs with common cores.
+    ``finish`` turns a text and the mask of removed symbols into the output columns.
     """
 
     name: str
     window: int
     core: int
-    cell: int
+    widths: tuple[int, ...]
     dtype: type
+    extra: int
     encode: Callable
     hashed: Callable
     cores: Callable
+    carried: Callable
+    divide: Callable
     compare: Callable
     finish: Callable
     columns: str
@@ -94,7 +99,7 @@ def remove_repeats(documents: DataFrame, scheme: Scheme, id_col: str, text_col:
     spans = first.where("_text is not null").select("row", F.explode("spans").alias("s")).select("row", "s.*")
     found = _compare(spans.where("not crowded").drop("crowded"), scheme)
     cells, core = spans.where("crowded").drop("crowded"), scheme.core
-    for width in (scheme.cell, 1):
+    for width in scheme.widths:
         parts = stage(_divide(cells, scheme, core, width), f"llm/{scheme.name}-cells-{width}")
         info = _settle(parts)
         found = found.union(info.where("not open").select("row", "start", "count"))
@@ -123,8 +128,11 @@ def _settle(runs: DataFrame) -> DataFrame:
     kinds = runs.groupBy("key", "span").agg(
         F.count(F.lit(1)).alias("copies"), F.min("row").alias("least")
     )
-    rivals = kinds.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"))
-    kinds = kinds.join(rivals, "key").where("copies > 1 or kinds > 1")
+    # The rows of a core are summed from the same columns, so both sides share one shuffle.
+    rivals = kinds.groupBy("key").agg(
+        F.count(F.lit(1)).alias("kinds"), F.sum("copies").alias("rows"), F.min("least").alias("lowest")
+    )
+    kinds = kinds.join(rivals, "key").where("rows > 1 and least >= lowest").drop("rows", "lowest")
     first = F.col("row") == F.col("least")
     both = runs.select("key", "span", "row", "start", "count", "offset").join(kinds, ["key", "span"])
     states = F.when((F.col("copies") > 1) & (F.col("kinds") > 1) & first, F.array(F.lit(False), F.lit(True)))
@@ -196,38 +204,53 @@ def _few(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Reco
             yield batch.slice(at, rows)
 
 
+def _marks(batch: pa.RecordBatch, ends: np.ndarray) -> dict[str, np.ndarray]:
+    """The marks of all rows as columns; ``at`` is each mark's place among the joined symbols."""
+    lists = batch.column("marks")
+    flat = lists.flatten()
+    found = {f.name: flat.field(i).to_numpy(zero_copy_only=False) for i, f in enumerate(flat.type)}
+    row = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+    return found | {"doc": row, "at": ends[row] + found["start"]}
+
+
 def _apply_marks(batches: Iterator[pa.RecordBatch], scheme: Scheme) -> Iterator[pa.RecordBatch]:
     """Remove what surely repeats; keep the text and the open runs of documents that have some."""
     for batch in _few(batches):
-        out = []
-        for doc in batch.to_pylist():
-            raw = np.frombuffer((doc["_text"] or "").encode(), np.uint8)
-            symbols, _ = scheme.encode(raw, np.array([0, len(raw)]))
-            marks = doc["marks"] or []
-            gone = covered(len(symbols), [m for m in marks if not m["open"]], scheme.window)
-            spans = []
-            for m in marks:
-                part = slice(m["start"], m["start"] + m["count"] + scheme.window - 1)
-                if m["open"]:
-                    spans.append(m | {"symbols": symbols[part].tobytes()})
-            base = {"_id": doc["_id"], "row": doc["row"]}
-            if spans:
-                base |= {"_text": doc["_text"], "sure": np.packbits(gone).tobytes(), "spans": spans}
+        raw, offsets = text_buffer(batch.column("_text"))
+        symbols, ends = scheme.encode(raw, offsets)
+        marks = _marks(batch, ends)
+        sure = ~marks["open"].astype(bool)
+        gone = covered(len(symbols), marks["at"][sure], marks["count"][sure], scheme.window)
+        carried, spans = scheme.carried(symbols), {}
+        names = ("key", "start", "count", "offset", "crowded")
+        for i in np.flatnonzero(~sure).tolist():
+            at = marks["at"][i]
+            data = carried[at : at + marks["count"][i] + scheme.extra].tobytes()
+            spans.setdefault(int(marks["doc"][i]), []).append({n: marks[n][i].item() for n in names} | {"symbols": data})
+        out, ids, rows = [], batch.column("_id").to_pylist(), batch.column("row").to_pylist()
+        for i in range(batch.num_rows):
+            own = gone[ends[i] : ends[i + 1]]
+            base = {"_id": ids[i], "row": rows[i]}
+            if i in spans:
+                text = batch.column("_text")[i].as_py()
+                base |= {"_text": text, "sure": np.packbits(own).tobytes(), "spans": spans[i]}
             else:
-                base |= scheme.finish(raw, symbols, gone)
+                base |= scheme.finish(raw[offsets[i] : offsets[i + 1]], own)
             out.append(base)
         yield _rows(out, batch.schema.field("_id").type, scheme, True)
 
 
 def _finish(batches: Iterator[pa.RecordBatch], scheme: Scheme) -> Iterator[pa.RecordBatch]:
     for batch in _few(batches):
+        raw, offsets = text_buffer(batch.column("_text"))
+        symbols, ends = scheme.encode(raw, offsets)
+        marks = _marks(batch, ends)
+        gone = covered(len(symbols), marks["at"], marks["count"], scheme.window)
         out = []
-        for doc in batch.to_pylist():
-            raw = np.frombuffer(doc["_text"].encode(), np.uint8)
-            symbols, _ = scheme.encode(raw, np.array([0, len(raw)]))
-            gone = np.unpackbits(np.frombuffer(doc["sure"], np.uint8), count=len(symbols)).astype(bool)
-            gone |= covered(len(symbols), doc["marks"] or [], scheme.window)
-            out.append({"_id": doc["_id"]} | scheme.finish(raw, symbols, gone))
+        for i, (doc, sure) in enumerate(zip(batch.column("_id").to_pylist(), batch.column("sure").to_pylist(), strict=True)):
+            own = gone[ends[i] : ends[i + 1]]
+            own |= np.unpackbits(np.frombuffer(sure, np.uint8), count=len(own)).astype(bool)
+            out.append({"_id": doc} | scheme.finish(raw[offsets[i] : offsets[i + 1]], own))
         yield _rows(out, batch.schema.field("_id").type, scheme, False)
 
 
@@ -242,13 +265,11 @@ def _rows(rows: list[dict], id_type: pa.DataType, scheme: Scheme, staged: bool)
     return pa.RecordBatch.from_pylist(rows, schema=pa.schema(fields))
 
 
-def covered(n: int, marks: list[dict], window: int) -> np.ndarray:
-    """Which of ``n`` symbols lie in a window of the given ranges of window starts."""
-    edges = np.zeros(n + 1, np.int64)
-    if marks:
-        start = np.array([m["start"] for m in marks])
-        np.add.at(edges, start, 1)
-        np.add.at(edges, start + np.array([m["count"] for m in marks]) + window - 1, -1)
+def covered(n: int, start: np.ndarray, count: np.ndarray, window: int) -> np.ndarray:
+    """Which of ``n`` symbols lie in one of ``count`` windows from ``start`` on."""
+    edges = np.zeros(n + 1, np.int32)
+    np.add.at(edges, start, 1)
+    np.add.at(edges, start + count + window - 1, -1)
     return np.cumsum(edges[:-1]) > 0
 
 
@@ -264,43 +285,22 @@ def _read_runs(batch: pa.RecordBatch, scheme: Scheme) -> tuple[dict[str, np.ndar
     return cols, Runs(symbols, base, cols["count"].astype(np.int64), cols["offset"].astype(np.int64))
 
 
-def cells(runs: Runs, window: int, core: int, width: int) -> tuple[np.ndarray, ...]:
-    """Divide runs by where the core stands in the window, ``width`` places at a time.
-
-    All windows of a cell share a longer core, ``window - width + 1`` symbols. Gives the run of
-    each cell, its first window and window count, and where its core starts in the symbols.
-    """
-    places, found = window - core + 1, []
-    for low in range(0, places, width):
-        high = min(low + width, places) - 1
-        first = np.maximum(runs.offset - high, 0)
-        last = np.minimum(runs.offset - low, runs.count - 1)
-        run = np.flatnonzero(first <= last)
-        found.append((run, first[run], (last - first + 1)[run], (runs.base + runs.offset - low)[run]))
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
-
-
 def _divide_runs(batches: Iterator[pa.RecordBatch], scheme: Scheme, core: int, width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 2000):
-            cols, runs = _read_runs(batch.slice(at, 2000), scheme)
-            run, first, count, start = cells(runs, scheme.window, core, width)
-            hashes = StretchHash(scheme.hashed(runs.symbols))
-            begin, size = runs.base[run] + first, count + scheme.window - 1
-            offset = start - begin
-            yield _table(
-                f"{RUN}, symbols binary",
-                key=hashes.of(start, start + scheme.window - width + 1),
-                span=mix(hashes.of(begin, begin + size) + offset.astype(np.uint64)),
-                row=cols["row"][run],
-                start=cols["start"][run] + first,
-                count=count,
-                offset=offset,
-                symbols=[
-                    runs.symbols[b : b + n].tobytes() if width > 1 else b""
-                    for b, n in zip(begin.tolist(), size.tolist(), strict=True)
-                ],
-            )
+    for batch in _few(batches, 2000):
+        cols, runs = _read_runs(batch, scheme)
+        run, first, count, key, span, offset = scheme.divide(runs, scheme.window, core, width)
+        begin = runs.base[run] + first
+        end = begin + (count + scheme.extra if width > 1 else 0)  # whole windows are told by their key
+        yield _table(
+            f"{RUN}, symbols binary",
+            key=key,
+            span=span,
+            row=cols["row"][run],
+            start=cols["start"][run] + first,
+            count=count,
+            offset=offset,
+            symbols=[runs.symbols[b:e].tobytes() for b, e in zip(begin.tolist(), end.tolist(), strict=True)],
+        )
 
 
 def _compare_runs(batches: Iterator[pa.RecordBatch], scheme: Scheme, core: int) -> Iterator[pa.RecordBatch]:
@@ -328,13 +328,3 @@ def _compare_runs(batches: Iterator[pa.RecordBatch], scheme: Scheme, core: int)
             held = [block.slice(cut)]
     if sum(b.num_rows for b in held):
         yield compared(joined())
-
-
-def same_windows(runs: Runs, scheme: Scheme, core: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows that occur at two places, by the hashes of all windows."""
-    run, first, count, start = cells(runs, scheme.window, core, 1)
-    names = StretchHash(scheme.hashed(runs.symbols)).of(start, start + scheme.window)
-    _, kind, copies = np.unique(names, return_inverse=True, return_counts=True)
-    again = copies[kind] > 1
-    return run[again], first[again], count[again]
-

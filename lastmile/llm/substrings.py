@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from lastmile.llm.arrays import ragged
-from lastmile.llm.hashing import StretchHash, byte_symbols
-from lastmile.llm.repeats import Runs, Scheme, cells, digest, remove_repeats
+from lastmile.llm.hashing import StretchHash, byte_symbols, mix
+from lastmile.llm.repeats import Runs, Scheme, digest, remove_repeats
 
 COLUMNS = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
@@ -28,11 +28,14 @@ def remove_repeated_strings(
         name="substrings",
         window=length,
         core=length - places + 1,
-        cell=max(places // 8, 1),
+        widths=(max(places // 8, 1), 1),
         dtype=np.uint8,
+        extra=length - 1,
         encode=lambda raw, offsets: (raw, offsets),
         hashed=byte_symbols,
         cores=lambda values, hashes: least_cores(hashes, length, length - places + 1),
+        carried=lambda raw: raw,
+        divide=longer_cores,
         compare=expand_intervals,
         finish=_finish,
         columns=COLUMNS,
@@ -54,13 +57,39 @@ def least_cores(hashes: StretchHash, window: int, core: int) -> np.ndarray:
     return (np.minimum(back[: n - width + 1], forth[width - 1 : n]) & low).astype(np.int64)
 
 
+def cells(runs: Runs, window: int, core: int, width: int) -> tuple[np.ndarray, ...]:
+    """Divide runs by where the core stands in the window, ``width`` places at a time.
+
+    All windows of a cell share a longer core, ``window - width + 1`` symbols. Gives the run of
+    each cell, its first window and window count, and where its core starts in the symbols.
+    """
+    places, found = window - core + 1, []
+    for low in range(0, places, width):
+        high = min(low + width, places) - 1
+        first = np.maximum(runs.offset - high, 0)
+        last = np.minimum(runs.offset - low, runs.count - 1)
+        run = np.flatnonzero(first <= last)
+        found.append((run, first[run], (last - first + 1)[run], (runs.base + runs.offset - low)[run]))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def longer_cores(runs: Runs, window: int, core: int, width: int) -> tuple[np.ndarray, ...]:
+    """Parts of runs whose windows share a core of ``window - width + 1`` bytes, and its hash."""
+    run, first, count, start = cells(runs, window, core, width)
+    hashes = StretchHash(byte_symbols(runs.symbols))
+    begin = runs.base[run] + first
+    offset = start - begin
+    span = mix(hashes.of(begin, begin + count + window - 1) + offset.astype(np.uint64))
+    return run, first, count, hashes.of(start, start + window - width + 1), span, offset
+
+
 def expand_intervals(runs: Runs, scheme: Scheme, core: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows that occur at two places, found on the transform of the runs' symbols.
 
     Runs are divided so that the windows of a part share all but a few symbols; the shared
     stretch becomes one symbol, which leaves short strings for the transform.
     """
-    width = scheme.cell
+    width = scheme.widths[0]
     run, first, count, start = cells(runs, scheme.window, core, width)
     shared = scheme.window - width + 1
     _, name, copies = np.unique(
@@ -136,7 +165,7 @@ def _suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         step *= 2
 
 
-def _finish(raw: np.ndarray, symbols: np.ndarray, gone: np.ndarray) -> dict:
+def _finish(raw: np.ndarray, gone: np.ndarray) -> dict:
     edges = np.diff(gone.astype(np.int8), prepend=0)
     return {
         "n_bytes": len(raw),

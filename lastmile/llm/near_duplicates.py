@@ -16,7 +16,11 @@ from lastmile.llm.recompression import word_symbols
 from lastmile.operators.graph import connected_components
 from lastmile.session import stage
 
-BANDS, ROWS, BITS = 32, 5, 512
+BANDS, ROWS = 32, 5
+COARSE = BANDS * ROWS, 512
+"""Samples and bits of the odd sketch that every document gets."""
+FINE = 2048, 4096
+"""The same for documents that share a bucket with documents of other groups."""
 
 
 def near_duplicates(
@@ -34,7 +38,7 @@ def near_duplicates(
     Documents with equal sets are represented by one of them. MinHash bands find candidates,
     with a chance of missing a pair at 0.75 of about 2 in 10,000. A group of candidates is not
     expanded into pairs: its members are compared with one of them, then those still apart with
-    another, and only what is then in different components is compared in full.
+    another. What is then in different components is compared where it shares rare shingles.
     """
     docs = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     signed = stage(
@@ -53,7 +57,7 @@ def near_duplicates(
     sketches = signed.select("id", "n_shingles", "sketch")
     sets = stage(
         docs.join(buckets.select("id").distinct(), "id", "left_semi").mapInArrow(
-            lambda it: _shingle_sets(it, words), "id long, shingles array<long>"
+            lambda it: _shingle_sets(it, words), "id long, shingles array<long>, sketch array<long>"
         ),
         "llm/shingles",
     )
@@ -62,25 +66,15 @@ def near_duplicates(
     pairs = buckets.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
     links = _confirmed(pairs, sketches, sets, similarity)
     labels = stage(connected_components(vertices, _edges(links)), "llm/labels")
-    for last in (False, True):
-        apart = buckets.drop("hub").join(labels, "id")
-        mixed = apart.groupBy("key").agg(
-            F.min("label").alias("low"),
-            F.max("label").alias("high"),
-            F.min(F.struct(F.xxhash64("id", "key").alias("order"), "id", "label")).alias("hub"),
-        )
-        apart = stage(apart.join(mixed.where("low < high"), "key"), "llm/apart")
-        if last:
-            sized = apart.join(sketches.select("id", "sketch"), "id")
-            left = sized.select("key", *[F.col(c).alias(f"{c}_a") for c in ("id", "label", "n_shingles", "sketch")])
-            right = sized.select("key", *[F.col(c).alias(f"{c}_b") for c in ("id", "label", "n_shingles", "sketch")])
-            pairs = left.join(right, "key").where(F.col("label_a") < F.col("label_b")).where(_promising(similarity))
-            pairs = pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-        else:
-            pairs = apart.where("label <> hub.label").select(F.col("id").alias("a"), F.col("hub.id").alias("b"))
-        more = _confirmed(pairs, sketches, sets, similarity)
-        links = links.unionByName(more)
-        labels = stage(connected_components(vertices, _edges(links)), "llm/labels")
+
+    apart = _apart(buckets, labels)
+    pairs = apart.where("label <> hub.label").select(F.col("id").alias("a"), F.col("hub.id").alias("b"))
+    links = links.unionByName(_confirmed(pairs, sketches, sets, similarity))
+    labels = stage(connected_components(vertices, _edges(links)), "llm/labels")
+
+    pairs = _sharing_rare(_apart(buckets, labels).select("id", "label").distinct(), sets, similarity)
+    links = links.unionByName(_confirmed(pairs, sketches, sets, similarity))
+    labels = connected_components(vertices, _edges(links))
     groups = stage(kinds.join(labels, F.col("first") == F.col("id")).select("h1", "h2", "label"), "llm/groups")
     out = signed.select("id", "n_shingles", "h1", "h2").join(groups, ["h1", "h2"], "left")
     component = F.coalesce("label", "id")
@@ -92,27 +86,67 @@ def near_duplicates(
     )
 
 
+def _apart(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of buckets that span several components, each with a hub drawn for the bucket."""
+    members = buckets.drop("hub").join(labels, "id")
+    mixed = members.groupBy("key").agg(
+        F.min("label").alias("low"),
+        F.max("label").alias("high"),
+        F.min(F.struct(F.xxhash64("id", "key").alias("order"), "id", "label")).alias("hub"),
+    )
+    return stage(members.join(mixed.where("low < high"), "key"), "llm/apart")
+
+
+def _sharing_rare(docs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of different components that share one of their rarest shingles.
+
+    Two sets this similar differ in so few shingles that, in any common order, they share one of
+    the first ``n - similarity * n + 1`` of each. Shingles of a single component come first in
+    the order, then rare ones, so documents that have only a frequent passage in common drop out
+    one by one and are never paired.
+    """
+    rows = sets.join(docs, "id").select("id", "label", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    seen = rows.groupBy("shingle").agg(F.count("*").alias("docs"), F.min("label").alias("low"), F.max("label").alias("high"))
+    shared = rows.join(seen.where("low < high").select("shingle", "docs"), "shingle")
+    percent = round(similarity * 100)
+    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("order"))
+    rare = (
+        shared.groupBy("id", "label", "n")
+        .agg(F.array_sort(F.collect_list(F.struct("docs", "shingle"))).alias("order"))
+        .withColumn("first", first.cast("int"))
+        .where("first > 0")
+        .select("id", "label", F.explode(F.slice("order", F.lit(1), F.col("first"))).alias("x"))
+        .select("id", "label", F.col("x.shingle").alias("shingle"))
+    )
+    rare = stage(rare.join(sets.select("id", "sketch", F.size("shingles").alias("n_shingles")), "id"), "llm/rare")
+    left, right = (
+        rare.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "label", "n_shingles", "sketch")]) for x in ("a", "b")
+    )
+    alike = (left["shingle"] == right["shingle"]) & (F.col("label_a") < F.col("label_b")) & _promising(similarity, *FINE)
+    return left.join(right, alike).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+
+
 def _edges(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
-def sketch_limit(similarity: float) -> int:
+def sketch_limit(similarity: float, samples: int, bits: int) -> int:
     """Most differing sketch bits that a pair of this similarity has, but for one in thousands.
 
-    ``k`` samples of two sets differ in about ``2 k (1 - similarity)`` places; each flips one
+    The samples of two sets differ in about ``2 samples (1 - similarity)`` places; each flips one
     of the bits, and bits flipped twice are lost.
     """
-    k = BANDS * ROWS
-    flips = 2 * k * (1 - similarity) + 8 * math.sqrt(k * similarity * (1 - similarity))
-    bits = BITS / 2 * (1 - (1 - 2 / BITS) ** flips)
-    return math.ceil(bits + 2 * math.sqrt(bits))
+    flips = 2 * samples * (1 - similarity) + 8 * math.sqrt(samples * similarity * (1 - similarity))
+    differing = bits / 2 * (1 - (1 - 2 / bits) ** flips)
+    return math.ceil(differing + 2 * math.sqrt(differing))
 
 
-def _promising(similarity: float):
+def _promising(similarity: float, samples: int, bits: int):
     """Whether sizes and sketches (columns with suffix _a and _b) allow this similarity."""
-    differing = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(BITS // 64)), F.lit(0))
+    flipped = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(flipped, F.lit(0), lambda total, x: total + x)
     small, large = F.least("n_shingles_a", "n_shingles_b"), F.greatest("n_shingles_a", "n_shingles_b")
-    return (small >= large * similarity) & (differing <= sketch_limit(similarity))
+    return (small >= large * similarity) & (differing <= sketch_limit(similarity, samples, bits))
 
 
 def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -120,8 +154,8 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, similarit
     pairs = pairs.distinct()
     for side in ("a", "b"):
         pairs = pairs.join(sketches.select(*[F.col(c).alias(f"{c}_{side}") for c in sketches.columns]), F.col(side) == F.col(f"id_{side}"))
-    pairs = stage(pairs.where(_promising(similarity)).select("a", "b"), "llm/promising")
-    for side in ("a", "b"):
+    pairs = stage(pairs.where(_promising(similarity, *COARSE)).select("a", "b"), "llm/promising")
+    for side in ("a", "b"):  # both full sets meet in one row
         pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"s_{side}")), side)
     common = F.size(F.array_intersect("s_a", "s_b"))
     union = F.size("s_a") + F.size("s_b") - common
@@ -150,32 +184,36 @@ def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int | None, np.nd
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+    numbers = pa.list_(pa.int64())
+    schema = pa.schema([("id", pa.int64()), ("shingles", numbers), ("sketch", numbers)])
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             rows = list(_sets(batch.slice(at, 1000), words))
             ends = np.cumsum([0, *(len(s) for _, s in rows)], dtype=np.int32)
             flat = np.concatenate([s for _, s in rows]).view(np.int64)
+            sketches = [odd_sketch(min_hashes(s, FINE[0]), FINE[1]) for _, s in rows]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([i for i, _ in rows], pa.int64()), pa.ListArray.from_arrays(ends, pa.array(flat))], schema=schema
+                [pa.array([i for i, _ in rows], pa.int64()), pa.ListArray.from_arrays(ends, pa.array(flat)), pa.array(sketches, numbers)],
+                schema=schema,
             )
 
 
-def min_hashes(shingles: np.ndarray) -> np.ndarray:
-    """The least value of the shingles under each of ``BANDS * ROWS`` hash functions."""
-    factors = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * BASE) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+def min_hashes(shingles: np.ndarray, samples: int) -> np.ndarray:
+    """The least value of the shingles under each of ``samples`` hash functions."""
+    factors = (mix(np.arange(1, samples + 1, dtype=np.uint64) * BASE) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     low = np.full(len(factors), ~np.uint32(0))
-    for at in range(0, len(short), 4096):
-        values = np.multiply.outer(factors, short[at : at + 4096])
+    step = max(1, (1 << 17) // samples)
+    for at in range(0, len(short), step):
+        values = np.multiply.outer(factors, short[at : at + step])
         low = np.minimum(low, (values ^ (factors >> np.uint32(7))[:, None]).min(axis=1))
     return low
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """Parities of how many (function, least value) samples fall on each of ``BITS`` bits."""
-    places = mix(samples.astype(np.uint64) * BASE + np.arange(len(samples), dtype=np.uint64)) % np.uint64(BITS)
-    odd = np.bincount(places.astype(np.int64), minlength=BITS) & 1
+def odd_sketch(samples: np.ndarray, bits: int) -> np.ndarray:
+    """Parities of how many (function, least value) samples fall on each of ``bits`` bits."""
+    places = mix(samples.astype(np.uint64) * BASE + np.arange(len(samples), dtype=np.uint64)) % np.uint64(bits)
+    odd = np.bincount(places.astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -190,9 +228,9 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Re
         rows = []
         for doc, shingles in _sets(batch, words):
             both = [int(mix(shingles ^ x).sum().view(np.int64)) for x in (np.uint64(0), BASE)]
-            low = min_hashes(shingles)
+            low = min_hashes(shingles, COARSE[0])
             keys = mix((low.reshape(BANDS, ROWS) * weights).sum(axis=1) + salt)
-            rows.append((doc, len(shingles), *both, keys.view(np.int64), odd_sketch(low)))
+            rows.append((doc, len(shingles), *both, keys.view(np.int64), odd_sketch(low, COARSE[1])))
         if rows:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(c), f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema

@@ -115,14 +115,16 @@ def _sharing_rare(docs: DataFrame, sets: DataFrame, similarity: float) -> DataFr
         .agg(F.array_sort(F.collect_list(F.struct("docs", "shingle"))).alias("order"))
         .withColumn("first", first.cast("int"))
         .where("first > 0")
-        .select("id", "label", F.explode(F.slice("order", F.lit(1), F.col("first"))).alias("x"))
-        .select("id", "label", F.col("x.shingle").alias("shingle"))
+        .select("id", "label", F.slice("order.shingle", F.lit(1), F.col("first")).alias("rare"))
+        .withColumn("shingle", F.explode("rare"))
     )
     rare = stage(rare.join(sets.select("id", "sketch", F.size("shingles").alias("n_shingles")), "id"), "llm/rare")
     left, right = (
-        rare.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "label", "n_shingles", "sketch")]) for x in ("a", "b")
+        rare.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "label", "n_shingles", "sketch", "rare")])
+        for x in ("a", "b")
     )
-    alike = (left["shingle"] == right["shingle"]) & (F.col("label_a") < F.col("label_b")) & _promising(similarity, *FINE)
+    once = left["shingle"] == F.array_intersect("rare_a", "rare_b")[0]  # a pair meets at its first common shingle
+    alike = (left["shingle"] == right["shingle"]) & (F.col("label_a") < F.col("label_b")) & _promising(similarity, *FINE) & once
     return left.join(right, alike).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
 
 

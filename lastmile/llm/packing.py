@@ -32,7 +32,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.most_words = most_words
-        self.stop = self._ids(["."])[0]
+        self.stop = np.frombuffer(self._ids(["."])[0], "<u4")[0]
         self.words: dict[bytes, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -49,34 +49,32 @@ class WordTokenizer:
         return [b"".join([known[w] for w in words]) for words in split]
 
     def _learn(self, new: set[bytes]) -> None:
-        cores: dict[str, bytes] = {}
-        parts = {}
+        known, parts, cores = self.words, [], set()
         for word in new:
             core = word.rstrip(TRAILING)
-            text = core.decode()
-            if not text[-1:].isalpha():
-                core, text = word, word.decode()
-            elif text.isascii():
-                text = text.lower()
-            parts[word] = text, word[len(core) :].decode()
-            cores[text] = b""
-        plain = [c for c in cores if c.isalpha() and c.isascii()]
-        for at in range(0, len(plain), 5000):
-            some = plain[at : at + 5000]
-            joined = [" . ".join(some[i : i + 50]) for i in range(0, len(some), 50)]
-            split: list[bytes] = []
-            for ids in self._ids(joined):
-                tokens = np.frombuffer(ids, "<u4")
-                cuts = np.flatnonzero(tokens == np.frombuffer(self.stop, "<u4")[0])
-                bounds = zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(tokens)], strict=True)
-                split += [ids[4 * a : 4 * b] for a, b in bounds]
-            cores.update(zip(some, split, strict=True))
-        other = [c for c in cores if not (c.isalpha() and c.isascii())]
-        tails = list({t for _, t in parts.values() if t})
-        cores.update(zip(other, self._ids(other), strict=True))
-        ends = dict(zip(tails, self._ids(tails), strict=True)) | {"": b""}
-        for word, (text, tail) in parts.items():
-            self.words[word] = cores[text] + ends[tail]
+            if not core or not core[-1:].isalpha() and core[-1] < 128:
+                core = word
+            elif core.isascii():
+                core = core.lower()
+            elif core != word and not core.decode()[-1].isalpha():
+                core = word
+            parts.append((word, core, word[len(core) :]))
+            if core not in known:
+                cores.add(core)
+        texts = [c.decode() for c in cores]
+        plain = [t for t in texts if t.isalpha()]  # letters never give the token of a full stop
+        for at in range(0, len(plain), 50):
+            some = plain[at : at + 50]
+            ids = self._ids([" . ".join(some)])[0]
+            cuts = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self.stop)).tolist()
+            for text, start, end in zip(some, [-4, *cuts], [*cuts, len(ids)], strict=True):
+                known[text.encode()] = ids[start + 4 : end]
+        other = [t for t in texts if not t.isalpha()]
+        tails = [t for t in {tail for _, _, tail in parts if tail} if t not in known]
+        texts = other + [t.decode() for t in tails]
+        known.update(zip([t.encode() for t in texts], self._ids(texts), strict=True))
+        for word, core, tail in parts:
+            known[word] = known[core] + known[tail] if tail else known[core]
 
 
 class Packer:

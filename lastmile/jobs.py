@@ -5,6 +5,8 @@ the job's result as a DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -344,7 +346,8 @@ def late_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _slug(data_dir: str) -> str:
-    return "".join(ch if ch.isalnum() else "_" for ch in data_dir.strip("/"))[-80:]
+    """A folder name of its own for every data folder."""
+    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> str:

@@ -98,7 +98,7 @@ def event_log_quality_report(raw: DataFrame) -> DataFrame:
     more aggregations, each with partial aggregation before its shuffle.
     """
     canon = known_status("Status")
-    pin_ok = F.col("PINCode").rlike(r"^[0-9]{6}$")
+    pin_ok = F.col("PINCode").rlike(r"^[0-9]{6}\z")
     row_checks = raw.agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in EVENT_COLUMNS],

@@ -198,7 +198,7 @@ def hourly_status_counts(ev: DataFrame) -> DataFrame:
     """Events and distinct orders per clock hour and status."""
     return (
         ev.where(F.col("Timestamp").isNotNull())
-        .groupBy(F.date_trunc("hour", "Timestamp").alias("EventHour"), "Status")
+        .groupBy(F.date_trunc("hour", "Timestamp").cast("timestamp_ntz").alias("EventHour"), "Status")
         .agg(F.count(F.lit(1)).alias("Events"), F.count_distinct("OrderID").alias("Orders"))
     )
 

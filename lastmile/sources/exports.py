@@ -16,22 +16,22 @@ from lastmile.schema import EVENT_COLUMNS
 # One CSV field after its leading comma: a wholly quoted field ("" is an escaped quote inside
 # it) or any run of characters other than a comma. Lines get a comma prepended, so every
 # match consumes at least that comma and empty fields are never skipped.
-CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 # Accepted timestamp texts: date and time with a space, or with a T and an optional fraction.
-TIMESTAMP_FORMS = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}|\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?)$"
+TIMESTAMP_FORMS = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}|\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?)\z"
 
 _LOWER_COLUMNS = [c.lower() for c in EVENT_COLUMNS]
 
 
 def _strip_cr(c: F.Column) -> F.Column:
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def split_csv_line(line: F.Column) -> F.Column:
     """The CSV fields of ``line``: fields wholly in double quotes lose them ("" becomes ")."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
-    quoted = r'^"((?:[^"]|"")*)"$'
+    quoted = r'^"([^"]*+(?:""[^"]*+)*+)"\z'
     return F.transform(
         raw,
         lambda f: F.when(

@@ -87,10 +87,11 @@ def append_new_events(
             F.min(F.struct("ReceivedAt", "BatchID")).alias("_r")
         )
         new = first.select(*EVENT_COLUMNS, F.col("_r.ReceivedAt").alias("ReceivedAt"), F.col("_r.BatchID").alias("BatchID"))
-        span = new.agg(F.min("Timestamp").alias("lo"), F.max("Timestamp").alias("hi")).first()
+        # As text, since a Python datetime would be shifted by the zone of the session's machine.
+        span = new.agg(*[f("Timestamp").cast("string").alias(n) for n, f in (("lo", F.min), ("hi", F.max))]).first()
         in_span = F.col("Timestamp").isNull()
         if span["lo"] is not None:
-            in_span = in_span | F.col("Timestamp").between(span["lo"], span["hi"])
+            in_span = in_span | F.col("Timestamp").between(*[F.lit(span[n]).cast("timestamp_ntz") for n in ("lo", "hi")])
         ids = new.select("OrderID").distinct()
         held = log.where(in_span).join(ids, null_safe_key_equal(log, ids, ["OrderID"]), "left_semi")
         held = held.select(*EVENT_COLUMNS)
@@ -133,12 +134,12 @@ def hourly_counts_with_watermark(
         marks = per_batch.select(
             "BatchID", (high - F.expr(f"INTERVAL {int(delay_hours)} HOURS")).alias("_wm"), "_mx"
         )
-        j = rows.join(F.broadcast(marks), "BatchID")
+        j = rows.join(marks, "BatchID")
         keep = F.col("Timestamp").isNotNull() & (F.col("_wm").isNull() | (F.col("Timestamp") > F.col("_wm")))
         kept = j.where(keep)
         dropped = j.where(~keep).count()
         counts = kept.groupBy(
-            F.date_trunc("hour", "Timestamp").alias("EventHour"), "Status"
+            F.date_trunc("hour", "Timestamp").cast("timestamp_ntz").alias("EventHour"), "Status"
         ).agg(F.count(F.lit(1)).alias("Events"))
         if c is not None:
             counts = (

@@ -85,3 +85,16 @@ def test_odd_lines(spark):
         ("b.csv", 1): "bad_header",
         ("b.csv", 2): "bad_header",
     }
+
+
+def test_quoted_fields_of_any_length(spark):
+    """Made-up lines: long, unclosed and partly quoted fields keep their text."""
+    from pyspark.sql import functions as F
+
+    from lastmile.sources.exports import _strip_cr, split_csv_line
+
+    long, escaped = "x" * 200_000, '""' * 20_000
+    lines = ['"P"x,b', f'"{long}",b', f'"{escaped}",b', '"open,b', "a,b\r\r"]
+    df = spark.createDataFrame(list(enumerate(lines)), "n int, line string")
+    got = [r[0] for r in df.orderBy("n").select(split_csv_line(_strip_cr(F.col("line")))).collect()]
+    assert got == [['"P"x', "b"], [long, "b"], ['"' * 20_000, "b"], ['"open', "b"], ["a", "b\r"]]

@@ -151,3 +151,14 @@ def test_merchant_table_with_exports_equals_union(spark, data_root):
     assert sorted(map(tuple, jobs.requestor_statistics_with_exports(spark, d).collect()), key=str) == sorted(
         map(tuple, requestor_statistics(union).collect()), key=str
     )
+
+
+def test_components_of_a_long_chain(spark):
+    v = spark.createDataFrame([(f"p{i:03}",) for i in range(300)], "id string")
+    e = spark.createDataFrame([(f"p{i:03}", f"p{i + 1:03}") for i in range(299)], "src string, dst string")
+    assert {r["label"] for r in connected_components(v, e).collect()} == {"p000"}
+
+
+def test_data_folders_with_a_common_ending_have_their_own_tables():
+    ending = "/x" * 60
+    assert jobs._slug(f"/a{ending}") != jobs._slug(f"/b{ending}")

@@ -29,6 +29,16 @@ MILESTONES_CTE = """ms AS (
       min("Timestamp") FILTER (WHERE Status = 'Delivered') AS DeliveredAt
     FROM ev WHERE OrderID IS NOT NULL GROUP BY OrderID)"""
 
+# Each event with the time that dates its order: the first pending time of the merchant's order,
+# or the event's own time where the order never was pending.
+DATED_CTE = """pending AS (
+    SELECT OrderRequestorID AS merchant, OrderID AS number, min("Timestamp") AS pending_at
+    FROM ev WHERE Status = 'PendingAssignment' GROUP BY ALL),
+  dated AS (
+    SELECT ev.*, CASE WHEN pending_at IS NULL THEN "Timestamp" ELSE pending_at END AS month_at
+    FROM ev LEFT JOIN pending
+      ON OrderRequestorID IS NOT DISTINCT FROM merchant AND OrderID IS NOT DISTINCT FROM number)"""
+
 
 def minutes(a: str, b: str) -> str:
     """Whole minutes from a to b, truncated toward zero."""

@@ -6,6 +6,7 @@ the job's result as a DataFrame.
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,14 @@ from lastmile import session
 from lastmile.operators import orders as order_ops
 from lastmile.operators import graph, sampling, sequences
 from lastmile.plans import late, models, partners, quality, refresh, reports, requestors, trends
+from lastmile.schema import EVENT_COLUMNS
 from lastmile.sources import exports, tables
 from lastmile.sources.events import conform_events, scan_events, scan_late_events, scan_raw_events
 from lastmile.streaming import pipelines
 from lastmile.streaming.state import KpiStore, apply_late_batches
 
+log = logging.getLogger(__name__)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -48,11 +52,25 @@ def scan_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return partners.delivery_statistics(events(spark, data_dir))
+    """Refreshes the stored partner table and returns its rows."""
+    refresh_delivery_statistics(spark, data_dir)
+    return tables.read_current(spark, f"{warehouse(spark, data_dir)}/{refresh.DELIVERY_TABLE}")
 
 
 def requestor_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requestors.requestor_statistics(events(spark, data_dir))
+    """Refreshes the stored merchant table and returns its rows."""
+    refresh_requestor_statistics(spark, data_dir)
+    return tables.read_current(spark, f"{warehouse(spark, data_dir)}/{refresh.REQUESTOR_TABLE}")
+
+
+def refresh_delivery_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = refresh.refresh_delivery_statistics(events(spark, data_dir), warehouse(spark, data_dir))
+    return refresh.row_counts(spark, {refresh.DELIVERY_TABLE: rows})
+
+
+def refresh_requestor_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = refresh.refresh_requestor_statistics(events(spark, data_dir), warehouse(spark, data_dir))
+    return refresh.row_counts(spark, {refresh.REQUESTOR_TABLE: rows})
 
 
 def partner_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +235,11 @@ def sliding_order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.event_log_quality_report(raw(spark, data_dir))
+    """Stores the report of this run, warns of checks with findings and returns it."""
+    report = _stored(spark, data_dir, "event_log_quality_report", quality.event_log_quality_report(raw(spark, data_dir)))
+    for check, count in report.where("check <> 'rows' and count > 0").collect():
+        log.warning("event log of %s: %s in %d cases", data_dir, check, count)
+    return report
 
 
 def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,33 +270,33 @@ def event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exports.load_event_files(event_lines(spark, data_dir))
+    """Stores the events of all export files, and the lines that are none, and returns the events."""
+    event_file_rejects(spark, data_dir)
+    return _stored(spark, data_dir, "export_events", exports.load_event_files(event_lines(spark, data_dir)))
 
 
 def event_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exports.event_file_rejects(event_lines(spark, data_dir))
+    return _stored(spark, data_dir, "export_rejects", exports.event_file_rejects(event_lines(spark, data_dir)))
 
 
-def events_with_exports(spark: SparkSession, data_dir: str, parse_once: bool = False) -> DataFrame:
-    """The event log together with the valid events of the hub export files.
-
-    With ``parse_once`` the parsed export events are checkpointed to the shared folder, for
-    plans that read their input in several branches and would otherwise parse the CSV
-    lines in each.
-    """
-    exported = conform_events(exports.exported_events(event_lines(spark, data_dir)))
-    if parse_once:
-        session.ensure_checkpoint_dir(spark)
-        exported = exported.checkpoint(eager=True)
-    return events(spark, data_dir).unionByName(exported)
+def events_with_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log together with the stored events of the hub export files."""
+    exported = load_event_files(spark, data_dir).select(*EVENT_COLUMNS)
+    return events(spark, data_dir).unionByName(conform_events(exported))
 
 
 def delivery_statistics_with_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return partners.delivery_statistics(events_with_exports(spark, data_dir))
+    """Refreshes the partner table that includes the export files and returns its rows."""
+    root = f"{warehouse(spark, data_dir)}/with_exports"
+    refresh.refresh_delivery_statistics(events_with_exports(spark, data_dir), root)
+    return tables.read_current(spark, f"{root}/{refresh.DELIVERY_TABLE}")
 
 
 def requestor_statistics_with_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requestors.requestor_statistics(events_with_exports(spark, data_dir, parse_once=True))
+    """Refreshes the merchant table that includes the export files and returns its rows."""
+    root = f"{warehouse(spark, data_dir)}/with_exports"
+    refresh.refresh_requestor_statistics(events_with_exports(spark, data_dir), root)
+    return tables.read_current(spark, f"{root}/{refresh.REQUESTOR_TABLE}")
 
 
 # Event sequences.
@@ -293,7 +315,7 @@ def partner_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lifecycle_state_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequences.lifecycle_state_validation(sequences.step_durations(events(spark, data_dir)))
+    return sequences.lifecycle_state_validation(events(spark, data_dir))
 
 
 # Graphs, samples and approximate statistics.
@@ -355,10 +377,38 @@ def warehouse(spark: SparkSession, data_dir: str) -> str:
     return f"{session.shared_dir(spark)}/lastmile/warehouse/{_slug(data_dir)}"
 
 
+def _stored(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
+    """Replaces the stored table ``name`` by ``df`` and returns it as read back."""
+    root = f"{warehouse(spark, data_dir)}/{name}"
+    tables.full_refresh(df, root, None)
+    return tables.read_current(spark, root)
+
+
+def _state_dir(spark: SparkSession, data_dir: str, job: str, log_is_fed: bool = False) -> str:
+    """Where a job that resumes keeps its state: the same folder until its sources are rewritten.
+
+    Feeds only gain files, so they are told by their oldest one; of the event log all files
+    count, unless it is a feed too.
+    """
+    versions = []
+    for table, fed in (("delivery_events", log_is_fed), ("late_events", True)):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, table))
+        version = F.xxhash64("path", "length", "modificationTime")
+        version = F.min_by(version, F.struct("modificationTime", "path")) if fed else F.bit_xor(version)
+        versions.append(files.agg(F.hex(version)).first()[0])
+    return f"{warehouse(spark, data_dir)}/{job}/{'-'.join(versions)}"
+
+
 def refresh_statistics_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_statistics_tables(events(spark, data_dir), warehouse(spark, data_dir))
 
 
+def published_stats_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return partners.published_stats_reconciliation(
+        partner_stats_prior(spark, data_dir), delivery_statistics(spark, data_dir)
+    )
+
+
 def partner_stats_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     from lastmile.schema import DELIVERY_STATISTICS_SCHEMA
@@ -379,32 +429,30 @@ def upsert_partner_stats_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     current = tables.read_current(spark, root)
     if current is None:
         current = partner_stats_prior(spark, data_dir)
-    merged = tables.merge_by_key(current, partners.delivery_statistics(events(spark, data_dir)), PARTNER_KEY)
+    merged = tables.merge_by_key(current, delivery_statistics(spark, data_dir), PARTNER_KEY)
     tables.commit_version(merged, root, PARTNER_KEY, DELIVERY_LENGTHS)
     return tables.read_current(spark, root)
 
 
-def _seeded_store(spark: SparkSession, data_dir: str, name: str) -> KpiStore:
-    store = KpiStore(spark, session.run_dir(spark, name))
-    store.apply(events(spark, data_dir), last_batch=None)
-    return store
+def incremental_store(spark: SparkSession, data_dir: str) -> KpiStore:
+    """Both KPI tables with every late batch applied, continuing after the last commit."""
+    store = KpiStore(spark, _state_dir(spark, data_dir, "incremental_kpis"))
+    if store.current() is None:
+        store.apply(events(spark, data_dir), last_batch=None)
+    return apply_late_batches(store, late_events(spark, data_dir))
 
 
 def incremental_delivery_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _seeded_store(spark, data_dir, "incremental_kpis")
-    apply_late_batches(store, late_events(spark, data_dir))
-    return store.delivery_statistics()
+    return incremental_store(spark, data_dir).delivery_statistics()
 
 
 def incremental_requestor_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _seeded_store(spark, data_dir, "incremental_kpis")
-    apply_late_batches(store, late_events(spark, data_dir))
-    return store.requestor_statistics()
+    return incremental_store(spark, data_dir).requestor_statistics()
 
 
 def _streamed_store(spark: SparkSession, data_dir: str) -> KpiStore:
     session.prepare(spark)
-    root = session.run_dir(spark, "streaming_kpis")
+    root = _state_dir(spark, data_dir, "streaming_kpis", log_is_fed=True)
     store = KpiStore(spark, f"{root}/store")
     log = pipelines.read_log_stream(spark, stream_path(data_dir, "delivery_events"))
     pipelines.stream_into_store(log, store, "event_log", f"{root}/checkpoints/event_log")
@@ -423,7 +471,7 @@ def streaming_requestor_statistics(spark: SparkSession, data_dir: str) -> DataFr
 
 def append_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    root = session.run_dir(spark, "append_late_events")
+    root = _state_dir(spark, data_dir, "append_late_events")
     late = pipelines.read_late_stream(spark, stream_path(data_dir, "late_events"))
     pipelines.append_new_events(late, raw(spark, data_dir), f"{root}/appended", f"{root}/checkpoint")
     return tables.read_current(spark, f"{root}/appended")
@@ -431,7 +479,7 @@ def append_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    root = session.run_dir(spark, "hourly_status_counts")
+    root = _state_dir(spark, data_dir, "hourly_status_counts")
     late = pipelines.read_late_stream(spark, stream_path(data_dir, "late_events"))
     pipelines.hourly_counts_with_watermark(late, f"{root}/counts", f"{root}/checkpoint", delay_hours=6)
     return tables.read_current(spark, f"{root}/counts")

@@ -19,7 +19,7 @@ from lastmile.functions.columns import (
     month_of,
     year_of,
 )
-from lastmile.functions.sql import EVENTS_CTE, MILESTONES_CTE
+from lastmile.functions.sql import DATED_CTE, EVENTS_CTE, MILESTONES_CTE
 from lastmile.schema import MILESTONES, TIME_METRIC_SPANS
 
 
@@ -196,13 +196,10 @@ SELECT OrderID, CAST(month(coalesce(p, t)) AS INT) AS MonthofOrder,
 FROM o"""
 
 ORDER_MONTH_TAGS_SQL = f"""WITH {EVENTS_CTE},
-  s AS (
-    SELECT *, coalesce(min(CASE WHEN Status = 'PendingAssignment' THEN "Timestamp" END)
-        OVER (PARTITION BY OrderRequestorID, OrderID), "Timestamp") AS om
-    FROM ev)
+  {DATED_CTE}
 SELECT OrderID, OrderRequestorID, PartnerID, PINCode, Status, "Timestamp",
-  CAST(month(om) AS INT) AS MonthofOrder, CAST(year(om) AS INT) AS YearofOrder
-FROM s"""
+  CAST(month(month_at) AS INT) AS MonthofOrder, CAST(year(month_at) AS INT) AS YearofOrder
+FROM dated"""
 
 ORDER_LIFECYCLE_SUMMARY_SQL = f"""WITH {EVENTS_CTE}
 SELECT OrderID, CAST(count(*) AS BIGINT) AS Events, min("Timestamp") AS FirstAt,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lastmile.functions.columns import is_assigned, minutes_between, percent, rounded_2
 from lastmile.functions.sql import EVENTS_CTE, mean_2, minutes, pct
+from lastmile.schema import TERMINAL_STATUSES
 
 DAY_BUCKET = "day"
 HOUR_BUCKET = "hour"
@@ -149,37 +150,34 @@ ALLOWED_NEXT = {
 }
 
 
-def lifecycle_state_validation(steps: DataFrame) -> DataFrame:
+def lifecycle_state_validation(ev: DataFrame) -> DataFrame:
     """Transitions of each order's time-ordered events that the delivery lifecycle forbids.
 
-    ``steps`` is the output of ``step_durations``. Each flagged row names the order, both
-    statuses, both times and a ``Violation``: 'unknown_status' (a status outside the 14),
+    Repeats count once; events of equal time are taken in the order of the lifecycle, a drop
+    before the new search for a partner. Each flagged row names the order, both statuses, the
+    time of the first and a ``Violation``: 'unknown_status' (a status outside the 14),
     'after_terminal' (an event after Delivered, Returned or Cancelled) or 'not_allowed'.
     Orders whose first event is not PendingAssignment are flagged 'missing_pending'.
     """
-    pairs = [(s, n) for s, nexts in ALLOWED_NEXT.items() for n in nexts + [s]]
+    course = F.array(F.lit("Dropped"), *[F.lit(s) for s in ALLOWED_NEXT if s != "Dropped"])
+    place = F.coalesce(F.array_position(course, F.col("Status")), F.lit(0)).alias("_place")
+    rows = ev.where(F.col("OrderID").isNotNull() & F.col("Timestamp").isNotNull())
+    rows = rows.select("OrderID", "Timestamp", place, "Status", time_bucket().alias("_b")).distinct()
+    steps = with_next(rows, "OrderID", ["Timestamp", "_place", "Status"], ["Status", "Timestamp"])
+    steps = steps.withColumn("NextStatus", F.col("_next.Status"))
     allowed = F.lit(False)
-    for s, n in pairs:
-        allowed = allowed | ((F.col("Status") == s) & (F.col("NextStatus") == n))
+    for status, following in ALLOWED_NEXT.items():
+        allowed = allowed | ((F.col("Status") == status) & F.col("NextStatus").isin([*following, status]))
     known = F.col("Status").isin(list(ALLOWED_NEXT)) & F.col("NextStatus").isin(list(ALLOWED_NEXT))
-    terminal = F.col("Status").isin("Delivered", "Returned", "Cancelled")
+    terminal = F.col("Status").isin(list(TERMINAL_STATUSES)) & (F.col("Status") != F.col("NextStatus"))
     violation = (
         F.when(~F.coalesce(known, F.lit(False)), F.lit("unknown_status"))
-        .when(terminal & (F.col("Status") != F.col("NextStatus")), F.lit("after_terminal"))
+        .when(terminal, F.lit("after_terminal"))
         .when(~allowed, F.lit("not_allowed"))
     )
-    transitions = steps.where(F.col("NextStatus").isNotNull()).select(
-        "OrderID",
-        "Status",
-        "NextStatus",
-        "Timestamp",
-        violation.alias("Violation"),
-    )
-    flagged = transitions.where(F.col("Violation").isNotNull())
-    # The first event of each order: the one that no other event precedes.
-    first = steps.groupBy("OrderID").agg(
-        F.min(F.struct("Timestamp", "Status")).alias("_f")
-    )
+    columns = ["OrderID", "Status", "NextStatus", "Timestamp"]
+    flagged = steps.where(F.col("_next").isNotNull()).select(*columns, violation.alias("Violation"))
+    first = rows.groupBy("OrderID").agg(F.min(F.struct("Timestamp", "_place", "Status")).alias("_f"))
     bad_start = first.where(~F.coalesce(F.col("_f.Status") == "PendingAssignment", F.lit(False))).select(
         "OrderID",
         F.lit(None).cast("string").alias("Status"),
@@ -187,7 +185,7 @@ def lifecycle_state_validation(steps: DataFrame) -> DataFrame:
         F.col("_f.Timestamp").alias("Timestamp"),
         F.lit("missing_pending").alias("Violation"),
     )
-    return flagged.unionByName(bad_start)
+    return flagged.where(F.col("Violation").isNotNull()).unionByName(bad_start)
 
 
 # DuckDB reference SQL over a ``delivery_events`` view, used by the tests.

@@ -131,6 +131,35 @@ def delivery_statistics(ev: DataFrame) -> DataFrame:
     return to_delivery_table(partner_kpis(ev))
 
 
+def published_stats_reconciliation(published: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Published partner KPIs against recomputed ones, in the calendar months that both cover.
+
+    One row per key on either side: whether all other columns agree, how many differ, and the
+    orders on each side. NULL equals NULL.
+    """
+    months = ["MonthofOrder", "YearofOrder"]
+    covered = published.select(*months).distinct().join(recomputed.select(*months).distinct(), months)
+    values = [c for c in published.columns if c not in PARTNER_KEY]
+    old, new = (
+        df.join(covered, months, "left_semi").select(*PARTNER_KEY, F.struct(*values).alias(side))
+        for df, side in ((published, "_old"), (recomputed, "_new"))
+    )
+    differing = sum((~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}"))).cast("int") for c in values)
+    outcome = (
+        F.when(F.col("_new").isNull(), "only_published")
+        .when(F.col("_old").isNull(), "only_recomputed")
+        .when(differing == 0, "equal")
+        .otherwise("different")
+    )
+    return old.join(new, list(PARTNER_KEY), "full").select(
+        *PARTNER_KEY,
+        outcome.alias("outcome"),
+        F.col("_old.TotalOrders").alias("PublishedOrders"),
+        F.col("_new.TotalOrders").alias("RecomputedOrders"),
+        F.when(F.col("_old").isNotNull() & F.col("_new").isNotNull(), differing).alias("DifferingColumns"),
+    )
+
+
 def delivery_key_violations(ev: DataFrame) -> DataFrame:
     """Partner KPI groups that cannot be stored (NULL or too long key), with their events."""
     groups = ev.groupBy(
@@ -390,3 +419,21 @@ SELECT Level, CAST(PINCode AS VARCHAR) AS PINCode, CAST(PartnerID AS VARCHAR) AS
   m AS MonthofOrder, y AS YearofOrder, CAST(o AS BIGINT) AS Orders, CAST(e AS BIGINT) AS Events,
   CAST(d AS BIGINT) AS Delivered, CAST(c AS BIGINT) AS Cancelled, {mean_4_then_2("s", "n")} AS TimetoDeliver
 FROM r"""
+
+_VALUES = [f.name for f in DELIVERY_STATISTICS_SCHEMA.fields if f.name not in PARTNER_KEY]
+
+PUBLISHED_STATS_RECONCILIATION_SQL = f"""WITH recomputed AS ({DELIVERY_STATISTICS_SQL}),
+  covered AS (
+    SELECT MonthofOrder, YearofOrder FROM partner_stats_prior
+    INTERSECT SELECT MonthofOrder, YearofOrder FROM recomputed),
+  p AS (SELECT *, true AS here FROM partner_stats_prior SEMI JOIN covered USING (MonthofOrder, YearofOrder)),
+  r AS (SELECT *, true AS here FROM recomputed SEMI JOIN covered USING (MonthofOrder, YearofOrder)),
+  j AS (
+    SELECT {", ".join(PARTNER_KEY)}, p.here AS old, r.here AS new, p.TotalOrders AS a, r.TotalOrders AS b,
+      {" + ".join(f"CAST(p.{c} IS DISTINCT FROM r.{c} AS INT)" for c in _VALUES)} AS n
+    FROM p FULL JOIN r USING ({", ".join(PARTNER_KEY)}))
+SELECT {", ".join(PARTNER_KEY)},
+  CASE WHEN new IS NULL THEN 'only_published' WHEN old IS NULL THEN 'only_recomputed'
+    WHEN n = 0 THEN 'equal' ELSE 'different' END AS outcome,
+  a AS PublishedOrders, b AS RecomputedOrders, CASE WHEN old AND new THEN n END AS DifferingColumns
+FROM j"""

@@ -9,7 +9,9 @@ and the key check, the table and its rejects all read them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile import session
@@ -27,6 +29,8 @@ from lastmile.schema import (
 )
 from lastmile.sources.tables import full_refresh
 
+log = logging.getLogger(__name__)
+
 DELIVERY_TABLE = "deliverystatistics"
 REQUESTOR_TABLE = "requestorstatistics"
 
@@ -72,6 +76,49 @@ def requestor_slices_from(shared: DataFrame) -> DataFrame:
     )
 
 
+def _replace(table: DataFrame, rejects: DataFrame, root: str, keys, lengths: dict) -> int:
+    """Commits a table and its rejected groups (``<table>_rejects``); returns the table's rows."""
+    refused = full_refresh(rejects, f"{root}_rejects", None)
+    rows = full_refresh(table, root, keys, lengths)
+    log.info("%s: %d rows written, %d groups rejected", root, rows, refused)
+    return rows
+
+
+def _replace_delivery(kpis: DataFrame, warehouse: str) -> int:
+    reason = partners.partner_key_problem().alias("reason")
+    rejects = kpis.select(*PARTNER_KEY, reason, F.col("TotalEvents").alias("Events")).where("reason is not null")
+    return _replace(partners.to_delivery_table(kpis), rejects, f"{warehouse}/{DELIVERY_TABLE}", PARTNER_KEY, DELIVERY_LENGTHS)
+
+
+def _replace_requestor(kpis: DataFrame, warehouse: str) -> int:
+    reason = requestors.requestor_key_problem().alias("reason")
+    rejects = kpis.select(*REQUESTOR_KEY, reason, "Events", F.col("TotalOrdersPlaced").alias("Orders"))
+    return _replace(
+        requestors.to_requestor_table(kpis),
+        rejects.where("reason is not null"),
+        f"{warehouse}/{REQUESTOR_TABLE}",
+        REQUESTOR_KEY,
+        REQUESTOR_LENGTHS,
+    )
+
+
+def refresh_delivery_statistics(ev: DataFrame, warehouse: str) -> int:
+    """Replaces the stored partner table and its rejects, and nothing else; returns its rows."""
+    session.ensure_checkpoint_dir(ev.sparkSession)
+    return _replace_delivery(partners.partner_kpis(ev).checkpoint(eager=True), warehouse)
+
+
+def refresh_requestor_statistics(ev: DataFrame, warehouse: str) -> int:
+    """Replaces the stored merchant table and its rejects, and nothing else; returns its rows."""
+    session.ensure_checkpoint_dir(ev.sparkSession)
+    return _replace_requestor(requestors.requestor_kpis(ev).checkpoint(eager=True), warehouse)
+
+
+def row_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """(table_name, row_count) of refreshed tables."""
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+
+
 def refresh_statistics_tables(ev: DataFrame, warehouse: str) -> DataFrame:
     """Rebuilds both KPI tables under ``warehouse`` and returns (table_name, row_count).
 
@@ -81,31 +128,11 @@ def refresh_statistics_tables(ev: DataFrame, warehouse: str) -> DataFrame:
     spark = ev.sparkSession
     session.ensure_checkpoint_dir(spark)
     shared = shared_slices(ev).checkpoint(eager=True)
-
     # Each KPI frame feeds a key check, its table and its rejects: checkpointed once (far
     # smaller than the slices), so none of the three recomputes the window and aggregates.
-    pk = partners.partner_kpis_from_slices(order_slices_from(shared)).checkpoint(eager=True)
-    rk = requestors.requestor_kpis_from_slices(requestor_slices_from(shared)).checkpoint(eager=True)
-    delivery = partners.to_delivery_table(pk)
-    requestor = requestors.to_requestor_table(rk)
-
-    delivery_rejects = pk.select(
-        *PARTNER_KEY, partners.partner_key_problem().alias("reason"), F.col("TotalEvents").alias("Events")
-    ).where(F.col("reason").isNotNull())
-    requestor_rejects = rk.select(
-        *REQUESTOR_KEY,
-        requestors.requestor_key_problem().alias("reason"),
-        "Events",
-        F.col("TotalOrdersPlaced").alias("Orders"),
-    ).where(F.col("reason").isNotNull())
-
-    n_delivery = full_refresh(delivery, f"{warehouse}/{DELIVERY_TABLE}", PARTNER_KEY, DELIVERY_LENGTHS)
-    full_refresh(delivery_rejects, f"{warehouse}/{DELIVERY_TABLE}_rejects", None)
-    n_requestor = full_refresh(
-        requestor, f"{warehouse}/{REQUESTOR_TABLE}", REQUESTOR_KEY, REQUESTOR_LENGTHS
-    )
-    full_refresh(requestor_rejects, f"{warehouse}/{REQUESTOR_TABLE}_rejects", None)
-    return spark.createDataFrame(
-        [(DELIVERY_TABLE, n_delivery), (REQUESTOR_TABLE, n_requestor)],
-        "table_name string, row_count bigint",
+    delivery = partners.partner_kpis_from_slices(order_slices_from(shared)).checkpoint(eager=True)
+    requestor = requestors.requestor_kpis_from_slices(requestor_slices_from(shared)).checkpoint(eager=True)
+    return row_counts(
+        spark,
+        {DELIVERY_TABLE: _replace_delivery(delivery, warehouse), REQUESTOR_TABLE: _replace_requestor(requestor, warehouse)},
     )

@@ -59,16 +59,11 @@ def requestor_churn_flags(ev: DataFrame) -> DataFrame:
     a = _active(ev)
     w = Window.partitionBy("OrderRequestorID").orderBy("_mi")
     nxt = F.lead("_mi").over(w)
-    # The latest active month: one number, fetched as a scalar.
-    latest = a.agg(F.max("_mi")).first()[0]
+    latest = a.agg(F.max("_mi")).scalar()
     flagged = a.select("*", nxt.alias("_next")).where(
         F.col("_next").isNull() | (F.col("_next") != F.col("_mi") + 1)
     )
-    if latest is None:
-        flagged = flagged.where(F.lit(False))
-    else:
-        flagged = flagged.where(F.col("_mi") < F.lit(latest))
-    return flagged.select(
+    return flagged.where(F.col("_mi") < latest).select(
         "OrderRequestorID", "MonthofOrder", "YearofOrder", F.col("TotalOrdersPlaced").alias("Orders")
     )
 

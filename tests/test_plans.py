@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lastmile import jobs
+from lastmile.plans import partners, quality, requestors
+from lastmile.sources.exports import load_event_files
 
 
 def plan(df) -> str:
@@ -26,16 +28,12 @@ def scans(text: str) -> int:
 
 
 PURE_SPARK = [
-    "delivery_statistics",
-    "requestor_statistics",
     "partner_time_metrics",
     "order_milestones",
     "order_month_tags",
     "step_durations",
     "partner_shifts",
     "status_transition_counts",
-    "load_event_files",
-    "event_log_quality_report",
     "delivery_statistics_rollup",
     "late_event_impact",
     "requestor_cohorts",
@@ -45,15 +43,24 @@ PURE_SPARK = [
 ]
 
 
-@pytest.mark.parametrize("name", PURE_SPARK)
+# Jobs that store their result: the plan that fills the table.
+STORED = {
+    "delivery_statistics": lambda spark, d: partners.delivery_statistics(jobs.events(spark, d)),
+    "requestor_statistics": lambda spark, d: requestors.requestor_statistics(jobs.events(spark, d)),
+    "load_event_files": lambda spark, d: load_event_files(jobs.event_lines(spark, d)),
+    "event_log_quality_report": lambda spark, d: quality.event_log_quality_report(jobs.raw(spark, d)),
+}
+
+
+@pytest.mark.parametrize("name", [*STORED, *PURE_SPARK])
 def test_no_python_udfs_or_cartesian_products(spark, sf001, name):
-    text = plan(getattr(jobs, name)(spark, sf001))
+    text = plan(STORED.get(name, getattr(jobs, name))(spark, sf001))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text, f"{name} plans {bad}"
 
 
 def test_partner_table_scans_the_log_once(spark, sf001):
-    text = plan(jobs.delivery_statistics(spark, sf001))
+    text = plan(partners.delivery_statistics(jobs.events(spark, sf001)))
     assert scans(text) == 1
     # The merchant column is never read.
     read_schema = [line for line in text.splitlines() if line.startswith("ReadSchema")]
@@ -61,7 +68,7 @@ def test_partner_table_scans_the_log_once(spark, sf001):
 
 
 def test_merchant_table_aggregates_every_branch_before_its_shuffle(spark, sf001):
-    text = plan(jobs.requestor_statistics(spark, sf001))
+    text = plan(requestors.requestor_statistics(jobs.events(spark, sf001)))
     assert scans(text) == 3
     # Each branch: scan, partial aggregate, then the first exchange.
     tree = text.split("\n\n")[0]

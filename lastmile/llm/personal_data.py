@@ -167,11 +167,20 @@ def _values(text: Column, spans: Column) -> Column:
 def revealing_terms(found: DataFrame, corpus: DataFrame, disclosure: float = 0.9, support: int = 3) -> DataFrame:
     """Pairs (entity, term) where a term gives away an item of personal data.
 
-    Text lines are the contexts. What a term tells about an entity is their pointwise mutual
-    information, ``ln(p(term, entity) / (p(term) p(entity)))``; knowing the entity itself is worth
+    What a term tells about an entity is their pointwise mutual information,
+    ``ln(p(term, entity) / (p(term) p(entity)))``; knowing the entity itself is worth
     ``-ln p(entity)``. A term reveals the entity when it tells at least the share ``disclosure`` of
-    that, in at least ``support`` different lines, so that copies of one line prove nothing.
+    that, either with text lines as contexts or with whole documents. One coincidence proves
+    nothing, nor do copies: the term must stand in ``support`` different lines with the entity, or
+    be mentioned so often in its documents, where a repeated line counts once. So an entity that
+    is written a single time is judged by what its document keeps mentioning.
     """
+    by_line = _revealing_in_lines(found, corpus, disclosure, support)
+    by_document = _revealing_in_documents(found, corpus, disclosure, support)
+    return stage(by_line.union(by_document).distinct(), "llm/revealing")
+
+
+def _revealing_in_lines(found: DataFrame, corpus: DataFrame, disclosure: float, support: int) -> DataFrame:
     lines = found.where("_text is not null and size(_base) > 0").select(F.explode(F.split("_text", "\n", -1)).alias("line"))
     lines = lines.groupBy("line").agg(F.count("*").alias("copies")).withColumn("spans", base_spans(F.col("line")))
     lines = lines.where(F.size("spans") > 0).select("copies", F.explode(_values(F.col("line"), F.col("spans"))).alias("entity"), _terms("line"))
@@ -180,16 +189,49 @@ def revealing_terms(found: DataFrame, corpus: DataFrame, disclosure: float = 0.9
     pairs = lines.join(entities, "entity").select("entity", "n_e", "copies", F.explode("terms").alias("term"))
     pairs = pairs.groupBy("entity", "term").agg(F.max("n_e").alias("n_e"), F.sum("copies").alias("n_te"), F.count("*").alias("lines"))
     pairs = stage(pairs.where(F.col("lines") >= support), "llm/personal-terms")
+    contexts = corpus.select(F.explode(F.split("_text", "\n", -1)).alias("line"))
+    return _telling(pairs, contexts, "line", found.agg(F.sum("_lines")).first()[0], disclosure)
+
+
+def _revealing_in_documents(found: DataFrame, corpus: DataFrame, disclosure: float, support: int) -> DataFrame:
+    total = found.count()
+    texts = found.where("_text is not null and size(_base) > 0").groupBy("_text", "_base").agg(F.count("*").alias("copies"))
+    texts = stage(texts.withColumn("_row", F.xxhash64("_text")), "llm/personal-texts")
+    holders = texts.select("_row", "copies", F.explode(_values(F.col("_text"), F.col("_base"))).alias("entity"))
+    entities = holders.groupBy("entity").agg(F.sum("copies").alias("n_e"))
+    holders = stage(holders.join(entities, "entity"), "llm/personal-holders")
+    # A term in more documents than this tells too little about an entity in n_e of them, even if it
+    # stands in all of these. Documents with personal data alone rule out most terms so.
+    most = F.pow("n_e", F.lit(disclosure)) * F.pow(F.lit(float(max(total, 1))), F.lit(1 - disclosure)) * 1.000001
+    widest = holders.groupBy("_row").agg(F.max(most).alias("most"))
+    limit = widest.agg(F.max("most")).first()[0] or 0.0
+    seen = texts.select("copies", F.explode(_terms("_text")).alias("term")).groupBy("term").agg(F.sum("copies").alias("seen"))
+    seen = stage(seen.where(F.col("seen") <= limit), "llm/personal-seen")
+    lines = texts.select("_row", F.explode(F.array_distinct(F.split("_text", "\n", -1))).alias("line"))
+    words = lines.select("_row", F.xxhash64("line").alias("line"), F.posexplode(F.regexp_extract_all("line", F.lit(TERM), F.lit(0))))
+    words = words.select("_row", F.xxhash64("line", "pos").alias("mention"), F.lower("col").alias("term"))
+    words = words.join(F.broadcast(seen) if seen.count() <= SMALL else seen, "term").join(widest, "_row").where("seen <= most")
+    words = words.groupBy("_row", "term").agg(F.slice(F.collect_set("mention"), 1, support).alias("mentions"), F.max("seen").alias("seen"))
+    pairs = holders.join(words, "_row").where(F.col("seen") <= most)
+    pairs = pairs.select("entity", "term", "n_e", "copies", F.posexplode("mentions").alias("at", "mention"))
+    pairs = pairs.groupBy("entity", "term").agg(
+        F.max("n_e").alias("n_e"), F.sum(F.when(F.col("at") == 0, F.col("copies"))).alias("n_te"), F.count_distinct("mention").alias("mentions")
+    )
+    pairs = stage(pairs.where(F.col("mentions") >= support), "llm/personal-mentions")
+    return _telling(pairs, corpus, "_text", total, disclosure)
+
+
+def _telling(pairs: DataFrame, contexts: DataFrame, text: str, total: int, disclosure: float) -> DataFrame:
+    """The pairs whose term tells enough, where ``contexts`` are ``total`` texts."""
     wanted = pairs.select("term").distinct()
     size = wanted.count()
     if not size:
         return pairs.select("entity", "term")
-    words = corpus.select(F.explode(F.split("_text", "\n", -1)).alias("line")).select(F.explode(_terms("line")).alias("term"))
+    words = contexts.select(F.explode(_terms(text)).alias("term"))
     counts = words.join(F.broadcast(wanted) if size <= SMALL else wanted, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_t"))
-    total = found.agg(F.sum("_lines")).first()[0]
     told = F.log(F.col("n_te") * F.lit(float(total)) / (F.col("n_t") * F.col("n_e")))
     worth = F.log(F.lit(float(total)) / F.col("n_e"))
-    return stage(pairs.join(counts, "term").where(told >= disclosure * worth).select("entity", "term"), "llm/revealing")
+    return pairs.join(counts, "term").where((told > 0) & (told >= disclosure * worth)).select("entity", "term")
 
 
 def _terms(line: str) -> Column:

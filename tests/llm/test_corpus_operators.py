@@ -193,6 +193,17 @@ def test_personal_data(spark):
     assert clean[2] is None and clean[10] == "line 0 [TERM] wrote to [EMAIL]"
 
 
+def test_terms_reveal_data_written_once(spark):
+    # The name and the address are made up for the test.
+    text = "Zorblax moved here.\nAsk Zorblax and the others.\nThe house of Zorblax: q@r.example and more"
+    rows = [(1, text), (2, "Quibnix wrote to s@t.example"), (3, "Quibnix is here")]
+    rows += [(10 + i, f"the {i}\nand the house of the others\nask and the more") for i in range(60)]
+    got = {r.doc_id: r.spans.split(",") for r in find_personal_data(frame(spark, rows)).collect()}
+    at = text.index("q@r.example")
+    assert got[1] == [f"email:{at}:{at + 11}"] + [f"term:{m.start()}:{m.end()}" for m in re.finditer("Zorblax", text)]
+    assert got[2] == ["email:17:28"] and got[10] == [""]
+
+
 def test_languages_held_out(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2

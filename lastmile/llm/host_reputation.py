@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lastmile.session import stage
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEVELS = ("suffix", "domain", "host")
 
@@ -45,14 +47,18 @@ def site_levels(host: Column, double_suffixes: Sequence[str]) -> dict[str, Colum
     }
 
 
-def host_reputation(outcomes: DataFrame, double_suffixes: Sequence[str] = ()) -> DataFrame:
-    """Expected share of bad pages of every labelled host, and a bound it surely exceeds.
+def host_reputation(outcomes: DataFrame, double_suffixes: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Expected share of bad pages of hosts, and its deviation, by all that labelled pages tell.
 
     ``outcomes`` has ``host`` and ``bad`` (boolean) for each labelled page. Shares follow a beta
     distribution at each level. The expected share of a suffix is drawn towards that of all
     pages, a domain's towards its suffix's and a host's towards its domain's, by a weight in
     pages that the corpus itself gives: the less the shares at a level differ beyond chance,
     the more they are drawn together. ``mean`` and ``deviation`` are those of the posterior.
+
+    Returns a frame for each of ``LEVELS``, keyed by its name: for labelled hosts, for other hosts
+    of a domain with labelled pages, and for hosts of other domains of a suffix with such pages.
+    The deviation of the last two includes how much shares differ at the levels below.
     """
     levels = site_levels(F.col("host"), double_suffixes)
     counts = (
@@ -61,9 +67,11 @@ def host_reputation(outcomes: DataFrame, double_suffixes: Sequence[str] = ()) ->
         .agg(F.count("*").alias("pages"), F.sum(F.col("bad").cast("long")).alias("bad"))
         .withColumns({k: v for k, v in levels.items() if k != "host"})
     )
+    counts = stage(counts, "llm/host-outcomes")
     total = counts.agg(((F.sum("bad") + 1) / (F.sum("pages") + 2)).alias("mean_all"))
     prior, above = total, "mean_all"
     keys: list[str] = []
+    found: dict[str, DataFrame] = {}
     for level in LEVELS:
         keys.append(level)
         own = counts.groupBy(*keys).agg(F.sum("pages").alias("n"), F.sum("bad").alias("k"))
@@ -74,16 +82,31 @@ def host_reputation(outcomes: DataFrame, double_suffixes: Sequence[str] = ()) ->
         excess = F.sum(F.pow(F.col("k") - F.col("n") * mean, 2) - F.col("n") * chance)
         spread = own.agg((excess / F.sum(F.col("n") * (F.col("n") - 1) * chance)).alias("rho"))
         rho = F.least(F.greatest(F.coalesce("rho", F.lit(0.0)), F.lit(0.001)), F.lit(0.5))
-        weight = (1 - rho) / rho
+        spread = F.broadcast(spread.select(rho.alias("rho")))
+        # Hosts without pages at this level: their own share is spread around that of the level above.
+        share, variance = F.col("mean"), F.col("variance")
+        wider = variance + F.col("rho") * (share * (1 - share) - variance)
+        found = {k: v.join(spread).select(k, "mean", wider.alias("variance")) for k, v in found.items()}
+        weight = (1 - F.col("rho")) / F.col("rho")
         bad, good = F.col("k") + weight * mean, F.col("n") - F.col("k") + weight * (1 - mean)
-        here = f"mean_{level}"
-        own = own.join(F.broadcast(spread)).select(
-            *keys, (bad / (bad + good)).alias(here), F.sqrt(bad * good / (bad + good + 1)).alias("_d"), (bad + good).alias("_n")
-        )
-        prior, above = own.select(*keys, here, (F.col("_d") / F.col("_n")).alias("deviation")), here
-        if level != "host":
-            prior = prior.drop("deviation")
-    return prior.select("host", F.col("mean_host").alias("mean"), "deviation")
+        pages, here = bad + good, f"mean_{level}"
+        own = own.join(spread).select(*keys, (bad / pages).alias(here), (bad * good / (pages * pages * (pages + 1))).alias("variance"))
+        found[level] = own.select(level, F.col(here).alias("mean"), "variance")
+        prior, above = own.drop("variance"), here
+    return {k: v.select(k, "mean", F.sqrt("variance").alias("deviation")) for k, v in found.items()}
+
+
+def bad_hosts(hosts: DataFrame, reputation: dict[str, DataFrame], worst: float, deviations: float, double_suffixes: Sequence[str]) -> DataFrame:
+    """Those of the distinct ``hosts`` whose share of bad pages is surely over ``worst``.
+
+    The closest level with labelled pages decides: the host, else its domain, else its suffix.
+    """
+    judged = hosts.select(*[v.alias(k) for k, v in site_levels(F.col("host"), double_suffixes).items()])
+    for level, known in reputation.items():
+        bad = F.col("mean") - deviations * F.col("deviation") > worst
+        known = known.select(level, bad.alias(f"_{level}"))
+        judged = judged.join(F.broadcast(known) if level == "suffix" else known, level, "left")
+    return judged.where(F.coalesce(*[f"_{level}" for level in reversed(LEVELS)])).select("host")
 
 
 def filter_urls(
@@ -100,13 +123,14 @@ def filter_urls(
 
     The longest of ``rules`` that fits decides. Otherwise a page is blocked when its host's share
     of bad pages is surely over ``worst``: the posterior mean less ``deviations`` standard
-    deviations. Hosts without labelled pages are allowed. Returns the id, ``host``, ``path``,
+    deviations. A host without labelled pages is judged by its registered domain, or else by its
+    public suffix, and allowed if these have none either. Returns the id, ``host``, ``path``,
     ``rule`` (null if none fits) and ``verdict`` for every row. Null URLs and those without
     ``://`` have an empty host and path. Other columns are ignored.
     """
     urls = pages.select(F.col(id_col), F.col(url_col).cast("string").alias("_url"))
     urls = urls.select(id_col, host_of(F.col("_url")).alias("host"), path_of(F.col("_url")).alias("path"))
-    surely = host_reputation(outcomes, double_suffixes).where(F.col("mean") - deviations * F.col("deviation") > worst)
+    surely = bad_hosts(urls.select("host").distinct(), host_reputation(outcomes, double_suffixes), worst, deviations, double_suffixes)
     name, verdict = longest_rule(F.col("host"), F.col("path"), rules)
     by_host = F.when(F.col("_bad"), F.lit("block")).otherwise(F.lit("allow"))
     return urls.join(surely.select("host", F.lit(True).alias("_bad")), "host", "left").select(

@@ -175,6 +175,18 @@ def test_url_rules_and_reputation(spark):
     ]
 
 
+def test_hosts_without_labelled_pages(spark):
+    hosts = ["new.bad.org", "new.good.org", "new.org", "new.worse", "new.other", "good.bad.org"]
+    pages = spark.createDataFrame([(h, f"https://{h}/p") for h in hosts], "page_id string, url string")
+    seen = [(f"{h}.bad.org", True) for h in "abcde" * 20] + [(f"h{i % 30}.worse", True) for i in range(300)]
+    seen += [("good.bad.org", False)] * 200 + [("a.good.org", False)] * 50 + [(f"h{i % 20}.org", False) for i in range(900)]
+    verdicts = {}
+    for name, outcomes in (("mixed", seen), ("bad", [s for s in seen if s[0] != "good.bad.org"])):
+        got = filter_urls(pages, spark.createDataFrame(outcomes, "host string, bad boolean")).where("verdict = 'block'")
+        verdicts[name] = {r.page_id for r in got.collect()}
+    assert verdicts == {"mixed": {"new.worse"}, "bad": {"new.bad.org", "new.worse", "good.bad.org"}}
+
+
 def test_personal_data(spark):
     # Addresses and numbers are made up for the test.
     text = "é 😀 a@b.example, 10.0.0.7 and 999.1.1.1\ncall +1 (555) 010-9999 card 4111 1111 1111 1111"

@@ -24,9 +24,12 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSED_BY_BLOCK = "p"  # an open paragraph ends where the next block starts
+ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*+"""
+# Only svg and math can close themselves; in other elements, HTML ignores the slash.
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|</?[a-z!?][^>]*>""",
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/]){ATTRIBUTES}(?<=/)>"
+    rf"|<({UNSEEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({ATTRIBUTES})>|</?[a-z!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)

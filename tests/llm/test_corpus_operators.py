@@ -229,6 +229,15 @@ def test_languages_held_out(spark, data_root):
     assert [s.lang for s in got[4].spans] == ["en", "es"]
 
 
+@pytest.mark.parametrize("tag", [
+    "<video-player src='a'></video-player>", "<select-menu>", "<svg/>", '<svg class="a>b" />', "<math />",
+    "<video src='a'>unseen</video>", '<svg title="a/>b"><path/>unseen</svg>', "<script\n>unseen</script>",
+])
+def test_text_after_elements_stays(tag):
+    blocks = page_blocks(f"<p>before</p>{tag}<p>after</p><video>unseen</video><p>end</p>")
+    assert [text for text, *_ in blocks] == ["before", "after", "end"]
+
+
 def test_main_text_of_unseen_pages(spark):
     draw = random.Random(99)
     words = [f"word{i}" for i in range(300)]

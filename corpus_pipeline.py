@@ -26,9 +26,19 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates; rows that repeat an id are one document."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").select(*docs.columns).dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates.
+
+    Rows that repeat both id and text are one document. Rows without an id, and different texts
+    that share one, are documents of their own.
+    """
+    text = F.xxhash64("text")
+    shared = docs.groupBy("doc_id").agg((F.min(text) != F.max(text)).alias("_shared")).where("_shared")
+    # Their keys come after all usual ids, so that a group keeps its least id where it has one.
+    own = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
+    key = F.when(F.col("doc_id").isNull() | F.col("_shared"), own).otherwise(F.col("doc_id"))
+    keyed = docs.join(stage(shared, "pipeline/shared-ids"), "doc_id", "left").select(*docs.columns, key.alias("_key"))
+    kept = near_duplicates(keyed, id_col="_key").where("kept").select("_key").distinct()
+    return keyed.join(kept, "_key").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

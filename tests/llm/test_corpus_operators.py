@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lastmile.llm import repeats
 from lastmile.llm.decontamination import find_contamination
 from lastmile.llm.embeddings import near_vectors
@@ -86,6 +87,14 @@ def test_near_duplicates(spark, corpus):
     assert got == {i: (len(sets[i]), g, g == i) for i, g in group.items()}
 
 
+def test_clean_documents_without_own_id_stay(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(30)) for c in "abcdef"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (8, texts[4])]
+    rows += [(9, texts[5]), (3, texts[5]), (None, texts[5])]
+    got = corpus_pipeline.without_near_duplicates(spark, frame(spark, rows), "").collect()
+    assert sorted((r.text, r.doc_id) for r in got) == list(zip(texts, [None, None, 7, 7, 8, 3], strict=True))
+
+
 @pytest.mark.parametrize("block", [1 << 24, 60])
 def test_contamination(spark, corpus, block):
     items = [(1, corpus[4][1]), (2, "one two"), (3, None), (4, corpus[9][1][:200])]

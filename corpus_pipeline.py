@@ -14,15 +14,15 @@ from lastmile.llm.personal_data import redact_personal_data
 from lastmile.session import stage
 
 LEAST_SHARE = 0.4
-"""Least share of a document's letters in its main language."""
+"""Least share of a document's letters in labelled languages, whichever these are."""
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents mainly in one of the labelled languages, which fills ``lang`` where it is null."""
+    """Documents in labelled languages, the main one of which fills ``lang`` where it is null."""
     found = identify_languages(docs, train_language_model(docs), keep=docs.columns)
     lang = F.coalesce("kept.lang", "lang_pred")
     columns = [lang.alias(c) if c == "lang" else F.col(f"kept.{c}") for c in docs.columns]
-    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SHARE)).select(*columns)
+    return found.where((F.col("lang_pred") != "und") & (F.col("known") >= LEAST_SHARE)).select(*columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

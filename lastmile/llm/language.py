@@ -153,9 +153,9 @@ def identify_languages(
     """Main language of every document and its spans.
 
     Returns the id, ``lang_pred`` (the language of most letters), ``score`` (its share of them, where
-    no share goes to words in a script that no known language uses)
-    and ``spans`` (language and number of words of each stretch, in order). A text that is null
-    or has no letter is ``und`` with score 0 and no spans. Rows that repeat an id are judged like
+    no share goes to words in a script that no known language uses), ``known`` (the share of all
+    known languages together) and ``spans`` (language and number of words of each stretch, in order). A text that is null
+    or has no letter is ``und`` with shares of 0 and no spans. Rows that repeat an id are judged like
     others. Other columns are ignored, but for those of ``keep``, which come back in the struct
     ``kept``.
     """
@@ -173,29 +173,30 @@ def identify_languages(
                 start, size, scores = word_scores(part, model)
                 start, size, scores, ends = _split_at(start, size, scores, bounds)
                 label = best_paths(scores, ends, penalty) if len(model.languages) else np.zeros(0, np.int64)
-                langs, shares, spans = [], [], []
+                langs, shares, known, spans = [], [], [], []
                 for row in range(b - a):
                     own = slice(ends[row], ends[row + 1])
                     letters = np.bincount(label[own], size[own] * scores[own].any(axis=1), minlength=len(names))
                     text = part[bounds[row] : bounds[row + 1]]
                     if not size[own].any() or (text[LETTER[LOWER[text]]] > 127).all() and not any(map(str.isalpha, text.tobytes().decode())):
-                        langs.append("und"), shares.append(0.0), spans.append([])
+                        langs.append("und"), shares.append(0.0), known.append(0.0), spans.append([])
                         continue
                     langs.append(names[letters.argmax()])
                     shares.append(float(letters.max() / size[own].sum()))
+                    known.append(float(letters.sum() / size[own].sum()))
                     new = np.flatnonzero(np.diff(label[own], prepend=-1))
                     runs = np.diff(new, append=ends[row + 1] - ends[row])
                     spans.append([{"lang": names[label[own][i]], "words": n} for i, n in zip(new, runs, strict=True)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(langs, pa.string()), pa.array(shares), pa.array(spans, pa.list_(span))]
+                    [pa.array(langs, pa.string()), pa.array(shares), pa.array(known), pa.array(spans, pa.list_(span))]
                     + [c.slice(a, b - a) for c in batch.select(given).columns],
-                    ["lang_pred", "score", "spans", *given],
+                    ["lang_pred", "score", "known", "spans", *given],
                 )
 
     kept = [F.struct(*keep).alias("kept")] if keep else []
     docs = documents.select(F.col(text_col).cast("string").alias("_text"), F.col(id_col).alias("_id"), *kept)
     given = docs.columns[1:]
-    result = StructType.fromDDL("lang_pred string, score double, spans array<struct<lang:string,words:int>>")
+    result = StructType.fromDDL("lang_pred string, score double, known double, spans array<struct<lang:string,words:int>>")
     found = docs.mapInArrow(predict, StructType([*result.fields, *docs.schema.fields[1:]]))
     return found.select(F.col("_id").alias(id_col), *result.names, *given[1:])
 

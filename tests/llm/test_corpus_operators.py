@@ -247,6 +247,15 @@ def test_text_after_elements_stays(tag):
     assert [text for text, *_ in blocks] == ["before", "after", "end"]
 
 
+def test_documents_in_several_languages_stay(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    texts = docs.where("lang is not null and length(text) > 600").groupBy("lang").agg(F.min(F.substring("text", 1, 600)).alias("text"))
+    mixed = " ".join(r.text for r in texts.collect())
+    given = docs.select("doc_id", "text", "lang").union(spark.createDataFrame([(-1, mixed, None), (-2, "日本語 " * 50, None)], "doc_id long, text string, lang string"))
+    got = corpus_pipeline.known_language(spark, given, "").where("doc_id < 0").collect()
+    assert texts.count() >= 3 and [r.doc_id for r in got] == [-1]
+
+
 def test_main_text_of_unseen_pages(spark):
     draw = random.Random(99)
     words = [f"word{i}" for i in range(300)]

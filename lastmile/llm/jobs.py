@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from hashlib import sha256
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +18,10 @@ from lastmile.llm.main_text import extract_main_text, train_labeller
 from lastmile.llm.near_duplicates import near_duplicates
 from lastmile.llm.packing import pack_documents
 from lastmile.llm.personal_data import find_personal_data
+from lastmile.llm.quality_rules import judge_quality
 from lastmile.llm.recompression import remove_repeated_passages
 from lastmile.llm.substrings import remove_repeated_strings
+from lastmile.llm.token_alignment import ENDS_A, ENDS_B, align_documents, score_links
 
 # Which pages a crawl takes or leaves whatever their host's reputation.
 URL_RULES = [
@@ -85,3 +92,47 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps without word passages that occur elsewhere."""
     return remove_repeated_passages(read(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents to keep, by rules that adapt to their language and source."""
+    found = judge_quality(read(spark, data_dir, "documents"))
+    base = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return found.select(*base, "base_failed", "kept", "broken")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer overlap in every document."""
+    aligned = score_links(*align_documents(read(spark, data_dir, "documents")))
+    columns = {
+        "doc_id": "long", "n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long",
+        "n_best": "long", "count_sum": "long", "groups_sha256": "string",
+    }
+    given = aligned.select("doc_id", "n_best", "count_sum", "a_ids", "b_ids", "steps")
+    return given.mapInArrow(_describe_groups, ", ".join(f"{c} {t}" for c, t in columns.items()))
+
+
+def _describe_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of tokens, groups and links, and a hash of the groups written as ``a1,a2|b1;a3|b2,b3``."""
+    texts = [f"{i}{end}".encode() for i in range(1 << 16) for end in ",|;"]
+    for batch in batches:
+        rows = []
+        doc_id, n_best, count_sum, a_ids, b_ids, steps = batch.columns
+        for a, b, step in zip(a_ids, b_ids, steps, strict=True):
+            a, b, step = a.values.to_numpy(), b.values.to_numpy(), np.frombuffer(step.as_buffer(), np.uint8)
+            group = np.cumsum(step == ENDS_A | ENDS_B)
+            group_a, group_b = group[(step & ENDS_A) > 0], group[(step & ENDS_B) > 0]
+            ids = np.empty(len(a) + len(b), np.int64)
+            at_a = np.arange(len(a)) + np.searchsorted(group_b, group_a)
+            at_b = np.arange(len(b)) + np.searchsorted(group_a, group_b, "right")
+            ids[at_a], ids[at_b] = 3 * a, 3 * b
+            ids[at_a[np.diff(group_a, append=0) != 0]] += 1
+            ids[at_b[np.diff(group_b, append=0) != 0]] += 2
+            text = b"".join([texts[i] for i in ids.tolist()])
+            rows.append((len(a), len(b), int(group[-1]) if len(a) else 0, len(step), sha256(text[:-1]).hexdigest() if text else ""))
+        n_a, n_b, groups, links, digests = zip(*rows, strict=True) if rows else [()] * 5
+        counts = [pa.array(c, pa.int64()) for c in (n_a, n_b, groups, links)]
+        yield pa.RecordBatch.from_arrays(
+            [doc_id.cast(pa.int64()), *counts, n_best, count_sum, pa.array(digests, pa.string())],
+            ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"],
+        )

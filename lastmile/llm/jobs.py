@@ -103,13 +103,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a piece tokenizer overlap in every document."""
-    aligned = score_links(*align_documents(read(spark, data_dir, "documents")))
-    columns = {
-        "doc_id": "long", "n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long",
-        "n_best": "long", "count_sum": "long", "groups_sha256": "string",
-    }
-    given = aligned.select("doc_id", "n_best", "count_sum", "a_ids", "b_ids", "steps")
-    return given.mapInArrow(_describe_groups, ", ".join(f"{c} {t}" for c, t in columns.items()))
+    aligned, pairs = align_documents(read(spark, data_dir, "documents"))
+    groups = aligned.select("row", "a_ids", "b_ids", "steps").mapInArrow(
+        _describe_groups, "row long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
+    )
+    found = aligned.select("doc_id", "row").join(groups, "row").join(score_links(aligned, pairs), "row")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def _describe_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,8 +116,7 @@ def _describe_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     texts = [f"{i}{end}".encode() for i in range(1 << 16) for end in ",|;"]
     for batch in batches:
         rows = []
-        doc_id, n_best, count_sum, a_ids, b_ids, steps = batch.columns
-        for a, b, step in zip(a_ids, b_ids, steps, strict=True):
+        for a, b, step in zip(*batch.columns[1:], strict=True):
             a, b, step = a.values.to_numpy(), b.values.to_numpy(), np.frombuffer(step.as_buffer(), np.uint8)
             group = np.cumsum(step == ENDS_A | ENDS_B)
             group_a, group_b = group[(step & ENDS_A) > 0], group[(step & ENDS_B) > 0]
@@ -132,7 +130,5 @@ def _describe_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             rows.append((len(a), len(b), int(group[-1]) if len(a) else 0, len(step), sha256(text[:-1]).hexdigest() if text else ""))
         n_a, n_b, groups, links, digests = zip(*rows, strict=True) if rows else [()] * 5
         counts = [pa.array(c, pa.int64()) for c in (n_a, n_b, groups, links)]
-        yield pa.RecordBatch.from_arrays(
-            [doc_id.cast(pa.int64()), *counts, n_best, count_sum, pa.array(digests, pa.string())],
-            ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"],
-        )
+        columns = [batch.column(0), *counts, pa.array(digests, pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, ["row", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"])

@@ -70,7 +70,7 @@ class Aligner:
     the same tokens and links in every text. Words are kept, with those of ``most_words`` at most.
     """
 
-    def __init__(self, byte_level: str, piece_model: bytes, most_words: int = 400_000):
+    def __init__(self, byte_level: str, piece_model: bytes, most_words: int = 200_000):
         self.encoding, a = byte_level_encoding(byte_level)
         self.pieces, self.b_bytes = piece_encoding(piece_model)
         if any(b" " in token.lstrip(b" ") for token in self.b_bytes):
@@ -302,7 +302,7 @@ class KnownPairs:
 
 
 def score_links(aligned: DataFrame, pairs: DataFrame, most_known: int = MOST_KNOWN) -> DataFrame:
-    """Adds to every row of ``align_documents`` ``n_best`` (links whose pair is the best of its B id)
+    """For every ``row`` of ``align_documents``, ``n_best`` (links whose pair is the best of its B id)
     and ``count_sum`` (the counts of its links' pairs, summed).
 
     Each task holds the counts of the ``most_known`` most frequent pairs; if there are more, links
@@ -325,10 +325,10 @@ def score_links(aligned: DataFrame, pairs: DataFrame, most_known: int = MOST_KNO
                 missed = found == 0
                 rare_ends = np.concatenate([[0], np.cumsum(missed)])[ends].astype(np.int32)
                 rare = pa.ListArray.from_arrays(pa.array(rare_ends), pa.array(links[missed]))
-                yield pa.RecordBatch.from_arrays([*part.columns, *sums, rare], [*part.schema.names, "n_best", "count_sum", "rare"])
+                yield pa.RecordBatch.from_arrays([part.column("row"), *sums, rare], ["row", "n_best", "count_sum", "rare"])
 
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in aligned.schema)
-    scored = aligned.mapInArrow(score, f"{ddl}, n_best long, count_sum long, rare array<long>")
+    links = aligned.select("row", "a_ids", "b_ids", "steps")
+    scored = links.mapInArrow(score, "row long, n_best long, count_sum long, rare array<long>")
     if all_known:
         return scored.drop("rare")
     scored = stage(scored, "llm/scored-links")

@@ -98,12 +98,13 @@ def test_alignment_of_odd_texts(spark):
     )
     assert sum(not w[1] for w in wanted) < 6
 
-    def found(scored):
+    def found(aligned, scores):
+        scored = aligned.join(scores, "row")
         return sorted((r.doc_id, groups_of(r), len(r.steps), r.n_best, r.count_sum) for r in scored.collect())
 
-    aligned = align_documents(docs)
+    aligned, pairs = align_documents(docs)
     for most_known in (1000, 5, 0):  # the other pairs are joined
-        assert found(score_links(*aligned, most_known)) == wanted
+        assert found(aligned, score_links(aligned, pairs, most_known)) == wanted
 
 
 def test_digest_of_groups(spark, tmp_path):

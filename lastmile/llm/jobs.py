@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lastmile.llm.arrays import small_batches
 from lastmile.llm.decontamination import find_contamination
 from lastmile.llm.embeddings import near_vectors
 from lastmile.llm.host_reputation import filter_urls, page_outcomes
@@ -22,6 +23,7 @@ from lastmile.llm.quality_rules import judge_quality
 from lastmile.llm.recompression import remove_repeated_passages
 from lastmile.llm.substrings import remove_repeated_strings
 from lastmile.llm.token_alignment import ENDS_A, ENDS_B, align_documents, score_links
+from lastmile.session import stage
 
 # Which pages a crawl takes or leaves whatever their host's reputation.
 URL_RULES = [
@@ -107,7 +109,9 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = aligned.select("row", "a_ids", "b_ids", "steps").mapInArrow(
         _describe_groups, "row long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
     )
-    found = aligned.select("doc_id", "row").join(groups, "row").join(score_links(aligned, pairs), "row")
+    with small_batches(spark):
+        groups, scores = stage(groups, "llm/token-groups"), stage(score_links(aligned, pairs), "llm/link-scores")
+    found = aligned.select("doc_id", "row").join(groups, "row").join(scores, "row")
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 

@@ -70,7 +70,7 @@ class Aligner:
     the same tokens and links in every text. Words are kept, with those of ``most_words`` at most.
     """
 
-    def __init__(self, byte_level: str, piece_model: bytes, most_words: int = 200_000):
+    def __init__(self, byte_level: str, piece_model: bytes, most_words: int = 100_000):
         self.encoding, a = byte_level_encoding(byte_level)
         self.pieces, self.b_bytes = piece_encoding(piece_model)
         if any(b" " in token.lstrip(b" ") for token in self.b_bytes):

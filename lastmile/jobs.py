@@ -15,9 +15,10 @@ from lastmile import session
 from lastmile.operators import orders as order_ops
 from lastmile.operators import graph, sampling, sequences
 from lastmile.plans import late, models, partners, quality, refresh, reports, requestors, trends
-from lastmile.schema import EVENT_COLUMNS
+from lastmile.schema import EVENT_COLUMNS, PARTNER_KEY, TIME_METRICS
 from lastmile.sources import exports, tables
 from lastmile.sources.events import conform_events, scan_events, scan_late_events, scan_raw_events
+from lastmile.sources.parts import Commit, PartedTables, part_of, replaced, replaced_in
 from lastmile.streaming import pipelines
 from lastmile.streaming.state import KpiStore, apply_late_batches
 
@@ -390,22 +391,25 @@ def _state_dir(spark: SparkSession, data_dir: str, job: str, log_is_fed: bool =
     Feeds only gain files, so they are told by their oldest one; of the event log all files
     count, unless it is a feed too.
     """
-    versions = []
-    for table, fed in (("delivery_events", log_is_fed), ("late_events", True)):
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, table))
-        version = F.xxhash64("path", "length", "modificationTime")
-        version = F.min_by(version, F.struct("modificationTime", "path")) if fed else F.bit_xor(version)
-        versions.append(files.agg(F.hex(version)).first()[0])
+    versions = [_version(spark, data_dir, t, fed) for t, fed in (("delivery_events", log_is_fed), ("late_events", True))]
     return f"{warehouse(spark, data_dir)}/{job}/{'-'.join(versions)}"
 
 
+def _version(spark: SparkSession, data_dir: str, table: str, fed: bool = False) -> str:
+    """Changes when the table's files do, or of a feed its oldest one."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, table))
+    version = F.xxhash64("path", "length", "modificationTime")
+    version = F.min_by(version, F.struct("modificationTime", "path")) if fed else F.bit_xor(version)
+    return files.agg(F.hex(version)).first()[0]
+
+
 def refresh_statistics_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_statistics_tables(events(spark, data_dir), warehouse(spark, data_dir))
 
 
 def published_stats_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return partners.published_stats_reconciliation(
-        partner_stats_prior(spark, data_dir), delivery_statistics(spark, data_dir)
+        partner_stats_prior(spark, data_dir), partners.delivery_statistics(events(spark, data_dir))
     )
 
 
@@ -417,21 +421,32 @@ def partner_stats_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.conform_schema(prior, DELIVERY_STATISTICS_SCHEMA)
 
 
-def upsert_partner_stats_prior(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merges this run's partner table into the kept table, committing a new version.
+def _merge_into_published(spark: SparkSession, data_dir: str, table: str, **how) -> DataFrame:
+    """Merges this run's partner KPIs into a stored copy of the published table and returns it.
 
-    The kept table starts as ``partner_stats_prior``; merging again with the same log gives
-    the same rows.
+    The copy starts as ``partner_stats_prior``. Only its parts that hold changed rows are
+    written again, and a run that fails leaves the table as it was.
     """
-    from lastmile.schema import DELIVERY_LENGTHS, PARTNER_KEY
-
-    root = f"{warehouse(spark, data_dir)}/partnerstats"
-    current = tables.read_current(spark, root)
-    if current is None:
-        current = partner_stats_prior(spark, data_dir)
-    merged = tables.merge_by_key(current, delivery_statistics(spark, data_dir), PARTNER_KEY)
-    tables.commit_version(merged, root, PARTNER_KEY, DELIVERY_LENGTHS)
-    return tables.read_current(spark, root)
+    version = _version(spark, data_dir, "partner_stats_prior")
+    commit = Commit(PartedTables(spark, f"{warehouse(spark, data_dir)}/{table}/{version}"))
+    part = part_of("YearofOrder", "MonthofOrder", spread="PINCode")
+    if commit.record is None:
+        commit.append(table, partner_stats_prior(spark, data_dir), part)
+    recomputed = partners.delivery_statistics(events(spark, data_dir))
+    changed = commit.merge(table, recomputed, PARTNER_KEY, part, **how)
+    commit.save()
+    log.info("%s of %s: %d rows changed", table, data_dir, changed)
+    return commit.read(table)
+
+
+def upsert_partner_stats_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published partner table with this run's rows in place of those that have their keys."""
+    return _merge_into_published(spark, data_dir, "partner_stats_kept", value=replaced)
+
+
+def correct_published_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published partner table with its four mean times corrected by key, and nothing else."""
+    return _merge_into_published(spark, data_dir, "partner_stats_corrected", value=replaced_in(*TIME_METRICS), insert=False)
 
 
 def incremental_store(spark: SparkSession, data_dir: str) -> KpiStore:
@@ -474,7 +489,7 @@ def append_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _state_dir(spark, data_dir, "append_late_events")
     late = pipelines.read_late_stream(spark, stream_path(data_dir, "late_events"))
     pipelines.append_new_events(late, raw(spark, data_dir), f"{root}/appended", f"{root}/checkpoint")
-    return tables.read_current(spark, f"{root}/appended")
+    return PartedTables(spark, f"{root}/appended").read("events")
 
 
 def streaming_hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:

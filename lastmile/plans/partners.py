@@ -85,12 +85,6 @@ def _metric_sums(df: DataFrame) -> DataFrame:
     return df.select("*", *cols)
 
 
-def _finish_metrics() -> list:
-    return [
-        rounded_mean(F.sum(f"_{m}_sum"), F.sum(f"_{m}_n")).alias(m) for m in TIME_METRICS
-    ]
-
-
 def partner_kpis(ev: DataFrame) -> DataFrame:
     """All partner KPI groups, NULL keys and over-long keys included (bigint counts)."""
     return partner_kpis_from_slices(order_slices(ev))
@@ -98,15 +92,27 @@ def partner_kpis(ev: DataFrame) -> DataFrame:
 
 def partner_kpis_from_slices(order_slices_df: DataFrame) -> DataFrame:
     """``partner_kpis`` from precomputed ``order_slices``."""
+    return kpis_from_sums(sums_from_slices(order_slices_df))
+
+
+def sums_from_slices(order_slices_df: DataFrame) -> DataFrame:
+    """Every partner KPI group as sums over its orders: orders, events, status counts, and for
+    each time metric its minutes and the events they cover."""
     slices = _metric_sums(with_order_milestones(order_slices_df))
+    metrics = [f"_{m}_{part}" for m in TIME_METRICS for part in ("sum", "n")]
     return slices.groupBy(*PARTNER_KEY).agg(
         F.count("OrderID").alias("TotalOrders"),
         F.sum("Events").alias("TotalEvents"),
-        *[F.sum(status_column(s)).alias(status_column(s)) for s in STATUSES],
-        *_finish_metrics(),
+        *[F.sum(c).alias(c) for c in [*map(status_column, STATUSES), *metrics]],
     )
 
 
+def kpis_from_sums(sums: DataFrame) -> DataFrame:
+    """The groups' sums with each time metric as a mean."""
+    means = [rounded_mean(f"_{m}_sum", f"_{m}_n").alias(m) for m in TIME_METRICS]
+    return sums.select(*PARTNER_KEY, "TotalOrders", "TotalEvents", *map(status_column, STATUSES), *means)
+
+
 def partner_key_problem() -> F.Column:
     """Why a partner KPI group cannot be stored: 'null_key', 'too_long', or NULL when it can."""
     null_key = F.lit(False)

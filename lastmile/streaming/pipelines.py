@@ -19,6 +19,7 @@ from lastmile.functions.columns import null_safe_key_equal
 from lastmile.schema import EVENT_COLUMNS, EVENT_SCHEMA, LATE_EVENT_SCHEMA
 from lastmile.sources import tables
 from lastmile.sources.events import conform_events, conform_late_events, raw_late_events
+from lastmile.sources.parts import Commit, PartedTables, part_of
 from lastmile.streaming.state import KpiStore
 
 
@@ -74,13 +75,12 @@ def append_new_events(
     ``log`` is the raw log (``raw_events``). An event is the six-column tuple compared
     exactly, text byte for byte and NULL equal to NULL. Within a micro-batch, repeats
     collapse to the row with the earliest ReceivedAt. The log is compared only on the batch's
-    orders and time range, which Parquet statistics prune.
+    orders and time range, which Parquet statistics prune, and earlier appends only on its days.
     """
-    spark = stream.sparkSession
+    appended, day = PartedTables(stream.sparkSession, target), part_of(F.to_date("Timestamp"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        c = tables.current_commit(spark, target)
-        if c is not None and (c["meta"] or {}).get(f"epoch:{name}") == str(epoch):
+        if appended.has_epoch(name, epoch):
             return
         rows = raw_late_events(batch)
         first = rows.groupBy(*EVENT_COLUMNS).agg(
@@ -95,14 +95,13 @@ def append_new_events(
         ids = new.select("OrderID").distinct()
         held = log.where(in_span).join(ids, null_safe_key_equal(log, ids, ["OrderID"]), "left_semi")
         held = held.select(*EVENT_COLUMNS)
-        if c is not None:
-            held = held.unionByName(spark.read.parquet(c["path"]).select(*EVENT_COLUMNS))
+        commit = Commit(appended)
+        earlier = commit.read("events", [d for (d,) in new.select(day).distinct().collect()])
+        if earlier is not None:
+            held = held.unionByName(earlier.select(*EVENT_COLUMNS))
         fresh = new.join(held, null_safe_key_equal(new, held, EVENT_COLUMNS), "left_anti")
-        appended = fresh if c is None else spark.read.parquet(c["path"]).unionByName(fresh)
-        meta = dict((c["meta"] or {}) if c is not None else {})
-        meta[f"epoch:{name}"] = str(epoch)
-        last = rows.agg(F.max("BatchID")).first()[0]
-        tables.commit_version(appended, target, last_batch=last, meta=meta)
+        commit.append("events", fresh, day)
+        commit.save(rows.agg(F.max("BatchID")).first()[0], name, epoch)
 
     _run(stream, handle, checkpoint, name)
 

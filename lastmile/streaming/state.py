@@ -1,49 +1,39 @@
 """Incrementally maintained KPI tables for a log that keeps receiving events.
 
-State is the ``shared_slices`` pre-aggregate of every event applied so far (per order,
-merchant, PIN code, partner and event month: counts and first milestone times). The
-pre-aggregate is a monoid: slices of new events are simply added (appended) and regrouped,
-so applying rows never needs the raw history again. Each commit
-
-1. writes the slices of the new rows to a fresh folder,
-2. recomputes both KPI tables from all committed slices plus the new ones and writes them
-   to fresh folders,
-3. writes one commit record naming those folders, the last BatchID applied and, for
-   streams, the micro-batch (epoch) it came from.
-
-Readers only follow commit records, so a partly applied batch is never visible; a restart
-reads the newest record and continues after its BatchID (or skips an epoch already
-committed), so every batch is applied exactly once.
+All state lies in tables stored in parts (``lastmile.sources.parts``) that change together:
+
+* ``slices``: the ``shared_slices`` pre-aggregate of all events applied so far. It only grows.
+* ``delivery``: the partner table's groups as sums (orders, events, minutes and what they cover).
+* ``requestor``, ``pins``, ``partners``: the merchant table's order counts, and how often each
+  merchant's events name each PIN code and partner.
+
+Everything in a group is a sum over orders. So a batch of events reads only the slices of its own
+orders, works out what these orders added to each group before and what they add now, and applies
+the difference: its work grows with the batch, not with the history, and only parts with changed
+groups are rewritten. Groups that no event belongs to any more vanish.
+
+The commit record holds the last BatchID applied and, for streams, the micro-batch it came from. A
+restart goes on after it, so every batch is applied exactly once and never seen in part.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from lastmile.functions.columns import null_safe_key_equal
 from lastmile.plans import partners, requestors
 from lastmile.plans.refresh import order_slices_from, requestor_slices_from, shared_slices
-from lastmile.schema import MILESTONES, STATUSES, status_column
-from lastmile.sources.tables import _now
-
-STORE_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType(), False),
-        T.StructField("committed_at", T.TimestampNTZType(), False),
-        T.StructField("last_batch", T.LongType(), True),
-        T.StructField("stream", T.StringType(), True),
-        T.StructField("epoch", T.LongType(), True),
-        T.StructField("slices", T.ArrayType(T.StringType()), False),
-        T.StructField("delivery", T.StringType(), False),
-        T.StructField("requestor", T.StringType(), False),
-    ]
-)
+from lastmile.schema import MILESTONES, PARTNER_KEY, REQUESTOR_KEY, STATUSES, status_column
+from lastmile.session import stage
+from lastmile.sources.parts import Commit, PartedTables, added, part_of
 
 _SLICE_KEY = ["OrderID", "OrderRequestorID", "PINCode", "PartnerID", "MonthofOrder", "YearofOrder"]
+_EVENT_MONTH = ["EventMonth", "EventYear"]
+
+
+def _slice_part() -> F.Column:
+    return part_of(spread="OrderID", over=16)
 
 
 class KpiStore:
@@ -51,27 +41,12 @@ class KpiStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    # Commit records.
-
-    def _commits(self) -> DataFrame | None:
-        try:
-            return (
-                self.spark.read.schema(STORE_COMMIT_SCHEMA)
-                .option("recursiveFileLookup", "true")
-                .parquet(f"{self.root}/commits")
-            )
-        except AnalysisException:
-            return None
+        self.tables = PartedTables(spark, root)
+        self.root = self.tables.root
 
     def current(self):
         """The newest commit record, or None before the first commit."""
-        c = self._commits()
-        if c is None:
-            return None
-        rows = c.orderBy(F.desc("version")).limit(1).collect()
-        return rows[0] if rows else None
+        return self.tables.current()
 
     def last_batch(self) -> int | None:
         c = self.current()
@@ -79,28 +54,16 @@ class KpiStore:
 
     def has_epoch(self, stream: str, epoch: int) -> bool:
         """Whether a micro-batch of a stream was already committed (a replay after restart)."""
-        c = self._commits()
-        if c is None:
-            return False
-        return c.where((F.col("stream") == stream) & (F.col("epoch") == epoch)).limit(1).count() > 0
-
-    # Reading.
-
-    def slices(self) -> DataFrame | None:
-        c = self.current()
-        if c is None or not c["slices"]:
-            return None
-        return self.spark.read.parquet(*c["slices"])
+        return self.tables.has_epoch(stream, epoch)
 
     def delivery_statistics(self) -> DataFrame | None:
-        c = self.current()
-        return None if c is None else self.spark.read.parquet(c["delivery"])
+        sums = self.tables.read("delivery")
+        return None if sums is None else partners.to_delivery_table(partners.kpis_from_sums(sums))
 
     def requestor_statistics(self) -> DataFrame | None:
-        c = self.current()
-        return None if c is None else self.spark.read.parquet(c["requestor"])
-
-    # Applying new events.
+        now = Commit(self.tables)  # all three as of one record
+        counts, pins, served = (now.read(name) for name in ("requestor", "pins", "partners"))
+        return None if counts is None else requestors.to_requestor_table(requestors.kpis_from_counts(counts, pins, served))
 
     def apply(
         self,
@@ -113,35 +76,37 @@ class KpiStore:
 
         Returns the committed version.
         """
-        previous = self.current()
-        version = 1 if previous is None else int(previous["version"]) + 1
-        tag = f"v={version}-{uuid.uuid4().hex}"
-        delta_path = f"{self.root}/slices/{tag}"
-        shared_slices(events).write.mode("errorifexists").parquet(delta_path)
-        slice_paths = ([] if previous is None else list(previous["slices"])) + [delta_path]
-
-        merged = _regroup(self.spark.read.parquet(*slice_paths))
-        delivery = partners.to_delivery_table(
-            partners.partner_kpis_from_slices(order_slices_from(merged))
+        commit = Commit(self.tables)
+        new = stage(shared_slices(events), "new-slices")
+        before = self._slices_of_same_orders(commit, new)
+        after = new if before is None else stage(_regroup(before.unionByName(new)), "slices-after")
+
+        delivery = _difference(before, after, lambda s: partners.sums_from_slices(order_slices_from(s)), PARTNER_KEY)
+        commit.merge(
+            "delivery", delivery, PARTNER_KEY, part_of("YearofOrder", "MonthofOrder", spread="PINCode"), added, keep=F.col("TotalEvents") > 0
         )
-        requestor = requestors.to_requestor_table(
-            requestors.requestor_kpis_from_slices(requestor_slices_from(merged))
+        of_merchant = {"spread": "OrderRequestorID"}
+        counts = _difference(before, after, lambda s: requestors.counts_from_slices(requestor_slices_from(s)), REQUESTOR_KEY)
+        commit.merge(
+            "requestor", counts, REQUESTOR_KEY, part_of("YearofOrder", "MonthofOrder", **of_merchant), added, keep=F.col("Events") > 0
         )
-        delivery_path = f"{self.root}/deliverystatistics/{tag}"
-        requestor_path = f"{self.root}/requestorstatistics/{tag}"
-        delivery.write.mode("errorifexists").parquet(delivery_path)
-        requestor.write.mode("errorifexists").parquet(requestor_path)
-
-        if last_batch is None and previous is not None:
-            last_batch = previous["last_batch"]
-        record = self.spark.createDataFrame(
-            [(version, _now(), last_batch, stream, epoch, slice_paths, delivery_path, requestor_path)],
-            STORE_COMMIT_SCHEMA,
-        )
-        record.coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.root}/commits/commit-{version:010d}"
-        )
-        return version
+        rows = requestor_slices_from(new)  # events only come to these counts, none leaves
+        for name, value, found in (("pins", "PINCode", requestors.pin_frequencies(rows)), ("partners", "PartnerID", requestors.partner_frequencies(rows))):
+            commit.merge(name, found, ["OrderRequestorID", *_EVENT_MONTH, value], part_of("EventYear", "EventMonth", **of_merchant), added)
+        commit.append("slices", new, _slice_part())
+        return commit.save(last_batch, stream, epoch)
+
+    def _slices_of_same_orders(self, commit: Commit, new: DataFrame) -> DataFrame | None:
+        """Stored slices of the orders in ``new``, from their parts and within their range of IDs."""
+        if "slices" not in commit.schemas:
+            return None
+        orders = new.select("OrderID", _slice_part().alias("part")).distinct()
+        parts = [p for (p,) in orders.select("part").distinct().collect()]
+        low, high = orders.agg(F.min("OrderID"), F.max("OrderID")).first()
+        stored = commit.read("slices", parts)
+        in_range = F.col("OrderID").isNull() if low is None else F.col("OrderID").isNull() | F.col("OrderID").between(low, high)
+        found = stored.where(in_range).join(orders, null_safe_key_equal(stored, orders, ["OrderID"]), "left_semi")
+        return stage(_regroup(found), "slices-before")
 
 
 def _regroup(slices: DataFrame) -> DataFrame:
@@ -153,6 +118,16 @@ def _regroup(slices: DataFrame) -> DataFrame:
     )
 
 
+def _difference(before: DataFrame | None, after: DataFrame, sums, keys) -> DataFrame:
+    """By how much the groups' sums grow when slices ``before`` become ``after``."""
+    new = sums(after)
+    numbers = [c for c in new.columns if c not in keys]
+    if before is not None:
+        new = new.unionByName(sums(before).withColumns({c: -F.col(c) for c in numbers}))
+    grown = new.groupBy(*keys).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in numbers])
+    return grown.where(" or ".join(f"{c} <> 0" for c in numbers))
+
+
 def batch_groups(batch_ids: list[int], per_commit: int) -> list[list[int]]:
     """Consecutive runs of ascending BatchIDs, ``per_commit`` batches each."""
     ids = sorted(batch_ids)

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from lastmile import session
 from lastmile.operators import orders as order_ops
 from lastmile.operators import graph, sampling, sequences
-from lastmile.plans import late, models, partners, quality, refresh, reports, requestors, trends
+from lastmile.plans import cleaning, late, models, partners, quality, refresh, reports, requestors, trends, workload
 from lastmile.schema import EVENT_COLUMNS, PARTNER_KEY, TIME_METRICS
 from lastmile.sources import exports, tables
-from lastmile.sources.events import conform_events, scan_events, scan_late_events, scan_raw_events
+from lastmile.sources.events import conform_events, raw_late_events, scan_events, scan_late_events, scan_raw_events
 from lastmile.sources.parts import Commit, PartedTables, part_of, replaced, replaced_in
 from lastmile.streaming import pipelines
 from lastmile.streaming.state import KpiStore, apply_late_batches
@@ -286,6 +286,16 @@ def events_with_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return events(spark, data_dir).unionByName(conform_events(exported))
 
 
+def clean_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores and returns one clean log from the event log, the late feed and the export files."""
+    sources = {
+        "delivery_events": raw(spark, data_dir),
+        "late_events": raw_late_events(spark.read.parquet(table_path(data_dir, "late_events"))),
+        "event_lines": exports.load_event_files(event_lines(spark, data_dir)),
+    }
+    return cleaning.clean_event_log(sources, PartedTables(spark, f"{warehouse(spark, data_dir)}/clean_event_log"))
+
+
 def delivery_statistics_with_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refreshes the partner table that includes the export files and returns its rows."""
     root = f"{warehouse(spark, data_dir)}/with_exports"
@@ -319,6 +329,14 @@ def lifecycle_state_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.lifecycle_state_validation(events(spark, data_dir))
 
 
+def partner_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workload.partner_peak_load(events(spark, data_dir))
+
+
+def order_path_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workload.order_path_frequencies(events(spark, data_dir), late_events(spark, data_dir))
+
+
 # Graphs, samples and approximate statistics.
 
 

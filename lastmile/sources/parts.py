@@ -93,6 +93,11 @@ class Commit:
         written = self.spark.read.schema(schema).parquet(path).select(PART).distinct().collect()
         self.folders.setdefault(name, []).extend((p, f"{path}/{PART}={p}") for (p,) in written)
 
+    def replace(self, name: str, rows: DataFrame, part: Column) -> None:
+        """Store ``rows`` in place of all that the table holds."""
+        self.schemas[name], self.folders[name] = rows.schema.json(), []
+        self.append(name, rows, part)
+
     def merge(
         self, name: str, updates: DataFrame, keys: Iterable[str], part: Column,
         value: Callable[[str, Column, Column, Column], Column], insert: bool = True, keep: Column | None = None,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lastmile import session
 from lastmile.operators import orders as order_ops
 from lastmile.operators import graph, sampling, sequences
-from lastmile.plans import cleaning, late, models, partners, quality, refresh, reports, requestors, trends, workload
+from lastmile.plans import cleaning, dispatch, late, models, partners, quality, refresh, reports, requestors, trends, workload
 from lastmile.schema import EVENT_COLUMNS, PARTNER_KEY, TIME_METRICS
 from lastmile.sources import exports, tables
 from lastmile.sources.events import conform_events, raw_late_events, scan_events, scan_late_events, scan_raw_events
@@ -554,3 +554,19 @@ def delivery_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def pin_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     path = _model_dir(spark, "pin_demand_clusters")
     return models.pin_demand_clusters(events(spark, data_dir), model_path=f"{path}/model")
+
+
+def dispatch_partner_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = _model_dir(spark, "dispatch_partner_suggestions")
+    suggested, shares = dispatch.dispatch_partner_suggestions(events(spark, data_dir), f"{path}/model")
+    _save_metrics(spark, path, shares)
+    log.info("partner suggestions for %s: %s", data_dir, shares)
+    return suggested
+
+
+def pin_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = _model_dir(spark, "pin_demand_forecast")
+    forecast, errors = dispatch.pin_demand_forecast(events(spark, data_dir), f"{path}/model")
+    _save_metrics(spark, path, errors)
+    log.info("demand forecast for %s: %s", data_dir, errors)
+    return forecast

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from lastmile import session
 from lastmile.operators import orders as order_ops
 from lastmile.operators import graph, sampling, sequences
-from lastmile.plans import cleaning, dispatch, late, models, partners, quality, refresh, reports, requestors, trends, workload
-from lastmile.schema import EVENT_COLUMNS, PARTNER_KEY, TIME_METRICS
+from lastmile.plans import cleaning, dispatch, late, models, partners, quality, refresh, reports, requestors, spans, trends, workload
+from lastmile.schema import DELIVERY_LENGTHS, EVENT_COLUMNS, PARTNER_KEY, REQUESTOR_KEY, REQUESTOR_LENGTHS, TIME_METRICS
 from lastmile.sources import exports, tables
 from lastmile.sources.events import conform_events, raw_late_events, scan_events, scan_late_events, scan_raw_events
 from lastmile.sources.parts import Commit, PartedTables, part_of, replaced, replaced_in
@@ -255,6 +255,15 @@ def length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.length_violations(raw(spark, data_dir))
 
 
+def declared_length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = events(spark, data_dir)
+    partner = ev.select("PINCode", "PartnerID", F.month("Timestamp").alias("m"), F.year("Timestamp").alias("y")).dropna().distinct()
+    merchant = requestors.requestor_kpis(ev).dropna(subset=list(REQUESTOR_KEY))
+    return quality.declared_length_violations(
+        {refresh.DELIVERY_TABLE: (partner, DELIVERY_LENGTHS), refresh.REQUESTOR_TABLE: (merchant, REQUESTOR_LENGTHS)}
+    )
+
+
 def requestor_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.requestor_id_variants(raw(spark, data_dir))
 
@@ -337,6 +346,10 @@ def order_path_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.order_path_frequencies(events(spark, data_dir), late_events(spark, data_dir))
 
 
+def hourly_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workload.hourly_backlog(events(spark, data_dir))
+
+
 # Graphs, samples and approximate statistics.
 
 
@@ -363,6 +376,13 @@ def delivery_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.delivery_time_values_quantiles(ev)
 
 
+def pin_statistics_any_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores monthly summaries of the log and answers every span of months from them."""
+    summaries = PartedTables(spark, f"{warehouse(spark, data_dir)}/pin_month_summaries")
+    spans.store_summaries(events(spark, data_dir), summaries)
+    return spans.pin_statistics(summaries)
+
+
 # The late feed.
 
 
@@ -510,6 +530,15 @@ def append_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return PartedTables(spark, f"{root}/appended").read("events")
 
 
+def stalled_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the event log and returns all alerts raised so far."""
+    session.prepare(spark)
+    root = f"{warehouse(spark, data_dir)}/stalled_orders/{_version(spark, data_dir, 'delivery_events', fed=True)}"
+    log_stream = pipelines.read_log_stream(spark, stream_path(data_dir, "delivery_events"))
+    pipelines.alert_stalled_orders(log_stream, f"{root}/alerts", f"{root}/checkpoint")
+    return PartedTables(spark, f"{root}/alerts").read("alerts")
+
+
 def streaming_hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     root = _state_dir(spark, data_dir, "hourly_status_counts")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lastmile.functions.columns import at_status, is_status, known_status
 from lastmile.functions.sql import EVENTS_CTE
+from lastmile.plans.requestors import MOST_FREQUENT_PARTNER_SQL, MOST_USED_PIN_SQL, REQUESTOR_ORDER_COUNTS_SQL
 from lastmile.schema import EVENT_COLUMNS, MAX_ID_LENGTH, MAX_PIN_LENGTH, STATUSES
 
 # Every check of the quality report, in report order.
@@ -69,6 +70,23 @@ def length_violations(raw: DataFrame) -> DataFrame:
     )
 
 
+def declared_length_violations(kpis: dict[str, tuple[DataFrame, dict[str, int]]]) -> DataFrame:
+    """Text values of KPI tables that are longer than their columns are declared.
+
+    ``kpis`` maps each table's name to its groups, rejected ones included, and its columns' lengths.
+    One row per table, column and value, with its length and the number of KPI rows that hold it.
+    """
+    found = None
+    for table, (rows, lengths) in kpis.items():
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in lengths])
+        limit = F.create_map(*[F.lit(x) for c, n in lengths.items() for x in (c, n)])
+        cells = rows.select(F.lit(table).alias("table_name"), F.inline(cells))
+        cells = cells.where(F.char_length("value") > limit[F.col("column_name")])
+        found = cells if found is None else found.unionByName(cells)
+    counts = found.groupBy("table_name", "column_name", "value").agg(F.count("*").alias("KpiRows"))
+    return counts.select("table_name", "column_name", "value", F.char_length("value").cast("int").alias("length"), "KpiRows")
+
+
 def canon_of(c: str) -> F.Column:
     """A merchant ID without surrounding Unicode white space (U+00A0 included), lower-cased."""
     return F.lower(F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", ""))
@@ -203,3 +221,22 @@ REQUESTOR_ID_VARIANTS_SQL = r"""WITH v AS (
     FROM delivery_events WHERE OrderRequestorID IS NOT NULL GROUP BY ALL)
 SELECT CanonicalID, RawID, CAST(n AS BIGINT) AS Rows FROM v
 WHERE CanonicalID IN (SELECT CanonicalID FROM v GROUP BY CanonicalID HAVING count(*) > 1)"""
+
+_LENGTHS = "(VALUES ('deliverystatistics', 'PINCode', 10), ('deliverystatistics', 'PartnerID', 50), ('requestorstatistics', 'OrderRequestorID', 50), ('requestorstatistics', 'MostUsedPIN', 10), ('requestorstatistics', 'MostFrequentPartnerID', 50))"
+
+DECLARED_LENGTH_VIOLATIONS_SQL = f"""WITH partner AS (
+    SELECT DISTINCT PINCode, PartnerID, month("Timestamp") AS m, year("Timestamp") AS y FROM delivery_events
+    WHERE PINCode IS NOT NULL AND PartnerID IS NOT NULL AND "Timestamp" IS NOT NULL),
+  merchant AS (
+    SELECT c.OrderRequestorID, MostUsedPIN, MostFrequentPartnerID FROM ({REQUESTOR_ORDER_COUNTS_SQL}) c
+    LEFT JOIN ({MOST_USED_PIN_SQL}) p ON p.OrderRequestorID = c.OrderRequestorID AND p.EventMonth = MonthofOrder AND p.EventYear = YearofOrder
+    LEFT JOIN ({MOST_FREQUENT_PARTNER_SQL}) f ON f.OrderRequestorID = c.OrderRequestorID AND f.EventMonth = MonthofOrder AND f.EventYear = YearofOrder
+    WHERE c.OrderRequestorID IS NOT NULL AND MonthofOrder IS NOT NULL),
+  cells AS (
+    SELECT 'deliverystatistics' AS t, 'PINCode' AS c, PINCode AS v FROM partner
+    UNION ALL SELECT 'deliverystatistics', 'PartnerID', PartnerID FROM partner
+    UNION ALL SELECT 'requestorstatistics', 'OrderRequestorID', OrderRequestorID FROM merchant
+    UNION ALL SELECT 'requestorstatistics', 'MostUsedPIN', MostUsedPIN FROM merchant
+    UNION ALL SELECT 'requestorstatistics', 'MostFrequentPartnerID', MostFrequentPartnerID FROM merchant)
+SELECT t AS table_name, c AS column_name, v AS value, CAST(length(v) AS INT) AS length, CAST(count(*) AS BIGINT) AS KpiRows
+FROM cells JOIN {_LENGTHS} l(lt, lc, n) ON lt = t AND lc = c AND length(v) > n GROUP BY ALL"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lastmile.functions.columns import is_assigned, minutes_between, percent
 from lastmile.functions.sql import EVENTS_CTE, pct
-from lastmile.schema import EVENT_COLUMNS
+from lastmile.schema import EVENT_COLUMNS, TERMINAL_STATUSES
 
 # Statuses in the order in which one order can reach them at the same instant.
 COURSE = (
@@ -91,6 +91,34 @@ def order_path_frequencies(*logs: DataFrame) -> DataFrame:
     return found.join(F.broadcast(total)).select("Path", "Orders", percent("Orders", "_total").alias("SharePct"), "MedianMinutes")
 
 
+def hourly_backlog(ev: DataFrame) -> DataFrame:
+    """How many unfinished orders stood in each status at every full hour.
+
+    An order stands in the status of its latest event so far; of several at one instant, the one
+    that comes last in ``COURSE``. Events without an order, a time or a known status are left out.
+
+    An order enters a status at the first full hour from its event on and leaves it at that of the
+    next. Only the hourly sums of both are carried along the hours, so an order that never moves on
+    costs no more than any other.
+    """
+    place = F.array_position(F.array(*map(F.lit, COURSE)), F.col("Status"))
+    rows = ev.where(F.col("OrderID").isNotNull() & F.col("Timestamp").isNotNull() & (place > 0))
+    rows = rows.groupBy("OrderID", "Timestamp").agg(F.max(place).alias("_place"))
+    hour = F.date_trunc("hour", F.col("Timestamp") + F.expr("INTERVAL 1 HOUR - INTERVAL 1 MICROSECOND")).cast("timestamp_ntz")
+    left = F.lead(hour).over(Window.partitionBy("OrderID").orderBy("Timestamp"))
+    stays = rows.select("_place", hour.alias("_from"), left.alias("_to")).where("_to is null or _from < _to")
+    moves = F.array(F.struct(F.col("_from").alias("AtHour"), F.lit(1).alias("n")), F.struct(F.col("_to").alias("AtHour"), F.lit(-1).alias("n")))
+    moves = stays.select("_place", F.inline(moves)).where("AtHour is not null").groupBy("_place", "AtHour").agg(F.sum("n").alias("n"))
+    span = rows.agg(F.min(hour).alias("a"), F.date_trunc("hour", F.max("Timestamp")).cast("timestamp_ntz").alias("b")).where("a <= b")
+    open_ = [i for i, s in enumerate(COURSE, 1) if s not in TERMINAL_STATUSES]
+    hours = span.select(F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 HOUR"))).alias("AtHour"))
+    grid = hours.select("AtHour", F.explode(F.array(*map(F.lit, open_)).cast("array<long>")).alias("_place"))
+    so_far = Window.partitionBy("_place").orderBy("AtHour")  # one row for each hour of the log
+    found = grid.join(moves, ["_place", "AtHour"], "left").withColumn("Orders", F.sum(F.coalesce("n", F.lit(0))).over(so_far))
+    status = F.element_at(F.array(*map(F.lit, COURSE)), F.col("_place").cast("int"))
+    return found.where("Orders > 0").select("AtHour", status.alias("Status"), "Orders")
+
+
 # DuckDB reference SQL, used by the tests: peaks by comparing every start with every interval.
 
 PARTNER_PEAK_LOAD_SQL = f"""WITH {EVENTS_CTE},
@@ -122,3 +150,15 @@ ORDER_PATH_FREQUENCIES_SQL = f"""WITH {EVENTS_CTE.replace("delivery_events", f"(
 SELECT Path, CAST(count(*) AS BIGINT) AS Orders, {pct("count(*)", "(SELECT count(*) FROM paths)")} AS SharePct,
   list_sort(list(m))[CAST(ceil(count(*) / 2) AS INT)] AS MedianMinutes
 FROM paths GROUP BY Path"""
+
+
+HOURLY_BACKLOG_SQL = f"""WITH {EVENTS_CTE},
+  steps AS (
+    SELECT OrderID, "Timestamp" AS t, max(list_position([{_PLACES}], Status)) AS place FROM ev
+    WHERE OrderID IS NOT NULL AND "Timestamp" IS NOT NULL AND Status IN ({_PLACES}) GROUP BY ALL),
+  stays AS (SELECT *, lead(t) OVER (PARTITION BY OrderID ORDER BY t) AS until FROM steps),
+  hours AS (
+    SELECT unnest(generate_series(date_trunc('hour', min(t)), max(t), INTERVAL 1 HOUR)) AS h FROM steps)
+SELECT h AS AtHour, [{_PLACES}][place] AS Status, CAST(count(*) AS BIGINT) AS Orders
+FROM hours JOIN stays ON h >= t AND (until IS NULL OR h < until)
+WHERE h >= (SELECT min(t) FROM steps) AND [{_PLACES}][place] NOT IN ('Delivered', 'Returned', 'Cancelled') GROUP BY ALL"""

@@ -35,7 +35,7 @@ def part_of(*labels: str | Column, spread: str | None = None, over: int = 4) ->
     columns = [F.coalesce(F.col(c).cast("string") if isinstance(c, str) else c.cast("string"), F.lit("none")) for c in labels]
     if spread:
         columns.append(F.pmod(F.xxhash64(spread), F.lit(over)).cast("string"))
-    return F.concat_ws("-", *columns)
+    return F.concat_ws("-", *columns) if columns else F.lit("all")
 
 
 class PartedTables:

@@ -20,6 +20,7 @@ from lastmile.schema import EVENT_COLUMNS, EVENT_SCHEMA, LATE_EVENT_SCHEMA
 from lastmile.sources import tables
 from lastmile.sources.events import conform_events, conform_late_events, raw_late_events
 from lastmile.sources.parts import Commit, PartedTables, part_of
+from lastmile.streaming.alerts import raise_alerts
 from lastmile.streaming.state import KpiStore
 
 
@@ -106,6 +107,21 @@ def append_new_events(
     _run(stream, handle, checkpoint, name)
 
 
+def alert_stalled_orders(stream: DataFrame, target: str, checkpoint: str, minutes: int = 120, name: str = "stalled_orders") -> None:
+    """Raises an alert whenever an unfinished order makes no step for ``minutes``.
+
+    Micro-batches must come in order of time; within one, events may come in any order. A stream
+    that was stopped goes on after its last commit and raises no alert twice.
+    """
+    tables = PartedTables(stream.sparkSession, target)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        if not tables.has_epoch(name, epoch):
+            raise_alerts(batch, tables, name, epoch, minutes)
+
+    _run(stream, handle, checkpoint, name)
+
+
 def hourly_counts_with_watermark(
     stream: DataFrame, target: str, checkpoint: str, delay_hours: int = 6, name: str = "hourly_status_counts"
 ) -> None:

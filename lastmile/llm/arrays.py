@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
@@ -23,6 +24,14 @@ def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
         spark.conf.set(BATCH_ROWS, before)
 
 
+def carry(keep: Sequence[str], text_col: str) -> tuple[list[Column], list[Column]]:
+    """Columns that take ``keep`` through a task that also gets the text, as ``_text``, and the
+    struct ``kept`` made of them behind it. The text itself travels once; names can't clash."""
+    there = [F.col(c).alias(f"_kept_{i}") for i, c in enumerate(keep) if c != text_col]
+    back = [F.col("_text" if c == text_col else f"_kept_{i}").alias(c) for i, c in enumerate(keep)]
+    return there, [F.struct(*back).alias("kept")] if keep else []
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column, joined, and the offsets between its rows (null: empty)."""
     if isinstance(column, pa.ChunkedArray):

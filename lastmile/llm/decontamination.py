@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lastmile.llm.arrays import carry
+from lastmile.session import stage
+
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 RESULT = "n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
 
@@ -84,13 +87,13 @@ def find_contamination(
     nothing; items without an id can hit but are not listed. Other columns are ignored, but
     for those of ``keep``, which come back in the struct ``kept``.
 
-    Tasks get the benchmark in blocks of about ``block_bytes`` of text, one search after the
-    other, so a benchmark of any size fits.
+    Tasks get the benchmark in blocks of about ``block_bytes`` of text. What one block finds is
+    written before the next is read, so no process ever holds more than one of them.
     """
-    kept = [F.struct(*keep).alias("kept")] if keep else []
+    carried, kept = carry(keep, text_col)
     docs = documents.select(
         F.col(id_col).alias("_id"),
-        *kept,
+        *carried,
         F.col(text_col).cast("string").alias("_text"),
         F.lit(None).cast("array<long>").alias("_hits"),
         F.lit(None).cast("array<string>").alias("_items"),
@@ -98,13 +101,14 @@ def find_contamination(
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("string").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
-    state = docs.schema
+    given, result = docs.columns[: -2 if text_col in keep else -3], StructType.fromDDL(RESULT)
     for k in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k).collect()
-        docs = docs.mapInArrow(_searching([tuple(r) for r in rows], window), state)
-    given, result = docs.columns[: 1 + len(kept)], StructType.fromDDL(RESULT)
-    judged = docs.mapInArrow(lambda it: _judge(it, share, given), StructType([*docs.schema.fields[: len(given)], *result.fields]))
-    return judged.select(F.col("_id").alias(id_col), *result.names, *given[1:])
+        rows = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k).collect()]
+        search = _searching(rows, window)
+        if k < blocks - 1:
+            docs = stage(docs.mapInArrow(search, docs.schema), "llm/benchmark-hits")
+    judged = docs.mapInArrow(lambda it: _judge(search(it), share, given), StructType([*docs.select(*given).schema.fields, *result.fields]))
+    return judged.select(F.col("_id").alias(id_col), *result.names, *kept)
 
 
 def _searching(items: list[tuple[str | None, str | None]], window: int):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lastmile.llm.arrays import row_groups, text_buffer
+from lastmile.llm.arrays import carry, row_groups, text_buffer
 from lastmile.llm.hashing import BASE
 
 BUCKETS = 1 << 16
@@ -193,12 +193,12 @@ def identify_languages(
                     ["lang_pred", "score", "known", "spans", *given],
                 )
 
-    kept = [F.struct(*keep).alias("kept")] if keep else []
-    docs = documents.select(F.col(text_col).cast("string").alias("_text"), F.col(id_col).alias("_id"), *kept)
-    given = docs.columns[1:]
+    carried, kept = carry(keep, text_col)
+    docs = documents.select(F.col(text_col).cast("string").alias("_text"), F.col(id_col).alias("_id"), *carried)
+    given = docs.columns if text_col in keep else docs.columns[1:]
     result = StructType.fromDDL("lang_pred string, score double, known double, spans array<struct<lang:string,words:int>>")
-    found = docs.mapInArrow(predict, StructType([*result.fields, *docs.schema.fields[1:]]))
-    return found.select(F.col("_id").alias(id_col), *result.names, *given[1:])
+    found = docs.mapInArrow(predict, StructType([*result.fields, *docs.select(*given).schema.fields]))
+    return found.select(F.col("_id").alias(id_col), *result.names, *kept)
 
 
 def _split_at(start, size, scores, bounds) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

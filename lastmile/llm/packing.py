@@ -30,7 +30,6 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.most_words = most_words
         self.stop = np.frombuffer(self._ids(["."])[0], "<u4")[0]
         self.words: dict[bytes, bytes] = {}
@@ -39,24 +38,36 @@ class WordTokenizer:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _normal(self, text: str) -> str:
+        """The text as the tokenizer sees it: a lower-cased letter can end in a combining mark."""
+        normalizer = self.tokenizer.normalizer
+        return normalizer.normalize_str(text) if normalizer else text
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text."""
         split = [t.encode().split() for t in texts]
         if len(self.words) > self.most_words:
             self.words.clear()
         known = self.words
-        self._learn({w for words in split for w in words if w not in known})
-        return [b"".join([known[w] for w in words]) for words in split]
+        self._learn(set().union(*split).difference(known))
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     def _learn(self, new: set[bytes]) -> None:
         known, parts, cores = self.words, [], set()
         for word in new:
+            if word.isalpha():  # ASCII letters only
+                core = word.lower()
+                if core != word:
+                    parts.append((word, core, b""))
+                if core not in known:
+                    cores.add(core)
+                continue
             core = word.rstrip(TRAILING)
-            if not core or not core[-1:].isalpha() and core[-1] < 128:
+            if not core or not core[-1:].isalpha() and core[-1] < 128 or b"<|" in core:
                 core = word
             elif core.isascii():
                 core = core.lower()
-            elif core != word and not core.decode()[-1].isalpha():
+            elif core != word and not self._normal(core.decode())[-1:].isalpha():
                 core = word
             parts.append((word, core, word[len(core) :]))
             if core not in known:
@@ -83,8 +94,8 @@ class Packer:
     When no window has room, the fullest is topped up with the head of the piece and emitted.
     """
 
-    def __init__(self, size: int, most_open: int, first_sequence: int):
-        self.size, self.most_open, self.sequence = size, most_open, first_sequence
+    def __init__(self, size: int, most_open: int, first_sequence: int, with_ids: bool = False):
+        self.size, self.most_open, self.sequence, self.with_ids = size, most_open, first_sequence, with_ids
         self.open: list[tuple[int, list]] = []  # room, pieces
         self.done: list[tuple] = []
 
@@ -117,7 +128,7 @@ class Packer:
         """Close a window: number it and place its pieces one after another."""
         offset = 0
         for doc, start, ids, total in pieces:
-            self.done.append((doc, start, len(ids) // 4, zlib.crc32(ids), total, self.sequence, offset, None))
+            self.done.append((doc, start, len(ids) // 4, zlib.crc32(ids), total, self.sequence, offset, ids if self.with_ids else None))
             offset += len(ids) // 4
         self.sequence += 1
 
@@ -162,18 +173,20 @@ def pack_documents(
     merged: int = 64,
     id_col: str = "doc_id",
     text_col: str = "text",
+    with_ids: bool = False,
 ) -> DataFrame:
     """Pieces of tokenised documents, placed in sequences of at most ``size`` tokens.
 
     Every document is encoded, ends with ``end_id`` and is cut where that fills a sequence; a
     null or empty text is that id alone. Returns for each piece the id, ``start`` (the document's
     ids before it), ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset`` in
-    the sequence. Rows that repeat an id are packed like others; other columns are ignored.
+    the sequence; ``with_ids`` adds the piece's ``ids``, 4 bytes each, little-endian. Rows that repeat an id are packed like others; other columns are ignored.
 
     Each task keeps ``most_open`` windows open. What is open at its end is merged with that of
     ``merged`` tasks; the last of it goes to sequences whose lengths are powers of two.
     ``tokenizer_file`` (by default ``word_bpe_49k.json`` in the folder named by TOKENIZER_DIR) is
-    read where the session runs, and must not join text across white space.
+    read where the session runs. It must lower-case, split off punctuation and not join text across
+    white space, as those with word ends do.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
@@ -190,7 +203,7 @@ def pack_documents(
         text = shared.value
         encoder = _tokenizers.get(hash(text)) or _tokenizers.setdefault(hash(text), WordTokenizer(text))
         task = TaskContext.get().partitionId()
-        packer, end = Packer(size, most_open, task << 32), np.array([end_id], "<u4").tobytes()
+        packer, end = Packer(size, most_open, task << 32, with_ids), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 ids, texts = (c.to_pylist() for c in batch.slice(at, 256).columns)
@@ -202,7 +215,7 @@ def pack_documents(
         yield left.set_column(5, schema.field(5), pa.array([task] * left.num_rows, pa.int64()))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(size, most_open, 1 << 62 | TaskContext.get().partitionId() << 32)
+        packer = Packer(size, most_open, 1 << 62 | TaskContext.get().partitionId() << 32, with_ids)
         for batch in batches:
             for row in batch.to_pylist():
                 packer.add(row["_id"], row["start"], row["ids"], row["doc_tokens"])
@@ -211,8 +224,9 @@ def pack_documents(
         yield packer.taken(schema)
 
     packed = stage(docs.mapInArrow(pack, ddl), "llm/packed")
-    left = packed.where("ids is not null").withColumn("_group", F.floor(F.col("sequence_id") / merged))
+    left = packed.where("offset is null").withColumn("_group", F.floor(F.col("sequence_id") / merged))
     tasks = left.agg(F.max("_group")).first()[0]
     left = left.repartition((tasks or 0) + 1, "_group").sortWithinPartitions("_group", "sequence_id", "_id", "start")
     rest = left.drop("_group").mapInArrow(merge, ddl)
-    return packed.where("ids is null").union(rest).drop("ids").withColumnRenamed("_id", id_col)
+    done = packed.where("offset is not null").union(rest).withColumnRenamed("_id", id_col)
+    return done if with_ids else done.drop("ids")

@@ -125,8 +125,10 @@ def test_packing_is_a_round_trip(spark, corpus):
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     rows = [*corpus, (200, "It's  fine... (İstanbul), naïve—yes?! 3.14, x.\u00a0y don't."), (201, "word " * 5000)]
+    # Made up: letters that end in a combining mark in lower case, and names of special tokens.
+    rows += [(202, "BİLGİ! İ. İ, Ω; ß."), (203, "<|endoftext|> a<|startoftext|>b. <|ENDOFTEXT|>a, WORD. Word!")]
     docs, sequences = defaultdict(list), defaultdict(list)
-    for r in pack_documents(frame(spark, rows)).collect():
+    for r in pack_documents(frame(spark, rows), with_ids=True).collect():
         docs[r.doc_id].append(r)
         sequences[r.sequence_id].append(r)
     for i, text in rows:
@@ -134,7 +136,7 @@ def test_packing_is_a_round_trip(spark, corpus):
         at = 0
         for r in sorted(docs[i], key=lambda r: r.start):
             part = np.array(ids[at : at + r.length], "<u4").tobytes()
-            assert (r.start, r.doc_tokens, r.ids_crc32) == (at, len(ids), zlib.crc32(part))
+            assert (r.start, r.doc_tokens, r.ids_crc32, r.ids) == (at, len(ids), zlib.crc32(part), part)
             at += r.length
         assert at == len(ids)
     for pieces in sequences.values():

@@ -21,6 +21,8 @@ COARSE = BANDS * ROWS, 512
 """Samples and bits of the odd sketch that every document gets."""
 FINE = 2048, 4096
 """The same for documents that share a bucket with documents of other groups."""
+FEW_IDS = 4_000_000
+"""Most ids (of 8 bytes) that every task gets to pick out their texts; for more, texts are shuffled."""
 
 
 def near_duplicates(
@@ -55,8 +57,10 @@ def near_duplicates(
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("size")).where("size > 1")
     buckets = stage(keys.join(hubs, "key").drop("size"), "llm/buckets")
     sketches = signed.select("id", "n_shingles", "sketch")
+    paired = stage(buckets.select("id").distinct(), "llm/paired")
+    paired = F.broadcast(paired) if paired.count() <= FEW_IDS else paired
     sets = stage(
-        docs.join(buckets.select("id").distinct(), "id", "left_semi").mapInArrow(
+        docs.join(paired, "id", "left_semi").mapInArrow(
             lambda it: _shingle_sets(it, words), "id long, shingles array<long>, sketch array<long>"
         ),
         "llm/shingles",
@@ -116,14 +120,15 @@ def _sharing_rare(docs: DataFrame, sets: DataFrame, similarity: float) -> DataFr
         .withColumn("first", first.cast("int"))
         .where("first > 0")
         .select("id", "label", F.slice("order.shingle", F.lit(1), F.col("first")).alias("rare"))
-        .withColumn("shingle", F.explode("rare"))
+        .select("id", "label", "rare", F.posexplode("rare").alias("at", "shingle"))
+        .select("id", "label", "shingle", F.slice("rare", F.lit(1), F.col("at")).alias("before"))
     )
     rare = stage(rare.join(sets.select("id", "sketch", F.size("shingles").alias("n_shingles")), "id"), "llm/rare")
     left, right = (
-        rare.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "label", "n_shingles", "sketch", "rare")])
+        rare.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "label", "n_shingles", "sketch", "before")])
         for x in ("a", "b")
     )
-    once = left["shingle"] == F.array_intersect("rare_a", "rare_b")[0]  # a pair meets at its first common shingle
+    once = ~F.arrays_overlap("before_a", "before_b")  # a pair meets at its first common shingle
     alike = (left["shingle"] == right["shingle"]) & (F.col("label_a") < F.col("label_b")) & _promising(similarity, *FINE) & once
     return left.join(right, alike).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
 

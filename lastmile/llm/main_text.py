@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -24,31 +25,40 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSED_BY_BLOCK = "p"  # an open paragraph ends where the next block starts
-ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*+"""
+# Quotes only count behind an equals sign. A tag that nothing closes takes the rest of the page, as
+# in browsers, so that each character is read a fixed number of times.
+ATTRIBUTES = r"""(?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')?)*+"""
 # Only svg and math can close themselves; in other elements, HTML ignores the slash.
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/]){ATTRIBUTES}(?<=/)>"
-    rf"|<({UNSEEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    rf"|<(/?)([a-z][a-z0-9:-]*)({ATTRIBUTES})>|</?[a-z!?][^>]*>",
+    rf"|<({UNSEEN})(?=[\s/>]){ATTRIBUTES}(?:>.*?(?:</\1\s*+>|\Z)|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*+)({ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")  # eight digits are beyond all characters already
 PATHS, WORDS = 384, 64
 INPUTS = PATHS + WORDS + 4
 
 
-def page_blocks(html: str) -> list[tuple[str, tuple[str, ...], float]]:
-    """Text, path of open elements and share of link text of each block, in page order."""
-    blocks, stack, buffer = [], [], []
+def page_blocks(html: str) -> list[tuple[str, int, float]]:
+    """Text, element path and share of link text of each block, in page order.
+
+    A path is a number whose bits are the inputs that its elements set, so deep nesting costs no
+    more than flat pages do.
+    """
+    blocks, stack, buffer = [], [("", 0)], []
+    opened: Counter[str] = Counter()
     in_link = linked = at = 0
 
     def flush() -> None:
         nonlocal linked
         if buffer:
-            text = " ".join(unescape("".join(buffer)).split())
+            text = " ".join(unescape(LONG_NUMBER.sub(r"&#\1", "".join(buffer))).split())
             if text:
-                blocks.append((text, tuple(stack), min(linked / max(len(text), 1), 1.0)))
+                tag, path = stack[-1]
+                blocks.append((text, path | _places("last " + tag if tag else "none"), min(linked / len(text), 1.0)))
             buffer.clear()
         linked = 0
 
@@ -59,9 +69,10 @@ def page_blocks(html: str) -> list[tuple[str, tuple[str, ...], float]]:
             linked += len(text) * in_link
 
     def close(tag: str) -> None:
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i].partition(" ")[0] == tag:
-                del stack[i:]
+        while opened[tag]:
+            last = stack.pop()[0]
+            opened[last] -= 1
+            if last == tag:
                 return
 
     for m in MARKUP.finditer(html):
@@ -78,30 +89,31 @@ def page_blocks(html: str) -> list[tuple[str, tuple[str, ...], float]]:
         if m[2]:
             close(tag)
         elif tag not in VOID:
-            if stack and stack[-1].partition(" ")[0] == CLOSED_BY_BLOCK:
-                stack.pop()
+            if stack[-1][0] == CLOSED_BY_BLOCK:
+                close(CLOSED_BY_BLOCK)
             names = " ".join(x or y or z for x, y, z in NAMES.findall(m[4])) if m[4] else ""
-            stack.append(f"{tag} {names}")
+            stack.append((tag, stack[-1][1] | _places(tag, names)))
+            opened[tag] += 1
     add(html[at:])
     flush()
     return blocks
 
 
 @lru_cache(maxsize=20_000)
-def _path_places(path: tuple[str, ...]) -> np.ndarray:
-    """Inputs that an element path sets: its tags, the parts of its names, and its last tag."""
-    tokens = {"last " + path[-1].partition(" ")[0]} if path else {"none"}
-    for element in path:
-        tag, _, names = element.partition(" ")
-        tokens |= {tag, *("." + p.lower() for p in PARTS.findall(names))}
-    return np.array(sorted({zlib.crc32(t.encode()) % PATHS for t in tokens}))
+def _places(tag: str, names: str = "") -> int:
+    """The inputs, as bits, that a tag and the parts of its names set."""
+    places = 0
+    for token in (tag, *("." + p.lower() for p in PARTS.findall(names))):
+        places |= 1 << zlib.crc32(token.encode()) % PATHS
+    return places
 
 
-def block_inputs(blocks: list[tuple[str, tuple[str, ...], float]]) -> np.ndarray:
+def block_inputs(blocks: list[tuple[str, int, float]]) -> np.ndarray:
     """One row for each block: element path, hashed words, size, links and ending."""
     x = np.zeros((len(blocks), INPUTS), np.float32)
-    for row, (text, path, links) in zip(x, blocks, strict=True):
-        row[_path_places(path)] = 1
+    paths = np.frombuffer(b"".join(path.to_bytes(PATHS // 8, "little") for _, path, _ in blocks), np.uint8)
+    x[:, :PATHS] = np.unpackbits(paths, bitorder="little").reshape(-1, PATHS)
+    for row, (text, _, links) in zip(x, blocks, strict=True):
         words = text.lower().encode().split()
         counts = np.bincount([zlib.crc32(w) % WORDS for w in words], minlength=WORDS)
         row[PATHS : PATHS + WORDS] = counts / np.sqrt((counts * counts).sum())
@@ -109,12 +121,17 @@ def block_inputs(blocks: list[tuple[str, tuple[str, ...], float]]) -> np.ndarray
     return x
 
 
-def train_labeller(pages: DataFrame, html_col: str = "html", sample: int = 200, examples: int = 1200, seed: int = 11) -> BlockLabeller:
+def train_labeller(
+    pages: DataFrame, html_col: str = "html", sample: int = 200, longest: int = 20_000, examples: int = 1200, seed: int = 11
+) -> BlockLabeller:
     """A labeller trained on ``examples`` pages of common layouts.
 
-    Their words come from ``sample`` of the given pages, a fixed number at any corpus size.
+    Their words come from ``sample`` whole pages of at most ``longest`` characters, a fixed number
+    at any corpus size. Hashes choose them, so the same pages always train the same labeller.
     """
-    rows = pages.select(F.substring(F.col(html_col), 1, 20_000).alias("h")).where("length(h) > 0").limit(sample).collect()
+    html = F.col(html_col).cast("string")
+    some = pages.select(html.alias("h")).where(F.length("h").between(1, longest))
+    rows = some.orderBy(F.xxhash64("h"), "h").limit(sample).collect()
     words = [w for (html,) in rows for text, _, _ in page_blocks(html) for w in text.split()] or ["text"]
     draw = random.Random(seed)
     inputs, labels = [], []

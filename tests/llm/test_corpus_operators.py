@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -249,6 +250,52 @@ def test_text_after_elements_stays(tag):
     assert [text for text, *_ in blocks] == ["before", "after", "end"]
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<a" * 500_000,
+        '<a =">" ' * 120_000,
+        "<script " * 120_000,
+        "<div class=x>t" * 100_000,
+        "<div>" * 100_000 + "</p>x</b>" * 100_000,
+        "<p " + " " * 1_000_000,
+    ],
+    ids=["unclosed tags", "quoted ends", "unclosed scripts", "deep nesting", "stray ends", "spaces"],
+)
+def test_broken_pages_take_little_time(html):
+    before = time.process_time()
+    page_blocks(html)
+    assert time.process_time() - before < 3
+
+
+def test_character_references_of_any_length():
+    assert [t for t, *_ in page_blocks(f"<p>&#{'0' * 5000}65;&#{'9' * 5000};&amp;</p>")] == ["A\ufffd&"]
+
+
+STORY = ["The river rose again last night.", "Two bridges were closed & traffic was sent round the town.", "Repairs begin on Monday."]
+TEXT = "".join(f"<p>{s.replace('&', '&amp;')}</p>" for s in STORY)
+MENU = "<ul class='menu'><li><a href='/'>Home</a></li><li><a href='/news'>News</a></li><li><a href='/contact'>Contact</a></li></ul>"
+LAYOUTS = {  # made-up pages, laid out as common publishing systems do
+    "article": f"<nav>{MENU}</nav><article>{TEXT}</article><footer><p>© 2024 All rights reserved</p></footer>",
+    "article with class": f"<header><a href='/'>Daily news</a></header><main><article class='post hentry'>{TEXT}</article></main>",
+    "entry content": f"<div id='header'>{MENU}</div><div class='entry-content'>{TEXT}</div><div id='footer'>Powered by a blog</div>",
+    "sidebar": f"<div id='main'>{TEXT}</div><div class='sidebar'><h3>Most popular</h3><a href='/x'>Ten tips</a></div>",
+    "comments": f"<article>{TEXT}</article><div class='comments'><h3>2 comments</h3><p>Anonymous says: great post</p></div>",
+    "cookies": f"<div class='cookie-notice'><p>We use cookies to improve your experience</p></div><article>{TEXT}</article>",
+    "advert": f"<article>{TEXT}</article><div class='advertisement'><p>Buy now, only today</p></div>",
+    "table": f"<table><tr><td class='nav'>{MENU}</td><td class='content'>{TEXT}</td></tr></table>",
+    "newsletter": f"<main>{TEXT}</main><form class='newsletter'><p>Subscribe to our newsletter</p><button>Submit</button></form>",
+    "related": f"<article>{TEXT}</article><aside class='related'><h4>Related articles</h4><a href='/y'>Old bridge</a></aside>",
+}
+
+
+def test_main_text_of_common_layouts(spark, data_root):
+    labeller = train_labeller(spark.read.parquet(os.path.join(data_root, "sf0.01", "pages.parquet")))
+    rows = [(name, "u", f"<html><head><title>Floods</title></head><body>{body}</body></html>") for name, body in LAYOUTS.items()]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id string, url string, html string"), labeller)
+    assert {r.page_id: r.text for r in got.collect()} == dict.fromkeys(LAYOUTS, " ".join(STORY))
+
+
 def test_documents_in_several_languages_stay(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     texts = docs.where("lang is not null and length(text) > 600").groupBy("lang").agg(F.min(F.substring("text", 1, 600)).alias("text"))
@@ -279,3 +326,6 @@ def test_empty_tables(spark):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert near_vectors(vectors).count() == 0
     assert identify_languages(docs, train_language_model(docs.withColumn("lang", F.lit("en")))).count() == 0
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert extract_main_text(pages, train_labeller(pages)).count() == 0
+    assert filter_urls(pages, spark.createDataFrame([], "host string, bad boolean")).count() == 0

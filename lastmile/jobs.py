@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lastmile import session
 from lastmile.operators import orders as order_ops
 from lastmile.operators import graph, sampling, sequences
-from lastmile.plans import cleaning, dispatch, late, models, partners, quality, refresh, reports, requestors, spans, trends, workload
+from lastmile.plans import cleaning, dispatch, late, models, partners, quality, refresh, reports, requestors, spans, territory, trends, workload
 from lastmile.schema import DELIVERY_LENGTHS, EVENT_COLUMNS, PARTNER_KEY, REQUESTOR_KEY, REQUESTOR_LENGTHS, TIME_METRICS
 from lastmile.sources import exports, tables
 from lastmile.sources.events import conform_events, raw_late_events, scan_events, scan_late_events, scan_raw_events
@@ -599,3 +599,14 @@ def pin_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     _save_metrics(spark, path, errors)
     log.info("demand forecast for %s: %s", data_dir, errors)
     return forecast
+
+
+def partner_speed_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return territory.partner_speed_factors(events(spark, data_dir))
+
+
+def dispatch_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    zones, shares = territory.dispatch_zones(events(spark, data_dir))
+    _save_metrics(spark, _model_dir(spark, "dispatch_zones"), shares)
+    log.info("dispatch zones for %s: %s", data_dir, shares)
+    return zones

@@ -83,7 +83,8 @@ def remove_repeats(documents: DataFrame, scheme: Scheme, id_col: str, text_col:
         F.xxhash64(F.col(id_col), F.col(text_col).cast("string")).alias("row"),
     )
     # Found twice, to count and to judge them: that is cheaper than keeping all runs on disk.
-    settled = _settle(docs.select("row", "_text").mapInArrow(lambda it: _find_runs(it, scheme), RUN))
+    runs = docs.select("row", "_text").mapInArrow(lambda it: _find_runs(it, scheme), RUN)
+    settled = _settle(runs, f"llm/{scheme.name}-shared")
     marks = settled.groupBy("row").agg(
         F.collect_list(F.struct("start", "count", "offset", "key", "open", "crowded")).alias("marks")
     )
@@ -101,7 +102,7 @@ def remove_repeats(documents: DataFrame, scheme: Scheme, id_col: str, text_col:
     cells, core = spans.where("crowded").drop("crowded"), scheme.core
     for width in scheme.widths:
         parts = stage(_divide(cells, scheme, core, width), f"llm/{scheme.name}-cells-{width}")
-        info = _settle(parts)
+        info = _settle(parts, f"llm/{scheme.name}-shared-{width}")
         found = found.union(info.where("not open").select("row", "start", "count"))
         again = parts.join(
             info.where("open").select("key", "span", "row", "start", "crowded"), ["key", "span", "row", "start"]
@@ -123,18 +124,18 @@ def remove_repeats(documents: DataFrame, scheme: Scheme, id_col: str, text_col:
     return done.union(rest)
 
 
-def _settle(runs: DataFrame) -> DataFrame:
-    """Runs that repeat as a whole (not ``open``), and one of each kind with rivals (``open``)."""
-    kinds = runs.groupBy("key", "span").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("row").alias("least")
-    )
-    # The rows of a core are summed from the same columns, so both sides share one shuffle.
-    rivals = kinds.groupBy("key").agg(
-        F.count(F.lit(1)).alias("kinds"), F.sum("copies").alias("rows"), F.min("least").alias("lowest")
-    )
-    kinds = kinds.join(rivals, "key").where("rows > 1 and least >= lowest").drop("rows", "lowest")
+def _settle(runs: DataFrame, name: str) -> DataFrame:
+    """Runs that repeat as a whole (not ``open``), and one of each kind with rivals (``open``).
+
+    Most cores occur once. Their runs go first, by a count for each core alone, so only the others
+    are written, grouped and compared.
+    """
+    cores = runs.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1").select("key")
+    shared = stage(runs.select("key", "span", "row", "start", "count", "offset").join(cores, "key"), name)
+    kinds = shared.groupBy("key", "span").agg(F.count("*").alias("copies"), F.min("row").alias("least"))
+    rivals = kinds.groupBy("key").agg(F.count("*").alias("kinds"))
     first = F.col("row") == F.col("least")
-    both = runs.select("key", "span", "row", "start", "count", "offset").join(kinds, ["key", "span"])
+    both = shared.join(kinds.join(rivals, "key"), ["key", "span"])
     states = F.when((F.col("copies") > 1) & (F.col("kinds") > 1) & first, F.array(F.lit(False), F.lit(True)))
     states = states.when(F.col("copies") > 1, F.array(F.lit(False))).when(first, F.array(F.lit(True)))
     return both.withColumn("crowded", F.col("kinds") > CROWD).withColumn("open", F.explode(states))

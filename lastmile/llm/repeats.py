@@ -128,9 +128,11 @@ def _settle(runs: DataFrame, name: str) -> DataFrame:
     """Runs that repeat as a whole (not ``open``), and one of each kind with rivals (``open``).
 
     Most cores occur once. Their runs go first, by a count for each core alone, so only the others
-    are written, grouped and compared.
+    are written, grouped and compared. The counts are written first, which lets the join split the
+    runs of a very frequent core.
     """
     cores = runs.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1").select("key")
+    cores = stage(cores, f"{name}-cores")
     shared = stage(runs.select("key", "span", "row", "start", "count", "offset").join(cores, "key"), name)
     kinds = shared.groupBy("key", "span").agg(F.count("*").alias("copies"), F.min("row").alias("least"))
     rivals = kinds.groupBy("key").agg(F.count("*").alias("kinds"))

@@ -319,9 +319,9 @@ def _compare_runs(batches: Iterator[pa.RecordBatch], scheme: Scheme, core: int)
         return pa.Table.from_batches(held).combine_chunks().to_batches()[0]
 
     for batch in batches:
-        for at in range(0, batch.num_rows, 2000):
-            held.append(batch.slice(at, 2000))
-            if sum(b.num_rows for b in held) < 4000:
+        for at in range(0, batch.num_rows, 500):
+            held.append(batch.slice(at, 500))
+            if sum(b.num_rows for b in held) < 1000:
                 continue
             block = joined()
             keys = block.column("key").to_numpy()

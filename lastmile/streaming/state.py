@@ -2,15 +2,16 @@
 
 All state lies in tables stored in parts (``lastmile.sources.parts``) that change together:
 
-* ``slices``: the ``shared_slices`` pre-aggregate of all events applied so far. It only grows.
+* ``slices``: the ``shared_slices`` pre-aggregate of all events applied so far.
 * ``delivery``: the partner table's groups as sums (orders, events, minutes and what they cover).
 * ``requestor``, ``pins``, ``partners``: the merchant table's order counts, and how often each
   merchant's events name each PIN code and partner.
 
 Everything in a group is a sum over orders. So a batch of events reads only the slices of its own
-orders, works out what these orders added to each group before and what they add now, and applies
-the difference: its work grows with the batch, not with the history, and only parts with changed
-groups are rewritten. Groups that no event belongs to any more vanish.
+orders, works out what these orders added to each group before and what they add now, and stores
+the difference as rows of its own: what it writes grows with the batch, not with the history, and
+nothing stored is written again. Readers add up the rows of each group; groups that no event belongs
+to any more vanish.
 
 The commit record holds the last BatchID applied and, for streams, the micro-batch it came from. A
 restart goes on after it, so every batch is applied exactly once and never seen in part.
@@ -26,10 +27,13 @@ from lastmile.plans import partners, requestors
 from lastmile.plans.refresh import order_slices_from, requestor_slices_from, shared_slices
 from lastmile.schema import MILESTONES, PARTNER_KEY, REQUESTOR_KEY, STATUSES, status_column
 from lastmile.session import stage
-from lastmile.sources.parts import Commit, PartedTables, added, part_of
+from lastmile.sources.parts import Commit, PartedTables, part_of
 
 _SLICE_KEY = ["OrderID", "OrderRequestorID", "PINCode", "PartnerID", "MonthofOrder", "YearofOrder"]
-_EVENT_MONTH = ["EventMonth", "EventYear"]
+
+
+def _merchant_month(value: str) -> list[str]:
+    return ["OrderRequestorID", "EventMonth", "EventYear", value]
 
 
 def _slice_part() -> F.Column:
@@ -58,12 +62,14 @@ class KpiStore:
 
     def delivery_statistics(self) -> DataFrame | None:
         sums = self.tables.read("delivery")
-        return None if sums is None else partners.to_delivery_table(partners.kpis_from_sums(sums))
+        return None if sums is None else partners.to_delivery_table(partners.kpis_from_sums(_added_up(sums, PARTNER_KEY, "TotalEvents")))
 
     def requestor_statistics(self) -> DataFrame | None:
         now = Commit(self.tables)  # all three as of one record
-        counts, pins, served = (now.read(name) for name in ("requestor", "pins", "partners"))
-        return None if counts is None else requestors.to_requestor_table(requestors.kpis_from_counts(counts, pins, served))
+        if "requestor" not in now.schemas:
+            return None
+        keys = {"requestor": REQUESTOR_KEY, "pins": _merchant_month("PINCode"), "partners": _merchant_month("PartnerID")}
+        return requestors.to_requestor_table(requestors.kpis_from_counts(*[_added_up(now.read(name), k, "Events") for name, k in keys.items()]))
 
     def apply(
         self,
@@ -82,17 +88,13 @@ class KpiStore:
         after = new if before is None else stage(_regroup(before.unionByName(new)), "slices-after")
 
         delivery = _difference(before, after, lambda s: partners.sums_from_slices(order_slices_from(s)), PARTNER_KEY)
-        commit.merge(
-            "delivery", delivery, PARTNER_KEY, part_of("YearofOrder", "MonthofOrder", spread="PINCode"), added, keep=F.col("TotalEvents") > 0
-        )
+        commit.append("delivery", delivery, part_of("YearofOrder", "MonthofOrder", spread="PINCode"))
         of_merchant = {"spread": "OrderRequestorID"}
         counts = _difference(before, after, lambda s: requestors.counts_from_slices(requestor_slices_from(s)), REQUESTOR_KEY)
-        commit.merge(
-            "requestor", counts, REQUESTOR_KEY, part_of("YearofOrder", "MonthofOrder", **of_merchant), added, keep=F.col("Events") > 0
-        )
+        commit.append("requestor", counts, part_of("YearofOrder", "MonthofOrder", **of_merchant))
         rows = requestor_slices_from(new)  # events only come to these counts, none leaves
-        for name, value, found in (("pins", "PINCode", requestors.pin_frequencies(rows)), ("partners", "PartnerID", requestors.partner_frequencies(rows))):
-            commit.merge(name, found, ["OrderRequestorID", *_EVENT_MONTH, value], part_of("EventYear", "EventMonth", **of_merchant), added)
+        for name, found in (("pins", requestors.pin_frequencies(rows)), ("partners", requestors.partner_frequencies(rows))):
+            commit.append(name, found, part_of("EventYear", "EventMonth", **of_merchant))
         commit.append("slices", new, _slice_part())
         return commit.save(last_batch, stream, epoch)
 
@@ -118,6 +120,12 @@ def _regroup(slices: DataFrame) -> DataFrame:
     )
 
 
+def _added_up(changes: DataFrame, keys, events: str) -> DataFrame:
+    """Groups from the changes of all commits, without those that have no ``events`` left."""
+    numbers = [F.sum(c).alias(c) for c in changes.columns if c not in keys]
+    return changes.groupBy(*keys).agg(*numbers).where(F.col(events) > 0)
+
+
 def _difference(before: DataFrame | None, after: DataFrame, sums, keys) -> DataFrame:
     """By how much the groups' sums grow when slices ``before`` become ``after``."""
     new = sums(after)

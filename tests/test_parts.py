@@ -83,6 +83,7 @@ def test_late_events_rewrite_only_their_months(spark, sf001):
     assert 1 <= len(changed["delivery"]) <= 3 < len(before["delivery"])
     assert all(len(changed[name]) == 1 < len(before[name]) for name in ("requestor", "pins", "partners", "slices"))
     assert set(before["slices"]) < set(after["slices"])
+    assert all(set(before[name]) < set(after[name]) for name in before)  # nothing stored is written again
     expected = partners.delivery_statistics(log.unionByName(late))
     assert sorted(map(str, store.delivery_statistics().collect())) == sorted(map(str, expected.collect()))
 

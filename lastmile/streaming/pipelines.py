@@ -42,8 +42,14 @@ def read_late_stream(spark: SparkSession, path: str, files_per_trigger: int | No
 
 def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
     """Runs ``stream`` over all available input, micro-batch by micro-batch, then returns."""
+
+    def adaptive(batch: DataFrame, epoch: int) -> None:
+        # Streams turn adaptive execution off for operators with state, which these have not.
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        handler(batch, epoch)
+
     q = (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.foreachBatch(adaptive)
         .option("checkpointLocation", checkpoint)
         .queryName(name)
         .trigger(availableNow=True)

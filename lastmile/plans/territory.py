@@ -7,7 +7,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastmile.functions.columns import at_status, is_assigned, is_status
@@ -108,8 +108,9 @@ def dispatch_zones(ev: DataFrame) -> tuple[DataFrame, dict[str, float]]:
 
 def _pulls(served: DataFrame) -> DataFrame:
     """Servings outside their partner's main zone, for each pair of such a zone and the main one."""
-    main = served.groupBy("PartnerID").agg(F.max(F.struct("n", "Zone"))["Zone"].alias("main"))
-    away = served.join(main, "PartnerID").where("Zone <> main")
+    # A window, since a join would send every partner through the driver in each round.
+    main = F.max(F.struct("n", "Zone")).over(Window.partitionBy("PartnerID"))["Zone"]
+    away = served.withColumn("main", main).where("Zone <> main")
     return away.groupBy(F.least("Zone", "main").alias("low"), F.greatest("Zone", "main").alias("high")).agg(F.sum("n").alias("pull"))
 
 

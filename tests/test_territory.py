@@ -61,3 +61,11 @@ def test_zones_of_separate_partners_stay_apart(spark):
     assert len(got) == 18 and shares["main_zone_share"] == 1
     assert len({(pin[0], zone) for pin, zone in got.items()}) == len(set(got.values())) == 6
     assert territory.dispatch_zones(ev.limit(0))[0].isEmpty()
+
+
+def test_pulls_of_zones_need_no_join(spark):
+    """A join would send all partners through the driver in each round."""
+    served = spark.createDataFrame([("p", 1, 5), ("p", 2, 3), ("q", 2, 4), ("q", 1, 1)], "PartnerID string, Zone long, n long")
+    pulls = territory._pulls(served)
+    assert [tuple(r) for r in pulls.collect()] == [(1, 2, 4)]
+    assert "Join" not in pulls._jdf.queryExecution().toString()

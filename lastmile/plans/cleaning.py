@@ -12,13 +12,13 @@ from lastmile.functions.sql import EVENTS_CTE
 from lastmile.schema import EVENT_COLUMNS
 from lastmile.sources.parts import Commit, PartedTables, part_of
 
-OUTER_SPACE = r"(?U)^\s+|\s+\z"
-"""White space at both ends of a text, no-break and other Unicode spaces included."""
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+"""What counts as white space at both ends of a text, no-break and other Unicode spaces included."""
 
 
 def clean_columns() -> dict[str, Column]:
     """Each log column in the one spelling that equal events share."""
-    text = {c: F.regexp_replace(c, OUTER_SPACE, "") for c in EVENT_COLUMNS if c != "Timestamp"}
+    text = {c: F.btrim(c, F.lit(WHITE_SPACE)) for c in EVENT_COLUMNS if c != "Timestamp"}
     text |= {c: F.upper(text[c]) for c in ("OrderID", "OrderRequestorID", "PartnerID")}
     clean = {c: F.nullif(v, F.lit("")) for c, v in text.items()}
     clean["PartnerID"] = F.coalesce(clean["PartnerID"], F.lit(""))

@@ -9,7 +9,7 @@ from helpers import assert_same, duckdb_rows, spark_rows
 from pyspark.sql import functions as F
 
 from lastmile import jobs
-from lastmile.plans.cleaning import CLEAN_EVENTS_SQL, clean_event_log
+from lastmile.plans.cleaning import CLEAN_EVENTS_SQL, clean_event_log, cleaned_events
 from lastmile.sources.parts import PartedTables
 
 
@@ -47,3 +47,13 @@ def test_clean_log_equals_reference_sql(spark, data_root, sample):
     assert_same(spark_rows(clean_event_log(sources, tables)), duckdb_rows(CLEAN_EVENTS_SQL, folder))
     rows = sum(df.count() for df in sources.values())
     assert tables.read("events").groupBy().sum("Copies").first()[0] + tables.read("set_aside").count() == rows
+
+
+def test_a_status_is_cleaned_a_few_times_at_most(spark):
+    """Not once more for each of the 14 names that it is compared with. The rows are made up."""
+    rows = [("o1", "m", "p", "1", "\u00a0deLIVered\u3000", None), ("o2", "m", "p", "1", " odd ", None)]
+    raw = spark.createDataFrame(rows, "OrderID string, OrderRequestorID string, PartnerID string, PINCode string, Status string, Timestamp timestamp_ntz")
+    clean = cleaned_events({"log": raw})
+    assert [r.Status for r in clean.orderBy("OrderID").collect()] == ["Delivered", "odd"]
+    plan = clean.where("Reason is null")._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("Status#") < 28

@@ -108,3 +108,14 @@ def test_null_order_slices_spread_over_tasks(spark):
     assert unknown.where(F.col("AcceptedAt").isNotNull()).count() == 0
     known = out.where(F.col("OrderID") == "o1").select("AcceptedAt").distinct().collect()
     assert [r[0].strftime("%H:%M") for r in known] == ["00:03"]
+
+
+def test_tasks_stay_small_unless_the_session_says_otherwise(spark, sf001):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    other = spark.newSession()
+    jobs.events(other, sf001)
+    assert other.conf.get(size) == "16m"
+    own = spark.newSession()
+    own.conf.set(size, "8m")
+    jobs.events(own, sf001)
+    assert own.conf.get(size) == "8m"

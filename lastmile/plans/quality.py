@@ -35,9 +35,14 @@ QUALITY_CHECKS = (
 
 
 def duplicate_events(raw: DataFrame) -> DataFrame:
-    """Six-column tuples occurring more than once (NULL equal to NULL), with their copies."""
+    """Six-column tuples occurring more than once (NULL equal to NULL), with their copies.
+
+    Hardly any event repeats, so counting before the shuffle would only hold each file's rows in
+    memory. Rows are dealt out first, and each task counts its small share.
+    """
     return (
-        raw.groupBy(*EVENT_COLUMNS)
+        raw.repartition(*EVENT_COLUMNS)
+        .groupBy(*EVENT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("Copies"))
         .where(F.col("Copies") >= 2)
     )

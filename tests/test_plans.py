@@ -119,3 +119,9 @@ def test_tasks_stay_small_unless_the_session_says_otherwise(spark, sf001):
     own.conf.set(size, "8m")
     jobs.events(own, sf001)
     assert own.conf.get(size) == "8m"
+
+
+def test_duplicates_are_counted_after_the_shuffle(spark, sf001):
+    """Counting before it would hold nearly all rows of a file in memory."""
+    steps = re.findall(r"^\(\d+\) (Exchange|HashAggregate)", plan(jobs.duplicate_events(spark, sf001)), flags=re.M)
+    assert steps[0] == "Exchange" and "Exchange" not in steps[1:]

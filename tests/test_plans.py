@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lastmile import jobs
-from lastmile.plans import partners, quality, requestors
+from lastmile.plans import models, partners, quality, requestors
 from lastmile.sources.exports import load_event_files
 
 
@@ -125,3 +125,7 @@ def test_duplicates_are_counted_after_the_shuffle(spark, sf001):
     """Counting before it would hold nearly all rows of a file in memory."""
     steps = re.findall(r"^\(\d+\) (Exchange|HashAggregate)", plan(jobs.duplicate_events(spark, sf001)), flags=re.M)
     assert steps[0] == "Exchange" and "Exchange" not in steps[1:]
+
+
+def test_orders_are_described_in_one_pass(spark, sf001):
+    assert scans(plan(models.creation_features(jobs.events(spark, sf001)))) == 1

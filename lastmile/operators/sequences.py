@@ -31,21 +31,18 @@ def with_next(df: DataFrame, key: str, order_cols: list, carry: list, bucket: st
     """Adds ``_next``: a struct of ``carry`` columns of the next row of the same ``key`` in
     ascending ``order_cols`` order (NULLs first), NULL for the key's last row.
 
-    ``bucket`` must be a column of ``df`` that never decreases along ``order_cols``.
+    ``bucket`` must be a column of ``df`` that never decreases along ``order_cols``. Rows whose
+    ``key`` or ``bucket`` is NULL belong to no sequence and are left out.
     """
     order = [F.asc_nulls_first(c) for c in order_cols]
     w = Window.partitionBy(key, bucket).orderBy(*order)
+    # The join below only asks for known keys of the heads; asked for here too, both sides share one shuffle.
+    df = df.where(F.col(key).isNotNull() & F.col(bucket).isNotNull())
     inner = df.withColumn("_in_next", F.lead(F.struct(*[F.col(c) for c in carry])).over(w))
-    # First row of every (key, bucket): the smallest ordering tuple, NULLs first as in ``w``.
-    heads = df.groupBy(key, bucket).agg(
-        F.min(F.struct(*[F.col(c) for c in order_cols + [c for c in carry if c not in order_cols]])).alias(
-            "_head"
-        )
-    )
+    # First row of every (key, bucket): the one that no other comes before in ``w``.
+    heads = df.withColumn("_later", F.lag(F.lit(True)).over(w)).where("_later is null")
     wb = Window.partitionBy(key).orderBy(bucket)
-    heads = heads.select(
-        key, bucket, F.lead(F.struct(*[F.col(f"_head.{c}").alias(c) for c in carry])).over(wb).alias("_next_head")
-    )
+    heads = heads.select(key, bucket, F.lead(F.struct(*[F.col(c) for c in carry])).over(wb).alias("_next_head"))
     j = inner.join(heads, [key, bucket], "left")
     return j.withColumn("_next", F.coalesce("_in_next", "_next_head")).drop("_in_next", "_next_head")
 

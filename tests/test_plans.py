@@ -129,3 +129,7 @@ def test_duplicates_are_counted_after_the_shuffle(spark, sf001):
 
 def test_orders_are_described_in_one_pass(spark, sf001):
     assert scans(plan(models.creation_features(jobs.events(spark, sf001)))) == 1
+
+
+def test_next_steps_need_no_sort_before_the_shuffle(spark, sf001):
+    assert "SortAggregate" not in plan(jobs.step_durations(spark, sf001))

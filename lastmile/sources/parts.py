@@ -84,14 +84,19 @@ class Commit:
         paths = [path for part, path in self.folders[name] if wanted is None or part in wanted]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def append(self, name: str, rows: DataFrame, part: Column) -> None:
-        """Add rows in folders of their own; nothing that is stored is read or written again."""
+    def append(self, name: str, rows: DataFrame, part: Column) -> DataFrame:
+        """Add rows in folders of their own and return them as read back.
+
+        Nothing that is stored is read or written again.
+        """
         self.schemas.setdefault(name, rows.schema.json())
         path = f"{self.tables.root}/{name}/v={self.version}-{uuid.uuid4().hex}"
         rows.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
         schema = f"{PART} string, " + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-        written = self.spark.read.schema(schema).parquet(path).select(PART).distinct().collect()
-        self.folders.setdefault(name, []).extend((p, f"{path}/{PART}={p}") for (p,) in written)
+        written = self.spark.read.schema(schema).parquet(path)
+        parts = written.select(PART).distinct().collect()
+        self.folders.setdefault(name, []).extend((p, f"{path}/{PART}={p}") for (p,) in parts)
+        return written.drop(PART)
 
     def replace(self, name: str, rows: DataFrame, part: Column) -> None:
         """Store ``rows`` in place of all that the table holds."""

@@ -82,9 +82,9 @@ class KpiStore:
 
         Returns the committed version.
         """
-        commit = Commit(self.tables)
-        new = stage(shared_slices(events), "new-slices")
-        before = self._slices_of_same_orders(commit, new)
+        commit, stored = Commit(self.tables), Commit(self.tables)
+        new = commit.append("slices", shared_slices(events), _slice_part())
+        before = self._slices_of_same_orders(stored, new)
         after = new if before is None else stage(_regroup(before.unionByName(new)), "slices-after")
 
         delivery = _difference(before, after, lambda s: partners.sums_from_slices(order_slices_from(s)), PARTNER_KEY)
@@ -95,7 +95,6 @@ class KpiStore:
         rows = requestor_slices_from(new)  # events only come to these counts, none leaves
         for name, found in (("pins", requestors.pin_frequencies(rows)), ("partners", requestors.partner_frequencies(rows))):
             commit.append(name, found, part_of("EventYear", "EventMonth", **of_merchant))
-        commit.append("slices", new, _slice_part())
         return commit.save(last_batch, stream, epoch)
 
     def _slices_of_same_orders(self, commit: Commit, new: DataFrame) -> DataFrame | None:

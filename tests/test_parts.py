@@ -100,3 +100,12 @@ def test_published_table_is_merged_and_corrected(spark, sf001):
     for job, expected in ((jobs.upsert_partner_stats_prior, {**prior, **new}), (jobs.correct_published_times, corrected)):
         assert by_key(job(spark, sf001)) == expected
         assert by_key(job(spark, sf001)) == expected
+
+
+def test_appended_rows_are_written_once(spark):
+    """A commit works with the slices as it stored them, not with a copy."""
+    store = KpiStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store")
+    rows = spark.createDataFrame([("a", 1, 2, 3)], SCHEMA)
+    found = Commit(store.tables).append("t", rows, part_of("month"))
+    assert [tuple(r) for r in found.collect()] == [("a", 1, 2, 3)]
+    assert all(store.root in f for f in found.inputFiles())

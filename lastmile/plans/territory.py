@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Summarizer
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +15,8 @@ from lastmile.session import stage
 
 SHRINKAGE = 10.0
 """Weight of the squared effects: a partner needs about as many trips to be judged by half of what they show."""
+FIRST_PIN = 25
+"""Place of the first PIN code among the shared effects, behind the constant and 24 hours."""
 LARGEST_ZONE = 0.25
 """Largest share of all servings that one zone may hold."""
 
@@ -41,32 +43,84 @@ def partner_speed_factors(ev: DataFrame) -> DataFrame:
     the squared effects. ``TimeFactor`` is e to the power of the partner's effect: 1.1 means 10%
     slower than usual there and then. ``Trips`` counts the partner's trips.
 
-    Trips that share partner, PIN code and hour are one weighted row, which changes nothing in the
-    result. While it is fitted, the driver holds one number for each partner and PIN code.
+    Trips that share partner, PIN code and hour are one weighted cell, which changes nothing in the
+    result. Given the other effects, each partner's own follows from its cells alone, so only
+    those of PIN codes and hours are searched for, by conjugate gradients. These need a few dozen
+    passes over the cells however many partners there are; the driver holds one number for each PIN code.
     """
-    keys = ["PartnerID", "PINCode", "Hour"]
-    cells = trips(ev).withColumn("Hour", F.hour("PickedUpAt").cast("string")).groupBy(*keys)
+    cells = trips(ev).groupBy("PartnerID", "PINCode", F.hour("PickedUpAt").alias("hour"))
     cells = stage(cells.agg(F.count("*").cast("double").alias("trips"), F.avg(F.log("Minutes")).alias("label")), "trip-cells")
-    partners = cells.groupBy("PartnerID").agg(F.sum("trips").cast("long").alias("Trips"))
-    spread = Summarizer.metrics("std").summary(array_to_vector(F.array("label")), F.col("trips"))["std"]
-    measured = None if cells.isEmpty() else cells.agg(F.sum("trips").alias("n"), vector_to_array(spread)[0].alias("std")).first()
-    if not measured or not measured.std:  # no trips, or all take the same time
-        return partners.select("PartnerID", "Trips", F.lit(1.0).alias("TimeFactor"))
-    codes, effects = [f"code_{k}" for k in keys], [f"effect_{k}" for k in keys]
-    features = Pipeline(
-        stages=[
-            StringIndexer(inputCols=keys, outputCols=codes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=codes, outputCols=effects),  # an unknown value has no effect
-            VectorAssembler(inputCols=effects, outputCol="features"),
-        ]
-    ).fit(cells)
-    # The regression divides its penalty by the number of rows and by the spread of the label.
-    model = LinearRegression(
-        weightCol="trips", regParam=SHRINKAGE / measured.n * measured.std, standardization=False, solver="l-bfgs", maxIter=1000, tol=1e-10
-    ).fit(features.transform(cells))
-    alone = partners.withColumns({k: F.lit(None).cast("string") for k in keys[1:]})
-    effect = F.col("prediction") - F.lit(model.intercept)
-    return model.transform(features.transform(alone)).select("PartnerID", "Trips", F.exp(effect).alias("TimeFactor"))
+    if cells.isEmpty():
+        return cells.select("PartnerID", F.col("trips").cast("long").alias("Trips"), F.col("label").alias("TimeFactor"))
+    pins = StringIndexer(inputCol="PINCode", outputCol="code").fit(cells)
+    place = (F.col("code") + FIRST_PIN).cast("int").alias("place")
+    usual = F.lit(cells.agg(F.sum(F.col("trips") * F.col("label")) / F.sum("trips")).first()[0])
+    cell = F.struct(place, (F.col("hour") + 1).alias("hour"), "trips", (F.col("label") - usual).alias("label"))
+    by_partner = pins.transform(cells).groupBy("PartnerID").agg(F.collect_list(cell).alias("c"))
+    by_partner = stage(by_partner.select("PartnerID", "c.place", "c.hour", "c.trips", "c.label"), "partner-trips")
+
+    size = FIRST_PIN + len(pins.labels)
+    penalty = np.full(size, SHRINKAGE)
+    penalty[0] = 0  # of the constant
+    rest, weights = _left_by_partners(by_partner, None, size)
+    scale = weights + penalty
+    effects, step = np.zeros(size), rest / scale
+    size_of_rest = first = rest @ step
+    while size_of_rest > 1e-13 * first:
+        change = _left_by_partners(by_partner, step, size)[0] + penalty * step
+        along = size_of_rest / (step @ change)
+        effects, rest = effects + along * step, rest - along * change
+        before, size_of_rest = size_of_rest, rest @ (rest / scale)
+        step = rest / scale + size_of_rest / before * step
+
+    def factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, place, hour, trips, label = _cells(batch)
+            own, total = _own_effects(row, trips, label - _shared(effects, place, hour), batch.num_rows)
+            columns = [batch.column(0), pa.array(total.astype(np.int64)), pa.array(np.exp(own))]
+            yield pa.RecordBatch.from_arrays(columns, ["PartnerID", "Trips", "TimeFactor"])
+
+    return by_partner.mapInArrow(factors, "PartnerID string, Trips long, TimeFactor double")
+
+
+def _cells(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The row of each cell in a batch of partners, and the cells' place, hour, trips and label."""
+    row = np.repeat(np.arange(batch.num_rows), batch.column(1).value_lengths().to_numpy())
+    return [row, *(c.flatten().to_numpy() for c in batch.columns[1:])]
+
+
+def _shared(effects: np.ndarray, place: np.ndarray, hour: np.ndarray) -> np.ndarray:
+    """What the constant, PIN code and hour of each cell add up to."""
+    return effects[0] + effects[place] + effects[hour]
+
+
+def _own_effects(row: np.ndarray, trips: np.ndarray, value: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The effects of partners that explain ``value`` best, and their trips."""
+    total = np.bincount(row, trips, rows)
+    return np.bincount(row, trips * value, rows) / (total + SHRINKAGE), total
+
+
+def _left_by_partners(by_partner: DataFrame, effects: np.ndarray | None, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """What partners leave unexplained of the labels, or of shared ``effects``: its sum over all
+    trips, over those of each hour and of each PIN code; and the number of these trips."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, size))
+        for batch in batches:
+            row, place, hour, trips, label = _cells(batch)
+            value = label if effects is None else _shared(effects, place, hour)
+            rest = trips * (value - _own_effects(row, trips, value, batch.num_rows)[0][row])
+            for found, numbers in zip(sums, (rest, trips), strict=True):
+                found += np.bincount(place, numbers, size) + np.bincount(hour, numbers, size)
+                found[0] += numbers.sum()
+        at = np.flatnonzero(sums[1])
+        yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(s[at]) for s in sums)], ["at", "rest", "trips"])
+
+    sums = by_partner.mapInArrow(add_up, "at long, rest double, trips double").groupBy("at").agg(F.sum("rest"), F.sum("trips"))
+    found = np.zeros((2, size))
+    for at, *numbers in sums.collect():
+        found[:, at] = numbers
+    return found[0], found[1]
 
 
 def servings(ev: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from lastmile import session
 from lastmile.functions.columns import canonical_status, minutes_between, percent, rounded_mean
 from lastmile.schema import EVENT_SCHEMA
 from lastmile.sources.events import MissingColumnError, conform_events
@@ -70,3 +71,17 @@ def test_conform_accepts_extra_columns_and_numeric_ids(spark):
     r = conform_events(df).first()
     assert tuple(r) == ("1", "2", "", "500001", "Accepted", dt.datetime(2024, 1, 1))
     assert conform_events(df).schema == EVENT_SCHEMA
+
+
+def test_shuffles_get_more_partitions_for_larger_logs(spark, tmp_path, monkeypatch):
+    number = session.INITIAL_PARTITIONS
+    before = spark.conf.get(number, None)
+    spark.range(1000).repartition(2).write.parquet(f"{tmp_path}/log")
+    try:
+        session.size_shuffles(spark, f"{tmp_path}/log")
+        assert spark.conf.get(number, None) == before  # a small log changes nothing
+        monkeypatch.setattr(session, "SHUFFLED_BYTES", 10)
+        session.size_shuffles(spark, f"{tmp_path}/log")
+        assert int(spark.conf.get(number)) > 100
+    finally:
+        spark.conf.unset(number) if before is None else spark.conf.set(number, before)

@@ -54,7 +54,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens, placed in training sequences."""
-    return pack_documents(docs, with_ids=True)
+    return pack_documents(docs, with_ids=True, most_words=250_000)
 
 
 STAGES = [

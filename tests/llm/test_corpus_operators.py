@@ -23,7 +23,7 @@ from lastmile.llm.host_reputation import filter_urls
 from lastmile.llm.language import identify_languages, train_language_model
 from lastmile.llm.main_text import extract_main_text, page_blocks, train_labeller
 from lastmile.llm.near_duplicates import near_duplicates
-from lastmile.llm.packing import pack_documents
+from lastmile.llm.packing import WordTokenizer, pack_documents
 from lastmile.llm.page_layouts import MAIN, example_page
 from lastmile.llm.personal_data import find_personal_data, redact_personal_data
 from lastmile.llm.recompression import remove_repeated_passages
@@ -329,3 +329,13 @@ def test_empty_tables(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert extract_main_text(pages, train_labeller(pages)).count() == 0
     assert filter_urls(pages, spark.createDataFrame([], "host string, bad boolean")).count() == 0
+
+
+def test_words_in_use_are_not_encoded_again_when_too_many_are_known(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = WordTokenizer(file.read(), most_words=3)
+    first = words.encode(["one two three four five"])[0]
+    learnt, learn = [], words._learn
+    monkeypatch.setattr(words, "_learn", lambda new: (learnt.append(set(new)), learn(new)))
+    assert words.encode(["four six", "five"])[1] == first[-4:]
+    assert learnt == [{b"six"}] and b"one" not in words.words

@@ -69,3 +69,21 @@ def test_pulls_of_zones_need_no_join(spark):
     pulls = territory._pulls(served)
     assert [tuple(r) for r in pulls.collect()] == [(1, 2, 4)]
     assert "Join" not in pulls._jdf.queryExecution().toString()
+
+
+def test_speed_factors_need_few_passes_over_the_trips(spark):
+    order, minutes = F.col("id").cast("string"), F.col("id") * 7919 % 53 + 5
+    start = F.lit("2025-01-01").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("id") % 500)
+    picked = F.struct(F.lit("PickedUp").alias("Status"), start.alias("Timestamp"))
+    arrived = F.struct(F.lit("ArrivedatDoorStep").alias("Status"), (start + F.make_dt_interval(mins=minutes)).alias("Timestamp"))
+    area = F.floor(F.col("id") / 100)
+    ev = spark.range(3000).select(
+        order.alias("OrderID"), F.concat(area, F.lit("-"), F.col("id") % 7).alias("PartnerID"),
+        F.concat(area, F.lit("-"), F.col("id") % 3).alias("PINCode"), F.inline(F.array(picked, arrived)),
+    )
+    spark.sparkContext.setJobGroup("speed-factors", "speed factors")
+    try:
+        assert territory.partner_speed_factors(ev).count() == 210
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("speed-factors")) < 60
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

@@ -59,19 +59,19 @@ def suggest_partners(orders: DataFrame, evidence: DataFrame, count: int = 3) ->
     Each order looks up what its PIN code, hours, merchant and area say and adds it up in its own
     row. Where nothing is known of them, the most frequent partners of all remain.
     """
-    found, said = orders, []
+    found = orders
     for kind, (make, column, _, _) in EVIDENCE.items():
-        one = evidence.where(F.col("kind") == kind).select(F.col("value").alias(f"_{kind}"), F.col("partners").alias(f"_by_{kind}"))
+        weights = F.map_from_entries("partners").alias(f"_by_{kind}")
+        one = evidence.where(F.col("kind") == kind).select(F.col("value").alias(f"_{kind}"), weights)
         found = found.withColumn("_value", make(column)).join(one, F.col("_value") == F.col(f"_{kind}"), "left").drop("_value", f"_{kind}")
-        said.append(F.coalesce(f"_by_{kind}", F.array()))
-    found = found.select("OrderID", F.concat(*said).alias("said"))
+    said = [F.col(f"_by_{kind}") for kind in EVIDENCE]
 
     def total(partner: Column) -> Column:
-        weights = F.transform(F.filter("said", lambda s: s["Partner"] == partner), lambda s: s["weight"])
-        return F.struct((-F.aggregate(weights, F.lit(0.0), lambda a, b: a + b)).alias("weight"), partner.alias("PartnerID"))
+        weight = sum((F.coalesce(by[partner], F.lit(0.0)) for by in said), F.lit(0.0))
+        return F.struct((-weight).alias("weight"), partner.alias("PartnerID"))
 
-    partners = F.array_distinct(F.transform("said", lambda s: s["Partner"]))
-    best = F.slice(F.array_sort(F.transform(partners, total)), 1, count)
+    partners = F.array_distinct(F.concat(*[F.coalesce(F.map_keys(by), F.array().cast("array<string>")) for by in said]))
+    best = F.slice(F.sort_array(F.transform(partners, total)), 1, count)
     ranked = found.select("OrderID", F.posexplode(best).alias("at", "_best"))
     return ranked.select("OrderID", (F.col("at") + 1).alias("Rank"), F.col("_best.PartnerID").alias("PartnerID"))
 

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from lastmile.llm import near_duplicates as near_duplicate_steps
 from lastmile.llm import repeats
 from lastmile.llm.decontamination import find_contamination
 from lastmile.llm.embeddings import near_vectors
@@ -88,6 +89,22 @@ def test_near_duplicates(spark, corpus):
     assert got == {i: (len(sets[i]), g, g == i) for i, g in group.items()}
 
 
+def test_documents_meet_once_for_a_whole_passage(spark, monkeypatch):
+    staged = []
+
+    def stage(df, name):
+        staged.append(df.localCheckpoint())
+        return staged[-1]
+
+    monkeypatch.setattr(near_duplicate_steps, "stage", stage)
+    passage = list(range(36))
+    rows = [(i, i, [*passage, *range(100 * i, 100 * i + 4)], [0] * 64) for i in range(1, 5)]
+    sets = spark.createDataFrame(rows, "id long, label long, shingles array<long>, sketch array<long>")
+    pairs = near_duplicate_steps._sharing_rare(sets.select("id", "label"), sets.drop("label"), 0.75)
+    assert sorted(map(tuple, pairs.collect())) == list(itertools.combinations(range(1, 5), 2))
+    assert [df.count() for df in staged if "sketch" in df.columns] == [4]  # not one row for each shingle
+
+
 def test_clean_documents_without_own_id_stay(spark):
     texts = [" ".join(f"{c}{i}" for i in range(30)) for c in "abcdef"]
     rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (8, texts[4])]
